@@ -132,9 +132,3 @@ SELECT w.arrival_window,
        (SELECT count(DISTINCT (u.mid, u.log_date)) FROM unseen u WHERE u.arrival_window = w.arrival_window) AS kept
 FROM (SELECT DISTINCT arrival_window FROM classified) w"""
 )
-
-REPORT_DATES = (
-    STARTUP_CTES
-    + "SELECT DISTINCT log_date AS report_date, CAST(log_date - INTERVAL 1 DAY AS DATE) AS previous_date "
-    "FROM records"
-)

@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 PAIRS = [
     ("shoppulse.plans.devices", "shoppulse.plans.devices_sql"),
     ("shoppulse.plans.orders", "shoppulse.plans.orders_sql"),
+    ("shoppulse.plans.reports", "shoppulse.plans.reports_sql"),
 ]
 
 
