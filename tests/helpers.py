@@ -7,7 +7,7 @@ import decimal
 import math
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,8 @@ def _norm(value):
         return None if math.isnan(value) else value
     if isinstance(value, dt.datetime):
         raise TypeError("timestamps are compared as epoch microseconds")
+    if isinstance(value, Row):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):

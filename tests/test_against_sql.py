@@ -12,6 +12,7 @@ PAIRS = [
     ("shoppulse.plans.devices", "shoppulse.plans.devices_sql"),
     ("shoppulse.plans.orders", "shoppulse.plans.orders_sql"),
     ("shoppulse.plans.reports", "shoppulse.plans.reports_sql"),
+    ("shoppulse.plans.change_log", "shoppulse.plans.change_log_sql"),
 ]
 
 
