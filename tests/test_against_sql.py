@@ -13,6 +13,7 @@ PAIRS = [
     ("shoppulse.plans.orders", "shoppulse.plans.orders_sql"),
     ("shoppulse.plans.reports", "shoppulse.plans.reports_sql"),
     ("shoppulse.plans.change_log", "shoppulse.plans.change_log_sql"),
+    ("shoppulse.plans.sales", "shoppulse.plans.sales_sql"),
 ]
 
 
