@@ -27,6 +27,19 @@ STORED_ORDER_VIEW = [
 ]
 
 
+# Columns shown by the upsert and compaction reports.
+UPSERT_VIEW = [
+    "id",
+    "user_id",
+    "province_id",
+    "order_status",
+    "total_amount",
+    "create_time",
+    "create_date",
+    "create_hour",
+]
+
+
 def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, table_path(data_dir, "order_msgs"))
 
@@ -87,9 +100,7 @@ def stream_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_order_job(spark, data_dir).select(
-        "id", "user_id", "province_id", "order_status", "total_amount", "create_time", "create_date", "create_hour"
-    )
+    return stream_order_job(spark, data_dir).select(*UPSERT_VIEW)
 
 
 def scan_orders_by_date(spark: SparkSession, data_dir: str, date: str = "2026-03-15") -> DataFrame:

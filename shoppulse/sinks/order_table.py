@@ -58,11 +58,17 @@ def resolve_current(versions: DataFrame) -> DataFrame:
     return newest.select("create_date", "id", "_n.*").where(~F.col("deleted"))
 
 
-def read_orders(spark: SparkSession, path: str, date=None) -> DataFrame:
-    """Current orders, optionally of one creation date (reads only that date)."""
+def read_orders(spark: SparkSession, path: str, date=None, dates: list | None = None) -> DataFrame:
+    """Current orders, optionally of one creation date or a list of dates.
+
+    A date filter prunes the scan to those dates' folders; tombstones make a
+    single date's rows complete without reading the others.
+    """
     versions = read_order_versions(spark, path)
     if date is not None:
         versions = versions.where(F.col("create_date") == F.lit(date).cast("date"))
+    if dates is not None:
+        versions = versions.where(F.col("create_date").isin(dates))
     return resolve_current(versions).select(*ORDER_COLUMNS)
 
 

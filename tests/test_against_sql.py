@@ -14,6 +14,8 @@ PAIRS = [
     ("shoppulse.plans.reports", "shoppulse.plans.reports_sql"),
     ("shoppulse.plans.change_log", "shoppulse.plans.change_log_sql"),
     ("shoppulse.plans.sales", "shoppulse.plans.sales_sql"),
+    ("shoppulse.plans.jobs", "shoppulse.plans.jobs_sql"),
+    ("shoppulse.plans.compaction", "shoppulse.plans.compaction_sql"),
 ]
 
 
