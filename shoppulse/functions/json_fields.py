@@ -1,14 +1,15 @@
 """Typed access to members of JSON message text.
 
-Messages are parsed once into Spark's VARIANT type, which keeps the JSON type
-of every member. That lets the validity rules tell a JSON string from a number
-(``from_json`` would silently turn ``5`` into ``"5"`` for a string field) and
-keeps the whole parse inside the JVM.
+A message is parsed once with ``from_json`` against a declared struct: members
+read as text are STRING fields (a number arrives as its JSON text), and members
+whose JSON type matters are VARIANT fields, which keep it (so a JSON string
+can be told from a number). Text that is not a JSON object lands in a corrupt
+record column. Everything stays in the JVM, in one pass over the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON integer kinds as the VARIANT type reports them.
@@ -16,43 +17,43 @@ INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
-def parse_json(text: Column) -> Column:
-    """VARIANT of the text, NULL when it is not well-formed JSON."""
-    return F.try_parse_json(text)
+CORRUPT = "_corrupt_record"
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is well-formed JSON whose top level is an object."""
-    return parsed.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
-
-
-def member(parsed: Column, name: str) -> Column:
-    """The member ``name`` as a VARIANT (NULL when absent)."""
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+def with_members(df: DataFrame, text: str, text_fields: list[str], typed_fields: list[str]) -> DataFrame:
+    """Add one column per declared member of the JSON text in column ``text``.
 
+    ``_corrupt_record`` holds the text when it is not a well-formed JSON
+    object. The members are produced by a one-element ``inline`` so that later
+    filters on them (such as "valid messages only") cannot be pushed below the
+    parse, which would copy the parse into every predicate that uses a member.
+    """
+    members = [f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in typed_fields]
+    schema = ", ".join(members + [f"{CORRUPT} string"])
+    parsed = F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return df.select("*", F.inline(F.array(parsed)))
 
-def member_kind(parsed: Column, name: str) -> Column:
-    """JSON kind of a member: 'STRING', 'BIGINT', 'DECIMAL(7,2)', 'VOID' (null)...
 
-    NULL when the member is absent.
-    """
-    return F.schema_of_variant(member(parsed, name))
+def is_object(text: Column) -> Column:
+    """True when the text parsed as a JSON object (after :func:`with_members`)."""
+    return text.isNotNull() & F.col(CORRUPT).isNull()
 
 
-def member_text(parsed: Column, name: str) -> Column:
-    """The member as text: strings as sent, other values as their JSON text."""
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+def kind(value: Column) -> Column:
+    """JSON kind of a VARIANT member: 'STRING', 'BIGINT', 'DECIMAL(7,2)',
+    'VOID' (JSON null)...; NULL when the member is absent."""
+    return F.schema_of_variant(value)
 
 
-def is_string_member(parsed: Column, name: str) -> Column:
-    return F.coalesce(member_kind(parsed, name) == F.lit("STRING"), F.lit(False))
+def variant_text(value: Column) -> Column:
+    """A VARIANT member as text: strings as sent, numbers as their digits."""
+    return F.try_variant_get(value, "$", "string")
 
 
-def member_decimal(parsed: Column, name: str, precision: int = 18, scale: int = 2) -> Column:
+def variant_decimal(value: Column, precision: int = 18, scale: int = 2) -> Column:
     """A JSON number or numeric string as DECIMAL, rounded half up; else NULL."""
-    kind = member_kind(parsed, name)
+    k = kind(value)
     is_number = F.lit(False)
     for prefix in NUMBER_PREFIXES:
-        is_number = is_number | kind.startswith(prefix)
-    as_decimal = F.try_variant_get(parsed, f"$.{name}", f"decimal({precision},{scale})")
-    return F.when(is_number | (kind == F.lit("STRING")), as_decimal)
+        is_number = is_number | k.startswith(prefix)
+    return F.when(is_number | (k == F.lit("STRING")), F.try_variant_get(value, "$", f"decimal({precision},{scale})"))

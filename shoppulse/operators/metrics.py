@@ -21,14 +21,16 @@ def dau_hourly(device_days: DataFrame) -> DataFrame:
     return device_days.groupBy("log_date", "log_hour").agg(F.count("*").alias("ct"))
 
 
-def new_devices(records: DataFrame) -> DataFrame:
-    """Devices whose first active date over all records is that date.
+def new_devices(device_days: DataFrame) -> DataFrame:
+    """Devices whose first active date is that date.
 
-    Every date with records gets a row, with 0 when no device is new.
+    ``device_days`` holds (mid, log_date) pairs (records or device-days; only
+    the distinct pairs matter). Every date present gets a row, with 0 when no
+    device is new.
     """
-    first_dates = records.groupBy("mid").agg(F.min("log_date").alias("log_date"))
+    first_dates = device_days.groupBy("mid").agg(F.min("log_date").alias("log_date"))
     new_per_date = first_dates.groupBy("log_date").agg(F.count("*").alias("new_devices"))
-    dates = records.select("log_date").distinct()
+    dates = device_days.select("log_date").distinct()
     return dates.join(new_per_date, "log_date", "left").select(
         "log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")
     )

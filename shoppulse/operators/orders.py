@@ -39,19 +39,29 @@ def classify_orders(messages: DataFrame) -> DataFrame:
 
     Reasons, first that applies: 'malformed', 'no_id', 'bad_create_time'.
     """
-    parsed = messages.withColumn("_v", J.parse_json(F.col("value")))
-    v = F.col("_v")
-    id_ok = J.is_string_member(v, "id") & (J.member_text(v, "id") != F.lit(""))
-    time_ok = J.is_string_member(v, "create_time") & F.coalesce(
-        is_wall_clock(J.member_text(v, "create_time")), F.lit(False)
+    text_fields = [f for f in ORDER_TEXT_FIELDS + ORDER_TAIL_FIELDS if f not in ("id", "create_time")]
+    parsed = J.with_members(messages, "value", text_fields, ["id", "create_time", "total_amount"])
+    id_text = J.variant_text(F.col("id"))
+    time_text = J.variant_text(F.col("create_time"))
+    id_ok = F.coalesce((J.kind(F.col("id")) == F.lit("STRING")) & (id_text != F.lit("")), F.lit(False))
+    time_ok = F.coalesce(
+        (J.kind(F.col("create_time")) == F.lit("STRING")) & is_wall_clock(time_text), F.lit(False)
     )
+
+    def field(name: str) -> Column:
+        if name == "id":
+            return id_text.alias("id")
+        if name == "create_time":
+            return time_text.alias("create_time")
+        return F.col(name)
+
     typed = parsed.select(
         *MESSAGE_COLUMNS,
         "value",
-        *[J.member_text(v, name).alias(name) for name in ORDER_TEXT_FIELDS],
-        J.member_decimal(v, "total_amount").alias("total_amount"),
-        *[J.member_text(v, name).alias(name) for name in ORDER_TAIL_FIELDS],
-        F.when(~J.is_json_object(F.col("value"), v), F.lit("malformed"))
+        *[field(name) for name in ORDER_TEXT_FIELDS],
+        J.variant_decimal(F.col("total_amount")).alias("total_amount"),
+        *[field(name) for name in ORDER_TAIL_FIELDS],
+        F.when(~J.is_object(F.col("value")), F.lit("malformed"))
         .when(~id_ok, F.lit("no_id"))
         .when(~time_ok, F.lit("bad_create_time"))
         .alias("reason"),

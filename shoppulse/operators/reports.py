@@ -37,11 +37,32 @@ def _value_on(daily: DataFrame, date_col: str, value_col: str, date, default) ->
     return daily.where(F.col(date_col) == _date(date)).agg(value.alias("value"))
 
 
-def realtime_total(dau_daily: DataFrame, new_daily: DataFrame, gmv_daily: DataFrame, date) -> DataFrame:
-    """Three key figures for ``date`` in fixed order: dau, new_mid, order_amount."""
+def device_figures(device_days: DataFrame, date) -> DataFrame:
+    """One row: devices active on ``date`` and devices first active on it.
+
+    ``device_days`` holds (mid, log_date) pairs, records or device-days. One
+    aggregation per device (combined map-side, so a very active device costs
+    one row per task) answers both questions without a second pass.
+    """
+    day = _date(date)
+    per_device = device_days.groupBy("mid").agg(
+        F.max(F.col("log_date") == day).alias("active"),
+        F.min("log_date").alias("first_date"),
+    )
+    return per_device.agg(
+        F.count_if(F.col("active")).cast("double").alias("dau"),
+        F.count_if(F.col("first_date") == day).cast("double").alias("new_devices"),
+    )
+
+
+def realtime_total(figures: DataFrame, gmv_daily: DataFrame, date) -> DataFrame:
+    """Three key figures for ``date`` in fixed order: dau, new_mid, order_amount.
+
+    ``figures`` is the one-row frame of :func:`device_figures`.
+    """
     parts = [
-        _value_on(dau_daily, "log_date", "dau", date, 0),
-        _value_on(new_daily, "log_date", "new_devices", date, 0),
+        figures.select(F.col("dau").alias("value")),
+        figures.select(F.col("new_devices").alias("value")),
         _value_on(gmv_daily, "create_date", "gmv", date, None),
     ]
     rows = None

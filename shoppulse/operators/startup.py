@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions import json_fields as J
 from shoppulse.functions.timeparts import epoch_ms_date_hour
-from shoppulse.schemas import STARTUP_TEXT_FIELDS
+from shoppulse.schemas import STARTUP_TEXT_FIELDS, STARTUP_TIE_FIELDS
 
 PARSED_COLUMNS = (
     ["kafka_partition", "kafka_offset", "arrival_ts"] + STARTUP_TEXT_FIELDS + ["ts", "log_date", "log_hour"]
@@ -27,24 +27,25 @@ def classify_startup(messages: DataFrame, tz: str = "UTC") -> DataFrame:
 
     Reasons, first that applies: 'malformed', 'no_mid', 'no_ts'.
     """
-    parsed = messages.withColumn("_v", J.parse_json(F.col("value")))
-    v = F.col("_v")
-    mid_ok = J.is_string_member(v, "mid") & (J.member_text(v, "mid") != F.lit(""))
-    ts_kind = J.member_kind(v, "ts")
-    ts_text = J.member_text(v, "ts")
+    parsed = J.with_members(messages, "value", STARTUP_TIE_FIELDS, ["mid", "ts"])
+    mid_kind = J.kind(F.col("mid"))
+    mid_text = J.variant_text(F.col("mid"))
+    mid_ok = F.coalesce((mid_kind == F.lit("STRING")) & (mid_text != F.lit("")), F.lit(False))
+    ts_kind = J.kind(F.col("ts"))
+    ts_text = J.variant_text(F.col("ts"))
     ts_value = F.when(
         ts_kind.isin(J.INTEGER_KINDS) | ((ts_kind == F.lit("STRING")) & ts_text.rlike("^[0-9]+$")),
         ts_text.try_cast("bigint"),
     )
-    fields = [J.member_text(v, name).alias(name) for name in STARTUP_TEXT_FIELDS]
     typed = parsed.select(
         "kafka_partition",
         "kafka_offset",
         "arrival_ts",
         "value",
-        *fields,
+        mid_text.alias("mid"),
+        *STARTUP_TIE_FIELDS,
         ts_value.alias("ts"),
-        F.when(~J.is_json_object(F.col("value"), v), F.lit("malformed"))
+        F.when(~J.is_object(F.col("value")), F.lit("malformed"))
         .when(~mid_ok, F.lit("no_mid"))
         .when(ts_value.isNull(), F.lit("no_ts"))
         .alias("reason"),

@@ -7,8 +7,9 @@ and the order table, here derived from the landed topics in one batch plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoppulse.operators import metrics
+from shoppulse.operators import dedup, metrics
 from shoppulse.operators import reports as ops
 from shoppulse.plans import devices, orders
 
@@ -20,7 +21,14 @@ def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dau_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    hourly = metrics.dau_hourly(devices.first_seen_device_days(spark, data_dir))
+    """First-seen hours of the report date and the day before.
+
+    The date filter is on the grouping key, so it runs before the dedup and
+    only two days of records reach the shuffle.
+    """
+    records = devices.landed_startup_records(spark, data_dir)
+    two_days = records.where(F.col("log_date").isin(F.lit(date).cast("date"), F.date_sub(F.lit(date).cast("date"), 1)))
+    hourly = metrics.dau_hourly(dedup.first_seen_device_days(two_days))
     return ops.today_vs_yesterday(hourly, "log_date", "log_hour", "ct", date)
 
 
@@ -30,11 +38,9 @@ def _gmv_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
 
 
 def realtime_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    records = devices.landed_startup_records(spark, data_dir)
-    dau_daily = metrics.dau_total(records.select("mid", "log_date").distinct())
+    """Key figures: one per-device aggregate gives DAU and new devices."""
     return ops.realtime_total(
-        dau_daily,
-        metrics.new_devices(records),
+        ops.device_figures(devices.landed_startup_records(spark, data_dir), date),
         metrics.gmv_total(orders.current_orders(spark, data_dir)),
         date,
     )

@@ -21,8 +21,22 @@ MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a landed topic with its declared schema."""
-    return spark.read.schema(TOPIC).parquet(path)
+    """Batch read of a landed topic with its declared schema, spread for parsing."""
+    return spread_for_parsing(spark.read.schema(TOPIC).parquet(path))
+
+
+def spread_for_parsing(landed: DataFrame) -> DataFrame:
+    """Spread input with fewer splits than cores over all cores.
+
+    Parsing JSON is the CPU-heavy step. A landed file with one large row group
+    is one split, so without this one task would parse all of it. Input that
+    already has a split per core (any large landed topic) is left alone and
+    pays no shuffle.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores)
+    return landed
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

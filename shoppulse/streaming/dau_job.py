@@ -27,7 +27,7 @@ from shoppulse.operators.dedup import first_seen_device_days
 from shoppulse.operators.startup import classify_startup, rejected_startup, valid_startup
 from shoppulse.sinks.device_days import batch_dates, store_first_seen
 from shoppulse.sinks.quarantine import quarantine_batch
-from shoppulse.sources.topics import read_topic_stream
+from shoppulse.sources.topics import read_topic_stream, spread_for_parsing
 
 BatchHook = Callable[[SparkSession, int, list], None]
 
@@ -40,7 +40,7 @@ def process_startup_batch(
     quarantine_path: str,
 ) -> tuple[list, DataFrame]:
     """Run one micro-batch; returns the dates it touched and the rows it stored."""
-    classified = classify_startup(batch)
+    classified = classify_startup(spread_for_parsing(batch))
     quarantine_batch(spark, rejected_startup(classified), quarantine_path, batch_id)
     candidates = first_seen_device_days(valid_startup(classified)).persist()
     dates = batch_dates(candidates, "log_date")

@@ -16,7 +16,7 @@ from shoppulse.operators.orders import classify_orders, latest_versions, rejecte
 from shoppulse.sinks.device_days import batch_dates
 from shoppulse.sinks.order_table import upsert_orders
 from shoppulse.sinks.quarantine import quarantine_batch
-from shoppulse.sources.topics import read_topic_stream
+from shoppulse.sources.topics import read_topic_stream, spread_for_parsing
 
 BatchHook = Callable[[SparkSession, int, list], None]
 
@@ -25,7 +25,7 @@ def process_order_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str
 ) -> list:
     """Run one micro-batch; returns the creation dates whose rows changed."""
-    classified = classify_orders(batch)
+    classified = classify_orders(spread_for_parsing(batch))
     quarantine_batch(spark, rejected_orders(classified), quarantine_path, batch_id)
     versions = latest_versions(valid_orders(classified))
     winners = upsert_orders(spark, table_path, versions, batch_id)
