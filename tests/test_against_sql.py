@@ -32,7 +32,9 @@ def _cases():
                 yield pytest.param(func, getattr(sqls, const), id=const.lower())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", list(_cases()))
-def test_matches_reference_sql(spark, sf_dir, query, sql):
-    df = query(spark, sf_dir)
-    assert_same_rows(spark_rows(df), duck_rows(duck(sf_dir), sql, df))
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    data_dir = f"{data_root}/{folder}"
+    df = query(spark, data_dir)
+    assert_same_rows(spark_rows(df), duck_rows(duck(data_dir), sql, df))
