@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import cdc
 from shoppulse.plans import table_path
+from shoppulse.session import new_run_dir
 from shoppulse.sources.change_log import read_change_log, subscribe
+from shoppulse.streaming.cdc_job import start_subscription_stream
 
 SUBSCRIBED_DB = "shopdb"
+SUBSCRIBED_ENTRY = (
+    "seq bigint, db string, tbl string, entry_type string, event_type string, execute_ts timestamp, n_rows int"
+)
 
 
 def _entries(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
@@ -16,9 +21,13 @@ def _entries(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
 
 
 def source_change_log(spark: SparkSession, data_dir: str, database: str = SUBSCRIBED_DB) -> DataFrame:
-    return _entries(spark, data_dir, database).select(
-        "seq", "db", "tbl", "entry_type", "event_type", "execute_ts", "n_rows"
-    )
+    """Read the change log as a stream (declared nested schema, seq dedup in
+    checkpointed state) into a folder, and read the landed entries back."""
+    run = new_run_dir(spark, "change-log")
+    start_subscription_stream(
+        spark, table_path(data_dir, "change_entries"), f"{run}/entries", f"{run}/checkpoint", database
+    ).awaitTermination()
+    return spark.read.schema(SUBSCRIBED_ENTRY).parquet(f"{run}/entries")
 
 
 def cdc_filter_row_data(spark: SparkSession, data_dir: str, database: str = SUBSCRIBED_DB) -> DataFrame:

@@ -133,3 +133,8 @@ def sink_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_active_devices_by_date(spark: SparkSession, data_dir: str, date: str = "2026-03-15") -> DataFrame:
     run = run_dau_stream(spark, data_dir)
     return scan_device_days(spark, f"{run}/device_days", date)
+
+
+def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices per date by the channel and OS of their first-seen record."""
+    return first_seen_device_days(spark, data_dir).groupBy("log_date", "ch", "os").agg(F.count("*").alias("dau"))

@@ -132,3 +132,5 @@ SELECT w.arrival_window,
        (SELECT count(DISTINCT (u.mid, u.log_date)) FROM unseen u WHERE u.arrival_window = w.arrival_window) AS kept
 FROM (SELECT DISTINCT arrival_window FROM classified) w"""
 )
+
+DAU_BY_CHANNEL = STREAM_DEVICE_DAY_CTES + "SELECT log_date, ch, os, count(*) AS dau FROM stream_kept GROUP BY ALL"

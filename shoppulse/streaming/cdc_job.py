@@ -63,3 +63,25 @@ def start_cdc_kafka_stream(
         .option("checkpointLocation", checkpoint_path)
         .start()
     )
+
+
+def start_subscription_stream(
+    spark: SparkSession,
+    source: DataFrame | str,
+    output_path: str,
+    checkpoint_path: str,
+    database: str = "shopdb",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Land the subscribed database's entries, one per ``seq``, with their row count."""
+    stream = read_change_log_stream(spark, source) if isinstance(source, str) else source
+    return (
+        subscribe(stream, database)
+        .select("seq", "db", "tbl", "entry_type", "event_type", "execute_ts", "n_rows")
+        .writeStream.format("parquet")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint_path)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -16,6 +16,7 @@ PAIRS = [
     ("shoppulse.plans.sales", "shoppulse.plans.sales_sql"),
     ("shoppulse.plans.jobs", "shoppulse.plans.jobs_sql"),
     ("shoppulse.plans.compaction", "shoppulse.plans.compaction_sql"),
+    ("shoppulse.plans.quality", "shoppulse.plans.quality_sql"),
 ]
 
 
