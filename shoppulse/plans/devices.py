@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import dedup, metrics
-from shoppulse.operators.startup import classify_startup, parse_startup_logs as parse_messages, rejected_startup
+from shoppulse.operators.startup import PARSED_COLUMNS, classify_startup, rejected_startup
+from shoppulse.operators.startup import parse_startup_logs as parse_messages
 from shoppulse.plans import table_path
 from shoppulse.schemas import DEVICE_DAY_COLUMNS
 from shoppulse.session import new_run_dir
@@ -14,24 +15,34 @@ from shoppulse.sinks.device_days import read_device_days, scan_device_days
 from shoppulse.sinks.quarantine import fold_copies, read_quarantine
 from shoppulse.sinks.seen_set import read_seen_set, update_seen_set
 from shoppulse.sinks.storage import overwrite_partitions
-from shoppulse.sources.topics import distinct_messages, read_topic
+from shoppulse.sources.topics import earliest_copy, read_topic
 from shoppulse.streaming.dau_job import start_dau_stream
 
 
-def startup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per landed start-up message (copies folded)."""
-    return distinct_messages(read_topic(spark, table_path(data_dir, "startup_msgs")))
+def landed_startup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_topic(spark, table_path(data_dir, "startup_msgs"))
+
+
+def startup_messages(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """One row per start-up message, valid or not: its earliest arrival,
+    ``reason`` and the given parsed ``columns``."""
+    classified = classify_startup(landed_startup(spark, data_dir))
+    return earliest_copy(classified, ["reason", *columns])
 
 
 def landed_startup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records of every landed copy. Copies repeat a record exactly, so
     rules that only pick or count records need not fold them first."""
-    return parse_messages(read_topic(spark, table_path(data_dir, "startup_msgs")))
+    return parse_messages(landed_startup(spark, data_dir))
 
 
-def startup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records, one per message, with the message's earliest arrival."""
-    return parse_messages(startup_messages(spark, data_dir))
+def startup_records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid records, one per message, with the message's earliest arrival.
+
+    Records are parsed first and copies folded after, on the needed columns.
+    """
+    fields = columns or [c for c in PARSED_COLUMNS if c not in ("kafka_partition", "kafka_offset", "arrival_ts")]
+    return earliest_copy(landed_startup_records(spark, data_dir), fields)
 
 
 def parse_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +52,14 @@ def parse_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected messages to a quarantine table and read it back."""
     path = f"{new_run_dir(spark, 'startup-quarantine')}/quarantine"
-    rejected = fold_copies(rejected_startup(classify_startup(read_topic(spark, table_path(data_dir, "startup_msgs")))))
+    rejected = fold_copies(rejected_startup(classify_startup(landed_startup(spark, data_dir))))
     overwrite_partitions(rejected.withColumn("batch_id", F.lit(0).cast("bigint")), path, ["batch_id"])
     return read_quarantine(spark, path)
 
 
 def epoch_to_date_hour(spark: SparkSession, data_dir: str, tz: str = "Asia/Shanghai") -> DataFrame:
-    return parse_messages(startup_messages(spark, data_dir), tz).select(
+    records = parse_messages(landed_startup(spark, data_dir), tz)
+    return earliest_copy(records, ["ts", "log_date", "log_hour"]).select(
         "kafka_partition", "kafka_offset", "ts", "log_date", "log_hour"
     )
 
@@ -79,7 +91,7 @@ def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_total_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.dau_total_approx(startup_records(spark, data_dir))
+    return metrics.dau_total_approx(startup_records(spark, data_dir, ["mid", "log_date"]))
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +99,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_unseen_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.filter_unseen_devices(startup_records(spark, data_dir)).select(
+    records = startup_records(spark, data_dir, ["mid", "log_date", "ts"])
+    return dedup.filter_unseen_devices(records).select(
         "kafka_partition", "kafka_offset", "arrival_window", "mid", "log_date", "ts"
     )
 
@@ -100,8 +113,8 @@ def seen_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = startup_messages(spark, data_dir)
-    return dedup.dedup_stage_counts(messages, parse_messages(messages))
+    messages = startup_messages(spark, data_dir, ["mid", "log_date"])
+    return dedup.dedup_stage_counts(messages, messages.where(F.col("reason").isNull()))
 
 
 def run_dau_stream(spark: SparkSession, data_dir: str) -> str:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shoppulse.operators import metrics
 from shoppulse.operators import orders as ops
 from shoppulse.plans import table_path
+from shoppulse.schemas import ORDER_COLUMNS
 from shoppulse.session import new_run_dir
 from shoppulse.sinks.order_table import read_orders
 from shoppulse.sinks.quarantine import fold_copies, read_quarantine
 from shoppulse.sinks.storage import overwrite_partitions
-from shoppulse.sources.topics import distinct_messages, read_topic
+from shoppulse.sources.topics import earliest_copy, read_topic
 from shoppulse.streaming.order_job import start_order_stream
 
 STORED_ORDER_VIEW = [
@@ -46,7 +47,8 @@ def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders, one row per message, with the message's earliest arrival."""
-    return ops.parse_orders(distinct_messages(landed_orders(spark, data_dir)))
+    records = ops.parse_orders(landed_orders(spark, data_dir))
+    return earliest_copy(records, ORDER_COLUMNS).select(*ops.PARSED_COLUMNS)
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

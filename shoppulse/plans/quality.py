@@ -9,16 +9,16 @@ from shoppulse.functions.timeparts import utc_date_of
 from shoppulse.operators.orders import classify_orders, rejected_orders
 from shoppulse.operators.startup import classify_startup, rejected_startup
 from shoppulse.plans import table_path
-from shoppulse.sources.topics import distinct_messages, read_topic
+from shoppulse.sources.topics import earliest_copy, read_topic
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per topic, UTC arrival date and reason (one per message)."""
-    startup = rejected_startup(
-        classify_startup(distinct_messages(read_topic(spark, table_path(data_dir, "startup_msgs"))))
+    startup = earliest_copy(
+        rejected_startup(classify_startup(read_topic(spark, table_path(data_dir, "startup_msgs")))), ["reason"]
     ).withColumn("topic", F.lit("startup"))
-    orders = rejected_orders(
-        classify_orders(distinct_messages(read_topic(spark, table_path(data_dir, "order_msgs"))))
+    orders = earliest_copy(
+        rejected_orders(classify_orders(read_topic(spark, table_path(data_dir, "order_msgs")))), ["reason"]
     ).withColumn("topic", F.lit("order"))
     return (
         startup.unionByName(orders)

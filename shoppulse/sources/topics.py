@@ -76,6 +76,17 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
     )
 
 
+def earliest_copy(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per message key: ``arrival_ts`` and ``columns`` of its earliest copy.
+
+    Use it after parsing and projecting, so the shuffle carries only the
+    columns a report needs rather than the landed text. The aggregation is
+    combined map-side.
+    """
+    best = F.min(F.struct("arrival_ts", *columns)).alias("_c")
+    return rows.groupBy(*MESSAGE_KEY).agg(best).select(*MESSAGE_KEY, "_c.*")
+
+
 def distinct_messages(landed: DataFrame) -> DataFrame:
     """One row per message: its earliest arrival and the value of that copy.
 
