@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.operators.dedup import with_arrival_window
+from shoppulse.schemas import STARTUP_TIE_FIELDS
+
 KPI_NAMES = [
     ("dau", "Daily active devices"),
     ("new_mid", "New devices"),
@@ -30,48 +33,45 @@ def report_dates(dates: DataFrame, column: str = "log_date") -> DataFrame:
     )
 
 
-def _value_on(daily: DataFrame, date_col: str, value_col: str, date, default) -> DataFrame:
-    """One row whatever the data: the day's value, or ``default``."""
-    picked = F.sum(F.col(value_col).cast("double"))
-    value = F.coalesce(picked, F.lit(default).cast("double")) if default is not None else picked
-    return daily.where(F.col(date_col) == _date(date)).agg(value.alias("value"))
-
-
-def device_figures(device_days: DataFrame, date) -> DataFrame:
-    """One row: devices active on ``date`` and devices first active on it.
+def device_summary(records: DataFrame, date) -> DataFrame:
+    """One row per device with what the dashboard needs for ``date``.
 
-    ``device_days`` holds (mid, log_date) pairs, records or device-days. One
-    aggregation per device (combined map-side, so a very active device costs
-    one row per task) answers both questions without a second pass.
+    ``active`` (a record on the date), ``first_date`` (first active date) and,
+    for the date and the day before, the hour of the device-day's kept record
+    under the streaming rule (earliest arrival window, then smallest ts, then
+    the tie fields). One aggregation per device serves the key figures and
+    both hourly series; it combines map-side, so a very active device costs one
+    row per task before the shuffle.
     """
     day = _date(date)
-    per_device = device_days.groupBy("mid").agg(
+    prev = F.date_sub(day, 1)
+    ordering = [F.col("arrival_window"), F.col("ts")]
+    for name in STARTUP_TIE_FIELDS:
+        ordering += [F.col(name).isNull().alias(f"_{name}_null"), F.col(name)]
+    kept = F.struct(*ordering, F.col("log_hour"))
+    return with_arrival_window(records).groupBy("mid").agg(
         F.max(F.col("log_date") == day).alias("active"),
         F.min("log_date").alias("first_date"),
-    )
-    return per_device.agg(
-        F.count_if(F.col("active")).cast("double").alias("dau"),
-        F.count_if(F.col("first_date") == day).cast("double").alias("new_devices"),
+        F.min(F.when(F.col("log_date") == day, kept))["log_hour"].alias("today_hour"),
+        F.min(F.when(F.col("log_date") == prev, kept))["log_hour"].alias("yesterday_hour"),
     )
 
 
-def realtime_total(figures: DataFrame, gmv_daily: DataFrame, date) -> DataFrame:
-    """Three key figures for ``date`` in fixed order: dau, new_mid, order_amount.
+def device_hours(summary: DataFrame) -> DataFrame:
+    """First-seen hours of the date and the day before, side by side.
 
-    ``figures`` is the one-row frame of :func:`device_figures`.
+    Hours present on neither day are absent; a day without devices in an
+    hour has NULL there.
     """
-    parts = [
-        figures.select(F.col("dau").alias("value")),
-        figures.select(F.col("new_devices").alias("value")),
-        _value_on(gmv_daily, "create_date", "gmv", date, None),
-    ]
-    rows = None
-    for pos, ((kpi, name), part) in enumerate(zip(KPI_NAMES, parts), start=1):
-        row = part.select(
-            F.lit(pos).alias("pos"), F.lit(kpi).alias("id"), F.lit(name).alias("name"), "value"
-        )
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+    points = summary.select(
+        F.expr("stack(2, 'today', today_hour, 'yesterday', yesterday_hour) AS (day, hour)")
+    ).where(F.col("hour").isNotNull())
+
+    def count_on(day: str) -> Column:
+        n = F.count_if(F.col("day") == day)
+        return F.when(n > 0, n)
+
+    return points.groupBy("hour").agg(count_on("yesterday").alias("yesterday"), count_on("today").alias("today"))
 
 
 def today_vs_yesterday(hourly: DataFrame, date_col: str, hour_col: str, value_col: str, date) -> DataFrame:
@@ -89,11 +89,6 @@ def today_vs_yesterday(hourly: DataFrame, date_col: str, hour_col: str, value_co
     )
 
 
-def hour_frame(spark: SparkSession) -> DataFrame:
-    """The 24 hours '00'..'23'."""
-    return spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("hour"))
-
-
 def zero_filled(spark: SparkSession, dau_hours: DataFrame, gmv_hours: DataFrame) -> DataFrame:
     """96 rows: series x day x hour, missing hours and NULL sums as 0.
 
@@ -188,33 +183,73 @@ def report_json(totals: DataFrame, dau_hours: DataFrame, gmv_hours: DataFrame, d
     )
 
 
-def dashboard(totals: DataFrame, filled: DataFrame, date) -> DataFrame:
-    """One row: the three figures and four 24-element hourly arrays.
+def day_board(summary: DataFrame, orders: DataFrame, date) -> DataFrame:
+    """One row with every dashboard number for ``date``.
+
+    ``summary`` is :func:`device_summary`; ``orders`` the current orders. Both
+    are stacked (orders of the two days only) and folded by one aggregate, so
+    the device side and the order side are each computed once:
 
-    Key figures and the 96 zero-filled points are stacked and folded by one
-    aggregate.
+    - ``dau``, ``new_mid`` (devices), ``order_amount`` (NULL without amounts);
+    - ``dau_today``/``dau_yesterday``: 24 first-seen device counts;
+    - ``gmv_today``/``gmv_yesterday``: 24 hourly amounts, 0 for empty hours.
     """
-    none = F.lit(None).cast("string")
-    stacked = totals.select("id", none.alias("series"), none.alias("day"), none.alias("hour"), "value").unionByName(
-        filled.select(none.alias("id"), "series", "day", "hour", "value")
+    day = _date(date)
+    prev = F.date_sub(day, 1)
+    none = F.lit(None)
+    stacked = summary.select(
+        F.lit("device").alias("part"),
+        "active",
+        "first_date",
+        "today_hour",
+        "yesterday_hour",
+        none.cast("date").alias("create_date"),
+        none.cast("string").alias("create_hour"),
+        none.cast("decimal(18,2)").alias("total_amount"),
+    ).unionByName(
+        orders.where(F.col("create_date").isin(day, prev)).select(
+            F.lit("order").alias("part"),
+            none.cast("boolean").alias("active"),
+            none.cast("date").alias("first_date"),
+            none.cast("string").alias("today_hour"),
+            none.cast("string").alias("yesterday_hour"),
+            "create_date",
+            "create_hour",
+            "total_amount",
+        )
+    )
+    hours = [f"{h:02d}" for h in range(24)]
+
+    def devices_by_hour(column: str) -> Column:
+        return F.array(*[F.count_if(F.col(column) == h) for h in hours])
+
+    def amounts_by_hour(on: Column) -> Column:
+        cells = [
+            F.coalesce(
+                F.sum(F.when((F.col("create_date") == on) & (F.col("create_hour") == h), F.col("total_amount"))),
+                F.lit(0),
+            ).cast("double")
+            for h in hours
+        ]
+        return F.array(*cells)
+
+    is_device = F.col("part") == "device"
+    return stacked.agg(
+        day.alias("report_date"),
+        F.count_if(is_device & F.col("active")).alias("dau"),
+        F.count_if(is_device & (F.col("first_date") == day)).alias("new_mid"),
+        F.sum(F.when(F.col("create_date") == day, F.col("total_amount"))).cast("double").alias("order_amount"),
+        devices_by_hour("today_hour").alias("dau_today"),
+        devices_by_hour("yesterday_hour").alias("dau_yesterday"),
+        amounts_by_hour(day).alias("gmv_today"),
+        amounts_by_hour(prev).alias("gmv_yesterday"),
     )
 
-    def figure(kpi: str) -> Column:
-        return F.max(F.when(F.col("id") == kpi, F.col("value")))
-
-    def series_array(series: str, day: str) -> Column:
-        picked = F.collect_list(
-            F.when((F.col("series") == series) & (F.col("day") == day), F.struct("hour", "value"))
-        )
-        return F.transform(F.sort_array(picked), lambda r: r["value"])
 
-    return stacked.agg(
-        _date(date).alias("report_date"),
-        figure("dau").cast("bigint").alias("dau"),
-        figure("new_mid").cast("bigint").alias("new_mid"),
-        figure("order_amount").alias("order_amount"),
-        series_array("dau", "today").cast("array<bigint>").alias("dau_today"),
-        series_array("dau", "yesterday").cast("array<bigint>").alias("dau_yesterday"),
-        series_array("order_amount", "today").alias("gmv_today"),
-        series_array("order_amount", "yesterday").alias("gmv_yesterday"),
+def key_figures(board: DataFrame) -> DataFrame:
+    """The three key figures of a :func:`day_board` row, as rows in fixed order."""
+    rows = ", ".join(
+        f"{pos}, '{kpi}', '{name}', CAST({column} AS DOUBLE)"
+        for pos, (kpi, name), column in zip((1, 2, 3), KPI_NAMES, ("dau", "new_mid", "order_amount"))
     )
+    return board.select(F.expr(f"stack(3, {rows}) AS (pos, id, name, value)"))

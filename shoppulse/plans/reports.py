@@ -7,9 +7,8 @@ and the order table, here derived from the landed topics in one batch plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoppulse.operators import dedup, metrics
+from shoppulse.operators import metrics
 from shoppulse.operators import reports as ops
 from shoppulse.plans import devices, orders
 
@@ -20,16 +19,14 @@ def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.report_dates(devices.landed_startup_records(spark, data_dir), "log_date")
 
 
-def _dau_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    """First-seen hours of the report date and the day before.
+def _device_summary(spark: SparkSession, data_dir: str, date) -> DataFrame:
+    """Per-device figures for ``date``; every report below shares this plan, so
+    within one report the records are parsed and shuffled once."""
+    return ops.device_summary(devices.landed_startup_records(spark, data_dir), date)
+
 
-    The date filter is on the grouping key, so it runs before the dedup and
-    only two days of records reach the shuffle.
-    """
-    records = devices.landed_startup_records(spark, data_dir)
-    two_days = records.where(F.col("log_date").isin(F.lit(date).cast("date"), F.date_sub(F.lit(date).cast("date"), 1)))
-    hourly = metrics.dau_hourly(dedup.first_seen_device_days(two_days))
-    return ops.today_vs_yesterday(hourly, "log_date", "log_hour", "ct", date)
+def _dau_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
+    return ops.device_hours(_device_summary(spark, data_dir, date))
 
 
 def _gmv_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
@@ -37,13 +34,13 @@ def _gmv_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
     return ops.today_vs_yesterday(hourly, "create_date", "create_hour", "sum_amount", date)
 
 
+def _board(spark: SparkSession, data_dir: str, date) -> DataFrame:
+    return ops.day_board(_device_summary(spark, data_dir, date), orders.current_orders(spark, data_dir), date)
+
+
 def realtime_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Key figures: one per-device aggregate gives DAU and new devices."""
-    return ops.realtime_total(
-        ops.device_figures(devices.landed_startup_records(spark, data_dir), date),
-        metrics.gmv_total(orders.current_orders(spark, data_dir)),
-        date,
-    )
+    return ops.key_figures(_board(spark, data_dir, date))
 
 
 def realtime_hours_dau(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
@@ -73,4 +70,6 @@ def report_to_json(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    return ops.dashboard(realtime_total(spark, data_dir, date), hourly_zero_fill(spark, data_dir, date), date)
+    """Key figures and four zero-filled 24-hour series in one row, one pass
+    over each input."""
+    return _board(spark, data_dir, date)
