@@ -9,9 +9,12 @@ per id, tombstones dropped.
 
 Each date is written completely into a staging folder first and then swapped
 in by two folder renames (old out, new in), so a reader sees the old or the
-new content of a date, never a mix of both. The date folders a compaction
-replaces are removed only after the new ones are in place. Compaction must
-not run while a micro-batch writes the same dates.
+new content of a date, never a mix of both. Between the two renames a date is
+briefly absent; an atomic swap needs a table format with a transaction log. A
+compaction that stopped between the renames is completed by the next one,
+which puts the staged (or else the replaced) folder back in place. The folders
+a compaction replaces are removed only after the new ones are in place, and
+compaction must not run while a micro-batch writes the same dates.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.plans import devices, orders
-from shoppulse.schemas import DEVICE_DAY_COLUMNS, ORDER_COLUMNS
+from shoppulse.schemas import DEVICE_DAY_COLUMNS
 from shoppulse.sinks.device_days import STORED_COLUMNS as DEVICE_STORED, read_device_days
 from shoppulse.sinks.order_table import DATA_COLUMNS as ORDER_STORED, read_order_versions, read_orders, resolve_current
 from shoppulse.sinks.storage import delete_own, exists, list_dirs, rename
@@ -37,6 +40,26 @@ def _files_per_date(rows: DataFrame, date_col: str, rows_per_file: int) -> DataF
     )
 
 
+def finish_interrupted(spark: SparkSession, table: str) -> list[str]:
+    """Put back any date folder an interrupted compaction left swapped out.
+
+    Only renames: the staged folder if that date was fully staged, else the
+    replaced one. Returns the date folders restored.
+    """
+    restored = []
+    for name in list_dirs(spark, table):
+        if not name.startswith("_replaced-"):
+            continue
+        staging = f"{table}/_staging-{name[len('_replaced-'):]}"
+        for folder in list_dirs(spark, f"{table}/{name}"):
+            if exists(spark, f"{table}/{folder}"):
+                continue
+            source = f"{staging}/{folder}" if exists(spark, f"{staging}/{folder}") else f"{table}/{name}/{folder}"
+            rename(spark, source, f"{table}/{folder}")
+            restored.append(folder)
+    return restored
+
+
 def _rewrite(
     spark: SparkSession,
     table: str,
@@ -50,6 +73,7 @@ def _rewrite(
 
     Returns the swapped date folder names.
     """
+    finish_interrupted(spark, table)
     token = uuid.uuid4().hex[:12]
     staging = f"{table}/_staging-{token}"
     replaced = f"{table}/_replaced-{token}"

@@ -13,9 +13,10 @@ import time
 
 from shoppulse.operators import metrics
 from shoppulse.operators.orders import classify_orders, latest_versions, valid_orders
-from shoppulse.plans.compaction import compact_device_days, compact_orders
+from shoppulse.plans.compaction import compact_device_days, compact_orders, finish_interrupted
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.order_table import read_orders, upsert_orders
+from shoppulse.sinks.storage import rename
 from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.order_job import start_order_stream
@@ -148,3 +149,14 @@ def test_amounts_round_half_up_and_bad_amounts_are_null(spark):
     assert [r.reason for r in rows] == [None] * 6 + ["bad_create_time", "no_id", "no_id"]
     assert all(r.create_date == JAN1 and r.create_hour == "09" for r in rows[:6])
     assert rows[0].id == "1"
+
+
+def test_interrupted_compaction_is_completed(spark, scratch_dir):
+    table, quarantine = f"{scratch_dir}/t", f"{scratch_dir}/q"
+    process_startup_batch(spark, dedup_topic(spark, {0, 1}), 0, table, quarantine)
+    before = sorted(read_device_days(spark, table).collect())
+    # Simulate a stop between the two renames of one date.
+    rename(spark, f"{table}/log_date=2024-01-02", f"{table}/_replaced-x/log_date=2024-01-02")
+    assert read_device_days(spark, table).count() < len(before)
+    assert finish_interrupted(spark, table) == ["log_date=2024-01-02"]
+    assert sorted(read_device_days(spark, table).collect()) == before
