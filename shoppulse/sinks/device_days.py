@@ -5,16 +5,23 @@ Layout: ``<table>/log_date=D/batch_id=B/``. A micro-batch writes only its own
 only batches before it. Writing a batch again therefore reproduces the same
 partitions, and a device-day is stored once. The table is also the seen set:
 there is no second store to keep in step with it.
+
+The kept record is the first by (arrival window, ts, tie fields). A device-day
+stored by an earlier batch normally wins, as its window is earlier. When a
+trigger splits one 3-second window across two micro-batches, the later batch
+can hold a better record of the same window; it then replaces the stored one
+(the earlier batch's partition is rewritten without it), so the table does not
+depend on where micro-batches start and end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TEXT_FIELDS
-from shoppulse.sinks.storage import overwrite_partitions, read_table
+from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TEXT_FIELDS, STARTUP_TIE_FIELDS
+from shoppulse.sinks.storage import delete_own, overwrite_partitions, read_table
 
 DEVICE_DAY_TABLE = T.StructType(
     [T.StructField(name, T.StringType()) for name in STARTUP_TEXT_FIELDS]
@@ -47,18 +54,54 @@ def batch_dates(df: DataFrame, column: str) -> list:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
+def _order(prefix: str = "") -> Column:
+    """Ordering struct of a kept record: window, ts, then nulls-last tie fields."""
+    fields = [F.col(f"{prefix}arrival_window"), F.col(f"{prefix}ts")]
+    for name in STARTUP_TIE_FIELDS:
+        fields += [F.col(f"{prefix}{name}").isNull(), F.col(f"{prefix}{name}")]
+    return F.struct(*fields)
+
+
 def store_first_seen(spark: SparkSession, path: str, candidates: DataFrame, batch_id: int, dates: list) -> DataFrame:
-    """Append the batch's device-days that earlier batches have not stored.
+    """Store the batch's device-days that beat what earlier batches stored.
 
     ``candidates`` holds one kept record per device-day of this batch. Returns
     the rows written (the caller may count them).
     """
-    seen = (
-        read_device_days(spark, path)
-        .where(F.col("log_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
-        .select("mid", "log_date")
+    earlier = read_device_days(spark, path).where(
+        F.col("log_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id))
+    )
+    stored = earlier.select(
+        "mid", "log_date", _order().alias("_stored_order"), F.col("batch_id").alias("_stored_batch")
     )
-    fresh = candidates.join(seen, ["mid", "log_date"], "left_anti")
-    out = fresh.select(*STORED_COLUMNS, "log_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    compared = candidates.join(stored, ["mid", "log_date"], "left")
+    wins = F.col("_stored_order").isNull() | (_order() < F.col("_stored_order"))
+    winners = compared.where(wins).persist()
+    replaced = winners.where(F.col("_stored_batch").isNotNull()).select("mid", "log_date", "_stored_batch")
+    pieces = [(r[0], r[1]) for r in replaced.select("log_date", "_stored_batch").distinct().collect()]
+    if pieces:
+        _drop_replaced(spark, path, earlier, replaced, pieces)
+    out = winners.select(*STORED_COLUMNS, "log_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
     overwrite_partitions(out, path, ["log_date", "batch_id"])
-    return fresh
+    winners.unpersist()
+    return winners.drop("_stored_order", "_stored_batch")
+
+
+def _drop_replaced(spark: SparkSession, path: str, earlier: DataFrame, replaced: DataFrame, pieces: list) -> None:
+    """Rewrite the earlier batches' partitions that held a replaced device-day.
+
+    Rare: only a window split across micro-batches leads here, and only the
+    partitions holding such a device-day are read and rewritten.
+    """
+    in_pieces = F.lit(False)
+    for day, batch in pieces:
+        in_pieces = in_pieces | ((F.col("log_date") == F.lit(day)) & (F.col("batch_id") == F.lit(batch)))
+    keys = replaced.select("mid", "log_date", F.col("_stored_batch").alias("batch_id"))
+    # The rewrite replaces partitions this plan reads: materialise it first.
+    kept = earlier.where(in_pieces).join(keys, ["mid", "log_date", "batch_id"], "left_anti").checkpoint(eager=True)
+    present = {(r[0], r[1]) for r in kept.select("log_date", "batch_id").distinct().collect()}
+    overwrite_partitions(kept.select(*STORED_COLUMNS, "log_date", "batch_id"), path, ["log_date", "batch_id"])
+    for day, batch in pieces:
+        if (day, batch) not in present:
+            # Every row of that piece was replaced; the piece is this table's own.
+            delete_own(spark, f"{path}/log_date={day.isoformat()}/batch_id={batch}")

@@ -20,7 +20,7 @@ from shoppulse.sinks.storage import rename
 from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.order_job import start_order_stream
-from tests.fixtures import arrival, dedup_topic, order_message, topic
+from tests.fixtures import arrival, dedup_topic, order_message, startup, topic
 
 JAN1, JAN2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -160,3 +160,24 @@ def test_interrupted_compaction_is_completed(spark, scratch_dir):
     assert read_device_days(spark, table).count() < len(before)
     assert finish_interrupted(spark, table) == ["log_date=2024-01-02"]
     assert sorted(read_device_days(spark, table).collect()) == before
+
+
+def test_window_split_across_batches_keeps_window_rule(spark, scratch_dir):
+    table, quarantine = f"{scratch_dir}/t", f"{scratch_dir}/q"
+    # Both records arrive in the same 3-second window, but land in two batches.
+    later_ts = topic(spark, [(0, 0, arrival(0, 0.2), startup("m1", "u1", 1704105000000)),
+                             (0, 1, arrival(0, 0.3), startup("m9", "u9", 1704105000000))])
+    earlier_ts = topic(spark, [(0, 2, arrival(0, 2.5), startup("m1", "u1", 1704100500000))])
+    process_startup_batch(spark, later_ts, 0, table, quarantine)
+    process_startup_batch(spark, earlier_ts, 1, table, quarantine)
+    rows = {r.mid: r for r in read_device_days(spark, table).collect()}
+    assert rows["m1"].ts == 1704100500000 and rows["m9"].ts == 1704105000000
+    # Replaying the second batch leaves the same table.
+    process_startup_batch(spark, earlier_ts, 1, table, quarantine)
+    assert {r.mid: r.ts for r in read_device_days(spark, table).collect()} == {
+        "m1": 1704100500000, "m9": 1704105000000
+    }
+    # A record from a later window never replaces the kept one.
+    process_startup_batch(spark, topic(spark, [(0, 3, arrival(1), startup("m1", "u0", 1704096000000))]), 2,
+                          table, quarantine)
+    assert {r.mid: r.ts for r in read_device_days(spark, table).collect()}["m1"] == 1704100500000
