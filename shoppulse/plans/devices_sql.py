@@ -134,3 +134,11 @@ FROM (SELECT DISTINCT arrival_window FROM classified) w"""
 )
 
 DAU_BY_CHANNEL = STREAM_DEVICE_DAY_CTES + "SELECT log_date, ch, os, count(*) AS dau FROM stream_kept GROUP BY ALL"
+
+EPOCH_TO_DATE_HOUR = (
+    STARTUP_CTES
+    + """, local AS (
+    SELECT kafka_partition, kafka_offset, ts, timezone('Asia/Shanghai', to_timestamp(ts / 1000.0)) AS t FROM records
+)
+SELECT kafka_partition, kafka_offset, ts, CAST(t AS DATE) AS log_date, strftime(t, '%H') AS log_hour FROM local"""
+)

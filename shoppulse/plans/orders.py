@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators import metrics
 from shoppulse.operators import orders as ops
 from shoppulse.plans import table_path
-from shoppulse.schemas import ORDER_COLUMNS
+from shoppulse.schemas import BASE_PROVINCE, ORDER_COLUMNS
 from shoppulse.session import new_run_dir
 from shoppulse.sinks.order_table import read_orders
 from shoppulse.sinks.quarantine import fold_copies, read_quarantine
@@ -108,3 +108,25 @@ def sink_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_orders_by_date(spark: SparkSession, data_dir: str, date: str = "2026-03-15") -> DataFrame:
     run = run_order_stream(spark, data_dir)
     return read_orders(spark, f"{run}/orders", date).select(*STORED_ORDER_VIEW)
+
+
+def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders and their exact amount per creation date and order status."""
+    return current_orders(spark, data_dir).groupBy("create_date", "order_status").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").cast("double").alias("amount")
+    )
+
+
+def gmv_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value per creation date and province, with the province name.
+
+    The province table is small (one row per province), so the planner
+    broadcasts it; orders of unknown provinces keep a NULL name.
+    """
+    provinces = spark.read.schema(BASE_PROVINCE).parquet(table_path(data_dir, "base_province")).select(
+        F.col("id").cast("string").alias("province_id"), F.trim("name").alias("name")
+    )
+    per_province = current_orders(spark, data_dir).groupBy("create_date", "province_id").agg(
+        F.sum("total_amount").cast("double").alias("gmv")
+    )
+    return per_province.join(provinces, "province_id", "left").select("create_date", "province_id", "name", "gmv")

@@ -87,3 +87,16 @@ GMV_HOURLY = (
     ORDER_CTES
     + "SELECT create_date, create_hour, CAST(sum(total_amount) AS DOUBLE) AS sum_amount FROM orders GROUP BY ALL"
 )
+
+ORDER_STATUS_DAILY = (
+    ORDER_CTES
+    + "SELECT create_date, order_status, count(*) AS orders, CAST(sum(total_amount) AS DOUBLE) AS amount "
+    "FROM orders GROUP BY ALL"
+)
+
+GMV_BY_PROVINCE_DAILY = (
+    ORDER_CTES
+    + """SELECT o.create_date, o.province_id, trim(p.name) AS name, CAST(sum(o.total_amount) AS DOUBLE) AS gmv
+FROM orders o LEFT JOIN base_province p ON CAST(p.id AS VARCHAR) = o.province_id
+GROUP BY o.create_date, o.province_id, trim(p.name)"""
+)
