@@ -19,6 +19,7 @@ from shoppulse.sinks.order_table import read_orders, upsert_orders
 from shoppulse.sinks.storage import rename
 from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
+from shoppulse.streaming.live_metrics import read_metrics, refresh_order_metrics
 from shoppulse.streaming.order_job import start_order_stream
 from tests.fixtures import arrival, dedup_topic, order_message, startup, topic
 
@@ -181,3 +182,20 @@ def test_window_split_across_batches_keeps_window_rule(spark, scratch_dir):
     process_startup_batch(spark, topic(spark, [(0, 3, arrival(1), startup("m1", "u0", 1704096000000))]), 2,
                           table, quarantine)
     assert {r.mid: r.ts for r in read_device_days(spark, table).collect()}["m1"] == 1704100500000
+
+
+def test_live_metrics_follow_a_moved_order(spark, scratch_dir):
+    table, metrics_path = f"{scratch_dir}/orders", f"{scratch_dir}/metrics"
+    first = [(0, 0, arrival(0), order_message("1", "10.00", "2024-01-01 09:00:00"))]
+    _orders_batch(spark, first, 0, table)
+    refresh_order_metrics(spark, table, metrics_path, [JAN1])
+    assert {(r.day, r.hour): r.value for r in read_metrics(spark, metrics_path).collect()} == {
+        (JAN1, None): 10.0, (JAN1, "09"): 10.0
+    }
+    # The order is sent again with another date: both dates are refreshed.
+    moved = [(0, 1, arrival(1), order_message("1", "12.00", "2024-01-02 10:00:00"))]
+    _orders_batch(spark, moved, 1, table)
+    refresh_order_metrics(spark, table, metrics_path, [JAN1, JAN2])
+    assert {(r.day, r.hour): r.value for r in read_metrics(spark, metrics_path).collect()} == {
+        (JAN2, None): 12.0, (JAN2, "10"): 12.0
+    }
