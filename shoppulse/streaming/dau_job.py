@@ -6,14 +6,17 @@ Per micro-batch:
    message, copies folded, messages quarantined by earlier batches skipped);
 2. keep one record per device-day: the earliest arrival window, then the
    smallest ts, then the tie fields (copies of a message never win);
-3. drop device-days that earlier batches stored (the table is the seen set,
-   read only for the dates in the batch);
+3. drop device-days that earlier batches stored with an earlier (or equal
+   and better) record; the table is the seen set, read only for the dates in
+   the batch;
 4. write the rest into the batch's own ``(log_date, batch_id)`` partitions.
 
 Device-day state lives in the table, so it never expires and a record days late
-still opens a device-day that is unseen. Micro-batches are the 3-second arrival
-windows when the trigger is ``processingTime='3 seconds'`` on the live topic;
-a batch holding several windows applies the same earliest-window rule inside.
+still opens a device-day that is unseen. Windows are taken from arrival times,
+not from batch boundaries: a batch holding several windows applies the
+earliest-window rule inside, and a window split across batches is settled by
+the sink (see :mod:`shoppulse.sinks.device_days`), so the table does not depend
+on how the stream is cut into micro-batches.
 """
 
 from __future__ import annotations
