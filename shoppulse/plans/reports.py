@@ -7,6 +7,7 @@ and the order table, here derived from the landed topics in one batch plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.operators import metrics
 from shoppulse.operators import reports as ops
@@ -26,7 +27,12 @@ def _device_summary(spark: SparkSession, data_dir: str, date) -> DataFrame:
 
 
 def _dau_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    return ops.device_hours(_device_summary(spark, data_dir, date))
+    """First-seen hours of the date and the day before. The hours depend only
+    on those two days, so the date filter runs before the per-device shuffle."""
+    day = F.lit(date).cast("date")
+    records = devices.landed_startup_records(spark, data_dir)
+    two_days = records.where(F.col("log_date").isin(day, F.date_sub(day, 1)))
+    return ops.device_hours(ops.device_summary(two_days, date))
 
 
 def _gmv_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:

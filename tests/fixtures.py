@@ -7,7 +7,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoppulse.operators.orders import classify_orders, latest_versions, valid_orders
 from shoppulse.schemas import CHANGE_ENTRY, TOPIC
+from shoppulse.sinks.order_table import upsert_orders
 
 UTC = dt.timezone.utc
 BASE_ARRIVAL = dt.datetime(2024, 1, 3, 0, 0, 0, tzinfo=UTC)
@@ -82,3 +84,10 @@ def change_entries(spark: SparkSession) -> DataFrame:
         (8, "other", "order_info", "ROWDATA", "INSERT", ts, [order_row(9, "50.00", "2024-01-01 11:00:00")]),
     ]
     return spark.createDataFrame(rows, CHANGE_ENTRY)
+
+
+def store_order_batch(spark: SparkSession, rows: list[tuple], batch_id: int, table: str) -> None:
+    """Upsert one micro-batch of landed order rows into the order table."""
+    msgs = topic(spark, rows)
+    versions = latest_versions(valid_orders(classify_orders(msgs)))
+    upsert_orders(spark, table, versions, batch_id).unpersist()

@@ -6,7 +6,7 @@ from shoppulse.plans import devices, orders, reports, sales
 from shoppulse.sinks.device_days import scan_device_days
 from shoppulse.sinks.order_table import read_orders
 from shoppulse.streaming.dau_job import process_startup_batch
-from tests.fixtures import dedup_topic
+from tests.fixtures import arrival, dedup_topic, order_message, store_order_batch
 
 
 def _plan(df) -> str:
@@ -36,3 +36,13 @@ def test_dedup_shuffles_device_days_once(spark, sf_dir):
     plan = _plan(devices.first_per_device_day(spark, sf_dir))
     # Partial aggregation before the shuffle, final after it: one exchange on the key.
     assert plan.count("Exchange hashpartitioning(mid") == 1
+
+
+def test_order_date_read_prunes_partitions(spark, scratch_dir):
+    table = f"{scratch_dir}/orders"
+    rows = [(0, i, arrival(0), order_message(str(i), "1.00", f"2024-01-0{1 + i % 3} 09:00:00")) for i in range(6)]
+    store_order_batch(spark, rows, 0, table)
+    df = read_orders(spark, table, "2024-01-02")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(create_date" in plan and "2024-01-02" in plan
+    assert sorted(r.id for r in df.collect()) == ["1", "4"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import dedup, metrics
 from shoppulse.operators.startup import classify_startup, parse_startup_logs
+from shoppulse.sinks.seen_set import read_seen_set, update_seen_set
 from tests.fixtures import arrival, dedup_topic, startup, topic
 
 JAN1, JAN2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -90,3 +91,17 @@ def test_filter_unseen_passes_whole_first_window(spark):
     records = parse_startup_logs(dedup_topic(spark))
     unseen = dedup.filter_unseen_devices(records).where(F.col("mid") == "m1").collect()
     assert sorted(r.ts for r in unseen if r.log_date == JAN1) == [1704100500000, 1704105000000]
+
+
+def test_seen_set_update_is_an_idempotent_union(spark, scratch_dir):
+    keys = dedup.first_windows(parse_startup_logs(dedup_topic(spark, {0, 1})))
+    path = f"{scratch_dir}/seen"
+    update_seen_set(spark, path, keys)
+    first = sorted(read_seen_set(spark, path).collect())
+    update_seen_set(spark, path, keys)
+    assert sorted(read_seen_set(spark, path).collect()) == first
+    # Later windows add new keys and never raise a stored first window.
+    update_seen_set(spark, path, dedup.first_windows(parse_startup_logs(dedup_topic(spark, {2}))))
+    after = {(r.log_date, r.mid): r.first_window for r in read_seen_set(spark, path).collect()}
+    assert len(after) == 6
+    assert all(after[(r.log_date, r.mid)] == r.first_window for r in first)

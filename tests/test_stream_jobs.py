@@ -12,16 +12,16 @@ import time
 
 
 from shoppulse.operators import metrics
-from shoppulse.operators.orders import classify_orders, latest_versions, valid_orders
+from shoppulse.operators.orders import classify_orders
 from shoppulse.plans.compaction import compact_device_days, compact_orders, finish_interrupted
 from shoppulse.sinks.device_days import read_device_days
-from shoppulse.sinks.order_table import read_orders, upsert_orders
+from shoppulse.sinks.order_table import read_orders
 from shoppulse.sinks.storage import rename
 from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.live_metrics import read_metrics, refresh_order_metrics
 from shoppulse.streaming.order_job import start_order_stream
-from tests.fixtures import arrival, dedup_topic, order_message, startup, topic
+from tests.fixtures import arrival, dedup_topic, order_message, startup, store_order_batch, topic
 
 JAN1, JAN2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -86,21 +86,15 @@ def test_dau_compaction_keeps_rows(spark, scratch_dir):
     assert read_device_days(spark, table).count() == len(before)
 
 
-def _orders_batch(spark, rows, batch_id, table):
-    msgs = topic(spark, rows)
-    versions = latest_versions(valid_orders(classify_orders(msgs)))
-    upsert_orders(spark, table, versions, batch_id).unpersist()
-
-
 def test_order_upsert_resend_moves_date_and_copies_are_ignored(spark, scratch_dir):
     table = f"{scratch_dir}/orders"
     first = (0, 0, arrival(0), order_message("1", "10.00", "2024-01-01 09:00:00"))
-    _orders_batch(spark, [first, (0, 1, arrival(0), order_message("2", 5, "2024-01-01 10:00:00"))], 0, table)
+    store_order_batch(spark, [first, (0, 1, arrival(0), order_message("2", 5, "2024-01-01 10:00:00"))], 0, table)
     # Order 1 is sent again with a new date; a late copy of its first message lands too.
     resent = (1, 0, arrival(1), order_message("1", "12.50", "2024-01-02 08:00:00", order_status="1002"))
     copy = (0, 0, arrival(2), first[3])
-    _orders_batch(spark, [resent], 1, table)
-    _orders_batch(spark, [copy], 2, table)
+    store_order_batch(spark, [resent], 1, table)
+    store_order_batch(spark, [copy], 2, table)
     current = {r.id: r for r in read_orders(spark, table).collect()}
     assert set(current) == {"1", "2"}
     assert (current["1"].create_date, float(current["1"].total_amount)) == (JAN2, 12.5)
@@ -108,7 +102,7 @@ def test_order_upsert_resend_moves_date_and_copies_are_ignored(spark, scratch_di
     gmv = {r.create_date: r.gmv for r in metrics.gmv_total(read_orders(spark, table)).collect()}
     assert gmv == {JAN1: 5.0, JAN2: 12.5}
     # Replaying batch 1 changes nothing; compaction keeps the same rows.
-    _orders_batch(spark, [resent], 1, table)
+    store_order_batch(spark, [resent], 1, table)
     before = sorted(read_orders(spark, table).collect())
     compact_orders(spark, table)
     assert sorted(read_orders(spark, table).collect()) == before
@@ -187,14 +181,14 @@ def test_window_split_across_batches_keeps_window_rule(spark, scratch_dir):
 def test_live_metrics_follow_a_moved_order(spark, scratch_dir):
     table, metrics_path = f"{scratch_dir}/orders", f"{scratch_dir}/metrics"
     first = [(0, 0, arrival(0), order_message("1", "10.00", "2024-01-01 09:00:00"))]
-    _orders_batch(spark, first, 0, table)
+    store_order_batch(spark, first, 0, table)
     refresh_order_metrics(spark, table, metrics_path, [JAN1])
     assert {(r.day, r.hour): r.value for r in read_metrics(spark, metrics_path).collect()} == {
         (JAN1, None): 10.0, (JAN1, "09"): 10.0
     }
     # The order is sent again with another date: both dates are refreshed.
     moved = [(0, 1, arrival(1), order_message("1", "12.00", "2024-01-02 10:00:00"))]
-    _orders_batch(spark, moved, 1, table)
+    store_order_batch(spark, moved, 1, table)
     refresh_order_metrics(spark, table, metrics_path, [JAN1, JAN2])
     assert {(r.day, r.hour): r.value for r in read_metrics(spark, metrics_path).collect()} == {
         (JAN2, None): 12.0, (JAN2, "10"): 12.0
