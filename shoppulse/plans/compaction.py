@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.plans import devices, orders
 from shoppulse.schemas import DEVICE_DAY_COLUMNS
+from shoppulse.session import materialize
 from shoppulse.sinks.device_days import STORED_COLUMNS as DEVICE_STORED, read_device_days
 from shoppulse.sinks.order_table import DATA_COLUMNS as ORDER_STORED, read_order_versions, read_orders, resolve_current
 from shoppulse.sinks.storage import delete_own, exists, list_dirs, rename
@@ -99,7 +100,7 @@ def _rewrite(
 
 def compact_device_days(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Rewrite every date of the device-day table into few files."""
-    rows = read_device_days(spark, table).checkpoint(eager=True)
+    rows = materialize(read_device_days(spark, table))
     return _rewrite(spark, table, rows, "log_date", DEVICE_STORED, "mid", rows_per_file)
 
 
@@ -108,7 +109,7 @@ def compact_orders(spark: SparkSession, table: str, rows_per_file: int = ROWS_PE
     versions = read_order_versions(spark, table)
     newest_batch = versions.groupBy("create_date").agg(F.max("batch_id").alias("batch_id"))
     current = resolve_current(versions.drop("batch_id")).join(newest_batch, "create_date")
-    rows = current.select(*ORDER_STORED, "create_date", "batch_id").checkpoint(eager=True)
+    rows = materialize(current.select(*ORDER_STORED, "create_date", "batch_id"))
     return _rewrite(spark, table, rows, "create_date", ORDER_STORED, "id", rows_per_file)
 
 

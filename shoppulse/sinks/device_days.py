@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TEXT_FIELDS, STARTUP_TIE_FIELDS
+from shoppulse.session import materialize
 from shoppulse.sinks.storage import delete_own, overwrite_partitions, read_table
 
 DEVICE_DAY_TABLE = T.StructType(
@@ -98,7 +99,7 @@ def _drop_replaced(spark: SparkSession, path: str, earlier: DataFrame, replaced:
         in_pieces = in_pieces | ((F.col("log_date") == F.lit(day)) & (F.col("batch_id") == F.lit(batch)))
     keys = replaced.select("mid", "log_date", F.col("_stored_batch").alias("batch_id"))
     # The rewrite replaces partitions this plan reads: materialise it first.
-    kept = earlier.where(in_pieces).join(keys, ["mid", "log_date", "batch_id"], "left_anti").checkpoint(eager=True)
+    kept = materialize(earlier.where(in_pieces).join(keys, ["mid", "log_date", "batch_id"], "left_anti"))
     present = {(r[0], r[1]) for r in kept.select("log_date", "batch_id").distinct().collect()}
     overwrite_partitions(kept.select(*STORED_COLUMNS, "log_date", "batch_id"), path, ["log_date", "batch_id"])
     for day, batch in pieces:

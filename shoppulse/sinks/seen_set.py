@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoppulse.session import materialize
 from shoppulse.sinks.device_days import batch_dates
 from shoppulse.sinks.storage import overwrite_partitions, read_table
 
@@ -39,6 +40,6 @@ def update_seen_set(spark: SparkSession, path: str, keys: DataFrame) -> None:
     )
     # The overwrite replaces partitions this plan reads, so materialise the
     # merge in the shared checkpoint folder first.
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     overwrite_partitions(merged.select("mid", "first_window", "log_date"), path, ["log_date"])
     keys.unpersist()

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from shoppulse.operators.sales import sale_detail_join
 from shoppulse.schemas import ORDER_DETAIL, SALE_DETAIL_COLUMNS
+from shoppulse.session import materialize
 from shoppulse.sinks.device_days import batch_dates
 from shoppulse.sinks.order_table import read_orders
 from shoppulse.sinks.storage import delete_own, overwrite_partitions, read_table
@@ -80,7 +81,7 @@ def refresh_sale_detail(
     )
     # The rewrite replaces partitions this plan reads: materialise it first in
     # the shared checkpoint folder.
-    rewritten = kept.unionByName(fresh).checkpoint(eager=True)
+    rewritten = materialize(kept.unionByName(fresh))
     present = set(batch_dates(rewritten, "dt"))
     overwrite_partitions(rewritten, detail_path, ["dt"])
     for day in dates:
