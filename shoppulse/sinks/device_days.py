@@ -10,8 +10,8 @@ The kept record is the first by (arrival window, ts, tie fields). A device-day
 stored by an earlier batch normally wins, as its window is earlier. When a
 trigger splits one 3-second window across two micro-batches, the later batch
 can hold a better record of the same window; it then replaces the stored one
-(the earlier batch's partition is rewritten without it), so the table does not
-depend on where micro-batches start and end.
+inside the earlier batch's partition, so the table does not depend on where
+micro-batches start and end.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TEXT_FIELDS, STARTUP_TIE_FIELDS
 from shoppulse.session import materialize
-from shoppulse.sinks.storage import delete_own, overwrite_partitions, read_table
+from shoppulse.sinks.storage import overwrite_partitions, read_table
 
 DEVICE_DAY_TABLE = T.StructType(
     [T.StructField(name, T.StringType()) for name in STARTUP_TEXT_FIELDS]
@@ -78,31 +78,31 @@ def store_first_seen(spark: SparkSession, path: str, candidates: DataFrame, batc
     compared = candidates.join(stored, ["mid", "log_date"], "left")
     wins = F.col("_stored_order").isNull() | (_order() < F.col("_stored_order"))
     winners = compared.where(wins).persist()
-    replaced = winners.where(F.col("_stored_batch").isNotNull()).select("mid", "log_date", "_stored_batch")
-    pieces = [(r[0], r[1]) for r in replaced.select("log_date", "_stored_batch").distinct().collect()]
+    replacing = winners.where(F.col("_stored_batch").isNotNull())
+    pieces = [(r[0], r[1]) for r in replacing.select("log_date", "_stored_batch").distinct().collect()]
     if pieces:
-        _drop_replaced(spark, path, earlier, replaced, pieces)
-    out = winners.select(*STORED_COLUMNS, "log_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        _replace_in_place(path, earlier, replacing, pieces)
+    fresh = winners.where(F.col("_stored_batch").isNull())
+    out = fresh.select(*STORED_COLUMNS, "log_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
     overwrite_partitions(out, path, ["log_date", "batch_id"])
     winners.unpersist()
     return winners.drop("_stored_order", "_stored_batch")
 
 
-def _drop_replaced(spark: SparkSession, path: str, earlier: DataFrame, replaced: DataFrame, pieces: list) -> None:
-    """Rewrite the earlier batches' partitions that held a replaced device-day.
+def _replace_in_place(path: str, earlier: DataFrame, replacing: DataFrame, pieces: list) -> None:
+    """Swap replaced device-days for their better records inside the earlier
+    batches' partitions that held them.
 
     Rare: only a window split across micro-batches leads here, and only the
-    partitions holding such a device-day are read and rewritten.
+    partitions holding such a device-day are read and rewritten. A piece keeps
+    its row count, and a replay of the batch finds the better record stored.
     """
     in_pieces = F.lit(False)
     for day, batch in pieces:
         in_pieces = in_pieces | ((F.col("log_date") == F.lit(day)) & (F.col("batch_id") == F.lit(batch)))
-    keys = replaced.select("mid", "log_date", F.col("_stored_batch").alias("batch_id"))
+    better = replacing.select(*STORED_COLUMNS, "log_date", F.col("_stored_batch").alias("batch_id"))
+    keys = better.select("mid", "log_date", "batch_id")
+    others = earlier.where(in_pieces).join(keys, ["mid", "log_date", "batch_id"], "left_anti")
     # The rewrite replaces partitions this plan reads: materialise it first.
-    kept = materialize(earlier.where(in_pieces).join(keys, ["mid", "log_date", "batch_id"], "left_anti"))
-    present = {(r[0], r[1]) for r in kept.select("log_date", "batch_id").distinct().collect()}
-    overwrite_partitions(kept.select(*STORED_COLUMNS, "log_date", "batch_id"), path, ["log_date", "batch_id"])
-    for day, batch in pieces:
-        if (day, batch) not in present:
-            # Every row of that piece was replaced; the piece is this table's own.
-            delete_own(spark, f"{path}/log_date={day.isoformat()}/batch_id={batch}")
+    rewritten = materialize(others.select(*STORED_COLUMNS, "log_date", "batch_id").unionByName(better))
+    overwrite_partitions(rewritten, path, ["log_date", "batch_id"])

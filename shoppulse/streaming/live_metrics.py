@@ -3,7 +3,10 @@
 Rows are ``(metric, day, hour, value)``: per day one row with ``hour`` NULL
 (the day's total) and one row per hour. After each micro-batch of either
 stream, only the dates that batch touched are recomputed from the stored
-table (a date-pruned read) and their ``(metric, day)`` partitions replaced.
+table (a date-pruned read). The metrics table is small (at most 25 rows per
+day and metric) and partitioned by metric: the touched days' rows are swapped
+into the metric's partition, so a day that lost all its orders simply drops
+out.
 """
 
 from __future__ import annotations
@@ -13,16 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.operators import metrics
+from shoppulse.session import materialize
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.order_table import read_orders
-from shoppulse.sinks.storage import delete_own, overwrite_partitions, read_table
+from shoppulse.sinks.storage import overwrite_partitions, read_table
 
 METRICS_TABLE = T.StructType(
     [
+        T.StructField("day", T.DateType()),
         T.StructField("hour", T.StringType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("metric", T.StringType()),
-        T.StructField("day", T.DateType()),
     ]
 )
 
@@ -42,14 +46,13 @@ def _metric_rows(metric: str, daily: DataFrame, hourly: DataFrame, day: str, hou
 
 
 def _replace_days(spark: SparkSession, path: str, metric: str, rows: DataFrame, dates: list) -> None:
-    rows = rows.persist()
-    present = {r[0] for r in rows.select("day").distinct().collect()}
-    overwrite_partitions(rows.select("hour", "value", "metric", "day"), path, ["metric", "day"])
-    for day in dates:
-        if day not in present:
-            # The day lost all its rows (e.g. its orders moved to another date).
-            delete_own(spark, f"{path}/metric={metric}/day={day.isoformat()}")
-    rows.unpersist()
+    """Swap the rows of ``dates`` in the metric's partition for ``rows``."""
+    kept = read_table(spark, path, METRICS_TABLE).where(
+        (F.col("metric") == F.lit(metric)) & ~F.col("day").isin(dates)
+    )
+    # The rewrite replaces the partition this plan reads: materialise it first.
+    merged = materialize(kept.unionByName(rows.select(*[f.name for f in METRICS_TABLE.fields])))
+    overwrite_partitions(merged, path, ["metric"])
 
 
 def refresh_dau_metrics(spark: SparkSession, device_table: str, metrics_path: str, dates: list) -> None:

@@ -23,7 +23,7 @@ from shoppulse.schemas import ORDER_DETAIL, SALE_DETAIL_COLUMNS
 from shoppulse.session import materialize
 from shoppulse.sinks.device_days import batch_dates
 from shoppulse.sinks.order_table import read_orders
-from shoppulse.sinks.storage import delete_own, overwrite_partitions, read_table
+from shoppulse.sinks.storage import overwrite_partitions, read_table
 
 LINE_STORE = T.StructType(ORDER_DETAIL.fields + [T.StructField("batch_id", T.LongType())])
 
@@ -40,7 +40,9 @@ def detail_schema() -> T.StructType:
 
 
 def read_sale_detail(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, detail_schema()).select(*SALE_DETAIL_COLUMNS)
+    """The stored rows; a date whose lines all moved away holds only an empty
+    marker row (no line id), which is left out here."""
+    return read_table(spark, path, detail_schema()).where(F.col("order_detail_id").isNotNull())
 
 
 def store_lines(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -83,7 +85,12 @@ def refresh_sale_detail(
     # the shared checkpoint folder.
     rewritten = materialize(kept.unionByName(fresh))
     present = set(batch_dates(rewritten, "dt"))
+    emptied = [(day,) for day in dates if day not in present]
+    if emptied:
+        # A date whose lines all moved to another date keeps one marker row, so
+        # the partition overwrite replaces its old rows.
+        markers = spark.createDataFrame(emptied, "dt date").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in detail_schema().fields if f.name != "dt"], "dt"
+        )
+        rewritten = rewritten.unionByName(markers)
     overwrite_partitions(rewritten, detail_path, ["dt"])
-    for day in dates:
-        if day not in present:
-            delete_own(spark, f"{detail_path}/dt={day.isoformat()}")
