@@ -14,6 +14,7 @@ import time
 from shoppulse.operators import metrics
 from shoppulse.operators.orders import classify_orders
 from shoppulse.plans.compaction import compact_device_days, compact_orders, finish_interrupted
+from shoppulse.plans.sales import build_sale_detail
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.order_table import read_orders
 from shoppulse.sinks.storage import rename
@@ -21,6 +22,7 @@ from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.live_metrics import read_metrics, refresh_order_metrics
 from shoppulse.streaming.order_job import start_order_stream
+from shoppulse.streaming.sale_detail_job import read_sale_detail
 from tests.fixtures import arrival, dedup_topic, order_message, startup, store_order_batch, topic
 
 JAN1, JAN2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -193,3 +195,11 @@ def test_live_metrics_follow_a_moved_order(spark, scratch_dir):
     assert {(r.day, r.hour): r.value for r in read_metrics(spark, metrics_path).collect()} == {
         (JAN2, None): 12.0, (JAN2, "10"): 12.0
     }
+
+
+def test_sale_detail_rebuild_of_one_date(spark, sf_dir, scratch_dir):
+    path = f"{scratch_dir}/detail"
+    build_sale_detail(spark, sf_dir, path)
+    full = sorted(read_sale_detail(spark, path).collect())
+    build_sale_detail(spark, sf_dir, path, dates=[dt.date(2026, 3, 15), dt.date(1999, 1, 1)])
+    assert sorted(read_sale_detail(spark, path).collect()) == full
