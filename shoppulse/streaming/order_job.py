@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.orders import classify_orders, latest_versions, rejected_orders, valid_orders
@@ -29,7 +30,8 @@ def process_order_batch(
     quarantine_batch(spark, rejected_orders(classified), quarantine_path, batch_id)
     versions = latest_versions(valid_orders(classified))
     winners = upsert_orders(spark, table_path, versions, batch_id)
-    dates = sorted(set(batch_dates(winners, "create_date")) | set(batch_dates(winners, "old_date")))
+    touched = winners.select(F.explode(F.array("create_date", "old_date")).alias("day"))
+    dates = batch_dates(touched, "day")
     winners.unpersist()
     return dates
 
