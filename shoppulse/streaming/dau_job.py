@@ -43,12 +43,14 @@ def process_startup_batch(
     quarantine_path: str,
 ) -> tuple[list, DataFrame]:
     """Run one micro-batch; returns the dates it touched and the rows it stored."""
-    classified = classify_startup(spread_for_parsing(batch))
+    # Parsed once for both the quarantine and the kept rows.
+    classified = classify_startup(spread_for_parsing(batch)).persist()
     quarantine_batch(spark, rejected_startup(classified), quarantine_path, batch_id)
     candidates = first_seen_device_days(valid_startup(classified)).persist()
     dates = batch_dates(candidates, "log_date")
     stored = store_first_seen(spark, table_path, candidates, batch_id, dates)
     candidates.unpersist()
+    classified.unpersist()
     return dates, stored
 
 

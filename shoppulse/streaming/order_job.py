@@ -26,13 +26,15 @@ def process_order_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str
 ) -> list:
     """Run one micro-batch; returns the creation dates whose rows changed."""
-    classified = classify_orders(spread_for_parsing(batch))
+    # Parsed once for both the quarantine and the kept rows.
+    classified = classify_orders(spread_for_parsing(batch)).persist()
     quarantine_batch(spark, rejected_orders(classified), quarantine_path, batch_id)
     versions = latest_versions(valid_orders(classified))
     winners = upsert_orders(spark, table_path, versions, batch_id)
     touched = winners.select(F.explode(F.array("create_date", "old_date")).alias("day"))
     dates = batch_dates(touched, "day")
     winners.unpersist()
+    classified.unpersist()
     return dates
 
 
