@@ -1,8 +1,10 @@
 """Dashboard shaping: key figures, today-versus-yesterday hours, JSON payloads.
 
-Inputs are the small daily and hourly aggregates (one row per day, or per day
-and hour), so every frame here is bounded by 3 rows or 2 x 24 hours per
-series. They are still DataFrames so that one report is one Spark plan.
+Two functions read full data: :func:`device_summary` folds start-up records
+into one row per device, and :func:`day_board` folds that summary and two
+days of orders into one row, each with a single partially aggregated pass.
+Everything else works on small aggregates (3 figures, at most 2 x 24 hours
+per series); they stay DataFrames so that one report is one Spark plan.
 """
 
 from __future__ import annotations
