@@ -61,18 +61,21 @@ def finish_interrupted(spark: SparkSession, table: str) -> list[str]:
     return restored
 
 
-def _rewrite(
+def replace_dates(
     spark: SparkSession,
     table: str,
     rows: DataFrame,
     date_col: str,
     columns: list[str],
     key: str,
-    rows_per_file: int,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> list[str]:
     """Write ``rows`` per date into staging, then swap each date folder in.
 
-    Returns the swapped date folder names.
+    Every date present in ``rows`` is replaced as a whole (all its batch
+    pieces); other dates are left alone. ``rows`` carries ``batch_id``; each
+    date's folder is numbered as its newest one. Returns the swapped date
+    folder names.
     """
     finish_interrupted(spark, table)
     token = uuid.uuid4().hex[:12]
@@ -101,7 +104,7 @@ def _rewrite(
 def compact_device_days(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Rewrite every date of the device-day table into few files."""
     rows = materialize(read_device_days(spark, table))
-    return _rewrite(spark, table, rows, "log_date", DEVICE_STORED, "mid", rows_per_file)
+    return replace_dates(spark, table, rows, "log_date", DEVICE_STORED, "mid", rows_per_file)
 
 
 def compact_orders(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
@@ -110,7 +113,7 @@ def compact_orders(spark: SparkSession, table: str, rows_per_file: int = ROWS_PE
     newest_batch = versions.groupBy("create_date").agg(F.max("batch_id").alias("batch_id"))
     current = resolve_current(versions.drop("batch_id")).join(newest_batch, "create_date")
     rows = materialize(current.select(*ORDER_STORED, "create_date", "batch_id"))
-    return _rewrite(spark, table, rows, "create_date", ORDER_STORED, "id", rows_per_file)
+    return replace_dates(spark, table, rows, "create_date", ORDER_STORED, "id", rows_per_file)
 
 
 def dau_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from shoppulse.operators import dedup
 from shoppulse.operators.sales import user_dim_latest
 from shoppulse.operators.startup import classify_startup, rejected_startup, valid_startup
 from shoppulse.plans import change_log, table_path
+from shoppulse.plans.compaction import replace_dates
 from shoppulse.plans.sales import build_sale_detail
 from shoppulse.schemas import DEVICE_DAY_COLUMNS, ORDER_DETAIL, SKU_INFO, USER_INFO
 from shoppulse.session import new_run_dir
+from shoppulse.sinks.device_days import STORED_COLUMNS as DEVICE_STORED
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.quarantine import fold_copies
 from shoppulse.sinks.order_table import read_order_versions
@@ -74,6 +76,12 @@ def dau_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_device_days(spark: SparkSession, source: str, table: str, quarantine: str) -> None:
+    """Rebuild the device-day table from a landed topic by the batch rule.
+
+    Each rebuilt date replaces that date as a whole (every stream piece of it)
+    by the same staged folder swap as compaction; dates the topic does not
+    cover are left alone. Run it while the stream job is stopped.
+    """
     classified = classify_startup(read_topic(spark, source))
     overwrite_partitions(
         fold_copies(rejected_startup(classified)).withColumn("batch_id", F.lit(0).cast("bigint")),
@@ -88,7 +96,7 @@ def rebuild_device_days(spark: SparkSession, source: str, table: str, quarantine
         "log_date",
         F.lit(0).cast("bigint").alias("batch_id"),
     )
-    overwrite_partitions(out, table, ["log_date", "batch_id"])
+    replace_dates(spark, table, out, "log_date", DEVICE_STORED, "mid")
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import time
 from shoppulse.operators import metrics
 from shoppulse.operators.orders import classify_orders
 from shoppulse.plans.compaction import compact_device_days, compact_orders, finish_interrupted
+from shoppulse.plans.jobs import rebuild_device_days
 from shoppulse.plans.sales import build_sale_detail
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.order_table import read_orders
@@ -203,3 +204,17 @@ def test_sale_detail_rebuild_of_one_date(spark, sf_dir, scratch_dir):
     full = sorted(read_sale_detail(spark, path).collect())
     build_sale_detail(spark, sf_dir, path, dates=[dt.date(2026, 3, 15), dt.date(1999, 1, 1)])
     assert sorted(read_sale_detail(spark, path).collect()) == full
+
+
+def test_backfill_replaces_whole_dates_of_a_stream_table(spark, scratch_dir):
+    table, quarantine = f"{scratch_dir}/t", f"{scratch_dir}/q"
+    for batch in (0, 1, 2):
+        process_startup_batch(spark, dedup_topic(spark, {batch}), batch, table, quarantine)
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    _land(dedup_topic(spark), landing, "all")
+    rebuild_device_days(spark, f"{landing}/all.parquet", table, f"{scratch_dir}/q2")
+    rows = read_device_days(spark, table).collect()
+    assert len(rows) == 6 and len({(r.mid, r.log_date) for r in rows}) == 6
+    hours = {(r.log_date, r.log_hour): r.ct for r in metrics.dau_hourly(read_device_days(spark, table)).collect()}
+    assert {k[1]: v for k, v in hours.items() if k[0] == JAN1} == {"08": 1, "09": 1, "23": 1}
