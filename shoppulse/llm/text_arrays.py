@@ -112,3 +112,49 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def gather(flat: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``flat`` that ``codes`` name, end to end, and their lengths."""
+    length = np.diff(offsets)[codes]
+    ends = np.cumsum(length)
+    return flat[np.repeat(offsets[codes] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)], length
+
+
+class Lexicon:
+    """Remembers the token ids of the byte strings a worker has met.
+
+    Text repeats its words, so most of a new slice is known already. When
+    ``most`` strings are held, the next slice starts afresh.
+    """
+
+    def __init__(self, most: int = 2_000_000):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.known = pa.array([], pa.large_binary())
+        self.flat, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def ids(self, codes: np.ndarray, distinct: pa.Array, look_up) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the strings that ``codes`` name, end to end, and how many each has.
+
+        ``look_up`` turns an array of new strings into (ids, offsets).
+        """
+        if len(self.known) > self.most:
+            self.clear()
+        place = pc.index_in(distinct, value_set=self.known)
+        new = distinct.filter(place.is_null())
+        if len(new):
+            flat, offsets = look_up(new)
+            self.flat = np.concatenate([self.flat, flat.astype(np.uint32)])
+            self.offsets = np.concatenate([self.offsets, offsets[1:] + self.offsets[-1]])
+            first = len(self.known)
+            self.known = pa.concat_arrays([self.known, new])
+            place = place.to_numpy(zero_copy_only=False)
+            missing = np.isnan(place) if place.dtype.kind == "f" else np.zeros(len(place), bool)
+            place = np.where(missing, 0, place).astype(np.int64)
+            place[missing] = first + np.arange(len(new))
+        else:
+            place = place.to_numpy(zero_copy_only=False).astype(np.int64)
+        return gather(self.flat, self.offsets, place[codes])
