@@ -158,3 +158,42 @@ class Lexicon:
         else:
             place = place.to_numpy(zero_copy_only=False).astype(np.int64)
         return gather(self.flat, self.offsets, place[codes])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of complete groups, and the bounds of each group's rows.
+
+    The batches must come sorted by ``keys`` (columns without nulls). Only the last
+    group of a batch waits for the next one.
+    """
+    waiting: list[pa.RecordBatch] = []
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for key in keys:
+            column = batch[key].to_numpy(zero_copy_only=False)
+            changes |= column[1:] != column[:-1]
+        last = int(np.flatnonzero(changes)[-1]) + 1 if changes.any() else 0
+        start = tuple(batch[key][0].as_py() for key in keys)
+        if rest is not None and start != rest:
+            yield _grouped(waiting, keys)
+            waiting = []
+        if last:
+            yield _grouped([*waiting, batch.slice(0, last)], keys)
+            waiting = []
+        waiting.append(batch.slice(last))
+        rest = tuple(batch[key][last].as_py() for key in keys)
+    if waiting:
+        yield _grouped(waiting, keys)
+
+
+def _grouped(batches: list[pa.RecordBatch], keys: tuple[str, ...]) -> tuple[pa.Table, np.ndarray]:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    changes = np.zeros(table.num_rows, bool)
+    changes[0] = True
+    for key in keys:
+        column = table[key].to_numpy()
+        changes[1:] |= column[1:] != column[:-1]
+    return table, np.append(np.flatnonzero(changes), table.num_rows)
