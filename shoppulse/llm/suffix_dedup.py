@@ -24,14 +24,13 @@ document and get the same result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.text_arrays import Texts, slices, stored, texts_of, whole_groups
+from shoppulse.llm.text_arrays import Hashes, Texts, mix, slices, stored, texts_of, whole_groups
 
 LENGTH = 100
 ANCHOR = 24
@@ -44,36 +43,6 @@ SLICE = 2 << 20
 WINDOWS_AT, PLACE_AT, TAG_BITS = 21, 14, 14
 START_AT = 28
 
-_RANDOM = np.random.default_rng(20_240_607)
-_VALUE = _RANDOM.integers(0, 2**64, 256, np.uint64)
-_FACTOR = int(_RANDOM.integers(0, 2**63)) * 2 + 1
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(maxsize=1)
-def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of the factor and of its inverse, modulo 2**64."""
-    return tuple(
-        np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full((1 << bits) - 1, x, np.uint64)]))
-        for x in (_FACTOR, pow(_FACTOR, -1, 2**64))
-    )
-
-
-class Hashes:
-    """Hashes of any substrings of one run of bytes."""
-
-    def __init__(self, data: np.ndarray):
-        up, self.down = powers(len(data).bit_length() + 1)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUE[data] * up[: len(data)])])
-
-    def of(self, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
-        return mix((self.sums[stop] - self.sums[start]) * self.down[start])
-
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values."""
