@@ -28,7 +28,7 @@ from shoppulse.llm.text_arrays import stored
 
 PERCENT = 80
 # Buckets in which word frequencies are counted.
-BUCKETS = 1 << 14
+BUCKETS = 1 << 17
 KEY = ["id", "tag"]
 
 
