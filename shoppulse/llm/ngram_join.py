@@ -42,6 +42,7 @@ COUNT_ROWS = 64
 # Bytes kept of each shingle's hash in a stored set.
 HASH_BYTES = 5
 BITS_PER_SHINGLE = 8
+MARK_BITS = 23
 LEAF = 256
 PIVOTS = 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -150,7 +151,7 @@ def rare_shingles(sets: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def sketches(sets: DataFrame) -> DataFrame:
-    """(node, n, shingles, sketch): the sketch is the parity of the shingles that fall on each bit."""
+    """(node, n, sketch): the parity of the shingles that fall on each bit."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles"):
@@ -160,10 +161,9 @@ def sketches(sets: DataFrame) -> DataFrame:
                 bits = max(64, 1 << ((high - low) * BITS_PER_SHINGLE - 1).bit_length())
                 place = (shingles[low:high] & np.uint64(bits - 1)).astype(np.int64)
                 out.append(np.packbits(np.bincount(place, minlength=bits) & 1 == 1).tobytes())
-            columns = ["node", "n", "shingles"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(out, pa.binary())], [*columns, "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["n"], pa.array(out, pa.binary())], ["node", "n", "sketch"])
 
-    return sets.select("node", "n", "shingles").mapInArrow(rows, "node long, n long, shingles binary, sketch binary")
+    return sets.where("n > 0").select("shingles", "node", "n").mapInArrow(rows, "node long, n long, sketch binary")
 
 
 class Region:
@@ -273,9 +273,35 @@ def propose(regions: DataFrame, every: bool) -> DataFrame:
     return regions.repartition("low").sortWithinPartitions("low").mapInArrow(rows, "x long, y long").distinct()
 
 
+def marks(nodes: DataFrame) -> np.ndarray:
+    """A table of fixed size with a mark at the hash of every node."""
+    place = F.shiftrightunsigned("node", 64 - MARK_BITS)
+    rows = nodes.groupBy(F.shiftright(place, 15).alias("row")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")
+    )
+    table = np.zeros((1 << MARK_BITS - 15, 1 << 12), np.uint8)
+    for row in rows.collect():  # one row for each row of the table at most
+        table[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def only_marked(sets: DataFrame, table: np.ndarray) -> DataFrame:
+    """(node, shingles) of the marked nodes and few others, so that a join need not move all sets."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["node"].to_numpy().view(np.uint64) >> np.uint64(64 - MARK_BITS)
+            hit = table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+            yield batch.filter(pa.array(hit == 1))
+
+    return sets.select("node", "shingles").mapInArrow(rows, "node long, shingles binary")
+
+
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (x, y) that link, by their full sets (node, shingles)."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
+    """Those of the pairs (x, y) that link, by their full sets."""
+    asked = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct()
+    full = stored(only_marked(sets, marks(asked)).join(asked, "node").dropDuplicates(["node"]), "candidate-sets")
+    side = lambda name: full.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,17 +325,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rare = rare_shingles(sets, shingle_counts(sets))
     # A region is named by its smallest node; regions of the same name are joined as one.
     ends = rare.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = stored(rare.join(ends, "shingle").select("low", "node").distinct(), "region-members")
-    # Most documents share no rare shingle; only the sets of the others move, and once.
-    met = sets.select("node", "n", "shingles").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    full = stored(sketches(met), "region-sets")
-    regions = members.join(full.select("node", "n", "sketch"), "node")
-    links = stored(verify(stored(propose(regions.withColumn("component", F.col("node")), every=False), "pairs"), full), "links")
+    members = rare.join(ends, "shingle").select("low", "node").distinct()
+    regions = stored(members.join(sketches(sets).dropDuplicates(["node"]), "node"), "regions")
+    links = stored(verify(stored(propose(regions.withColumn("component", F.col("node")), every=False), "pairs"), sets), "links")
     joined = connected(links)
     labelled = regions.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = stored(propose(labelled, every=True), "pairs")
     if not more.isEmpty():
-        joined = connected(links.union(verify(more, full)))
+        joined = connected(links.union(verify(more, sets)))
     named = sets.select("id", "n", "node").join(joined, "node", "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component")
     )

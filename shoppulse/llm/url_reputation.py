@@ -63,10 +63,10 @@ def levels(host: Column) -> tuple[Column, Column]:
 def shrunk(level: DataFrame, above: DataFrame, name: str, parent: str) -> DataFrame:
     """``level`` (name, parent, n, bad) with the posterior mean and weight of each member.
 
-    ``above`` holds parent and its mean. The prior's weight is what makes the
+    ``above`` holds parent, its mean and its size. The prior's weight is what makes the
     expected spread of the members' shares equal to the spread seen.
     """
-    rows = level.join(above.select(parent, F.col("mean").alias("prior")), parent)
+    rows = level.join(above.select(parent, F.col("mean").alias("prior"), F.col("size").alias("known")), parent)
     gap = F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), 2)
     spread = rows.where("n > 0").groupBy(parent).agg(
         F.sum(gap).alias("seen"), F.count("*").alias("k"), F.sum("n").alias("total"), F.first("prior").alias("p")
@@ -74,7 +74,8 @@ def shrunk(level: DataFrame, above: DataFrame, name: str, parent: str) -> DataFr
     noise = F.col("p") * (1 - F.col("p"))
     between = (F.col("seen") - F.col("k") * noise) / F.greatest(F.col("total") - F.col("k"), F.lit(1))
     weight = F.least(F.greatest(noise / F.greatest(between, F.lit(1e-9)) - 1, F.lit(1.0)), F.lit(1000.0))
-    prior_weight = F.coalesce(F.col("weight"), F.lit(1000.0))
+    # A prior counts for no more pages than the level above rests on.
+    prior_weight = F.least(F.coalesce(F.col("weight"), F.lit(1000.0)), F.col("known"))
     return rows.join(spread.select(parent, weight.alias("weight")), parent, "left").select(
         name, parent,
         ((F.col("bad") + F.col("prior") * prior_weight) / (F.col("n") + prior_weight)).alias("mean"),
@@ -90,12 +91,12 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(*totals)
     suffixes = domains.groupBy("suffix").agg(*totals).withColumn("root", F.lit(0))
     # One bad and one good page more keep the overall share off 0 and 1.
-    root = suffixes.groupBy("root").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"))
+    root = suffixes.groupBy("root").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"), (F.sum("n") + 2).alias("size"))
     by_suffix = shrunk(suffixes, root, "suffix", "root")
     by_domain = shrunk(domains, by_suffix, "domain", "suffix")
     by_host = shrunk(hosts, by_domain, "host", "domain")
     error = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("size") + 1))
-    return by_host.select("host", F.col("mean").alias("bad_share"), (F.col("mean") - BOUND * error).alias("lower_bound"))
+    return by_host.select("host", F.col("mean").alias("bad_share"), F.greatest(F.col("mean") - BOUND * error, F.lit(0.0)).alias("lower_bound"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, key: str = "page_id", rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
