@@ -18,20 +18,29 @@ NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE",
 
 
 CORRUPT = "_corrupt_record"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_members(df: DataFrame, text: str, text_fields: list[str], typed_fields: list[str]) -> DataFrame:
     """Add one column per declared member of the JSON text in column ``text``.
 
-    ``_corrupt_record`` holds the text when it is not a well-formed JSON
-    object. The members are produced by a one-element ``inline`` so that later
-    filters on them (such as "valid messages only") cannot be pushed below the
-    parse, which would copy the parse into every predicate that uses a member.
+    ``_corrupt_record`` holds the text when it is not exactly one well-formed JSON
+    object. The text is parsed as the only element of an array, which shows
+    whether anything follows the object. The parse is produced by a one-element
+    ``inline`` so that later filters (such as "valid messages only") cannot be
+    pushed below it, which would copy the parse into every predicate.
     """
     members = [f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in typed_fields]
-    schema = ", ".join(members + [f"{CORRUPT} string"])
-    parsed = F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return df.select("*", F.inline(F.array(parsed)))
+    schema = f"array<struct<{', '.join(m.replace('` ', '`: ') for m in members)}>>"
+    listed = F.concat(F.lit("["), F.col(text), F.lit("]"))
+    parsed = F.from_json(listed, schema, STRICT_JSON)
+    rows = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    one = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))
+    return rows.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[one[name].alias(name) for name in [*text_fields, *typed_fields]],
+        F.when(one.isNull(), F.col(text)).alias(CORRUPT),
+    )
 
 
 def is_object(text: Column) -> Column:

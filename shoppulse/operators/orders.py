@@ -19,7 +19,7 @@ from shoppulse.schemas import ORDER_COLUMNS, ORDER_TAIL_FIELDS, ORDER_TEXT_FIELD
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts"]
 PARSED_COLUMNS = MESSAGE_COLUMNS + ORDER_COLUMNS
 REJECT_COLUMNS = MESSAGE_COLUMNS + ["value", "reason"]
-WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def split_date_hour(create_time: Column) -> tuple[Column, Column]:

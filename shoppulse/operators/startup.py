@@ -2,7 +2,7 @@
 
 A message is valid when its value is a JSON object, ``mid`` is a non-empty JSON
 string and ``ts`` is a JSON integer or a string of ASCII digits (epoch
-milliseconds). Other members are read by exact name and kept as sent; unknown
+milliseconds) within the years 1 to 9999. Other members are read by exact name and kept as sent; unknown
 members, such as a stale ``logDate``, are ignored. ``log_date`` and
 ``log_hour`` are always derived from ``ts``.
 """
@@ -16,6 +16,8 @@ from shoppulse.functions import json_fields as J
 from shoppulse.functions.timeparts import epoch_ms_date_hour
 from shoppulse.schemas import STARTUP_TEXT_FIELDS, STARTUP_TIE_FIELDS
 
+# Epoch milliseconds of the years 1 to 9999, the dates that a DATE can hold.
+DATED_MS = (-62_135_596_800_000, 253_402_300_799_999)
 PARSED_COLUMNS = (
     ["kafka_partition", "kafka_offset", "arrival_ts"] + STARTUP_TEXT_FIELDS + ["ts", "log_date", "log_hour"]
 )
@@ -34,9 +36,10 @@ def classify_startup(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     ts_kind = J.kind(F.col("ts"))
     ts_text = J.variant_text(F.col("ts"))
     ts_value = F.when(
-        ts_kind.isin(J.INTEGER_KINDS) | ((ts_kind == F.lit("STRING")) & ts_text.rlike("^[0-9]+$")),
+        ts_kind.isin(J.INTEGER_KINDS) | ((ts_kind == F.lit("STRING")) & ts_text.rlike(r"^[0-9]+\z")),
         ts_text.try_cast("bigint"),
     )
+    ts_value = F.when(ts_value.between(*DATED_MS), ts_value)
     typed = parsed.select(
         "kafka_partition",
         "kafka_offset",

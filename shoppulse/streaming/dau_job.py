@@ -30,7 +30,7 @@ from shoppulse.operators.dedup import first_seen_device_days
 from shoppulse.operators.startup import classify_startup, rejected_startup, valid_startup
 from shoppulse.sinks.device_days import batch_dates, store_first_seen
 from shoppulse.sinks.quarantine import quarantine_batch
-from shoppulse.sources.topics import read_topic_stream, spread_for_parsing
+from shoppulse.sources.topics import read_topic_stream
 
 BatchHook = Callable[[SparkSession, int, list], None]
 
@@ -44,7 +44,7 @@ def process_startup_batch(
 ) -> tuple[list, DataFrame]:
     """Run one micro-batch; returns the dates it touched and the rows it stored."""
     # Parsed once for both the quarantine and the kept rows.
-    classified = classify_startup(spread_for_parsing(batch)).persist()
+    classified = classify_startup(batch).persist()
     quarantine_batch(spark, rejected_startup(classified), quarantine_path, batch_id)
     candidates = first_seen_device_days(valid_startup(classified)).persist()
     dates = batch_dates(candidates, "log_date")

@@ -17,7 +17,7 @@ from shoppulse.operators.orders import classify_orders, latest_versions, rejecte
 from shoppulse.sinks.device_days import batch_dates
 from shoppulse.sinks.order_table import upsert_orders
 from shoppulse.sinks.quarantine import quarantine_batch
-from shoppulse.sources.topics import read_topic_stream, spread_for_parsing
+from shoppulse.sources.topics import read_topic_stream
 
 BatchHook = Callable[[SparkSession, int, list], None]
 
@@ -27,7 +27,7 @@ def process_order_batch(
 ) -> list:
     """Run one micro-batch; returns the creation dates whose rows changed."""
     # Parsed once for both the quarantine and the kept rows.
-    classified = classify_orders(spread_for_parsing(batch)).persist()
+    classified = classify_orders(batch).persist()
     quarantine_batch(spark, rejected_orders(classified), quarantine_path, batch_id)
     versions = latest_versions(valid_orders(classified))
     winners = upsert_orders(spark, table_path, versions, batch_id)
