@@ -36,10 +36,10 @@ MARKS = np.isin(np.arange(256), list(b"!?"))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
 # Measures that grow as a text gets worse, and the cutoffs tried for each.
 MEASURES = {
-    "symbols_per_word": ("n_symbols / n_words", [0.05, 0.1, 0.2, 0.4, 0.8, 1.6]),
-    "marks_per_word": ("n_marks / n_words", [0.05, 0.1, 0.2, 0.4, 0.8, 1.6]),
-    "capital_share": ("n_capitals / word_chars", [0.1, 0.2, 0.3, 0.4, 0.5, 0.6]),
-    "repeat_share": ("n_repeat_words / n_words", [0.1, 0.2, 0.3, 0.4]),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", [0.05, 0.1, 0.2, 0.4, 0.8, 1.6]),
+    "marks_per_word": ("try_divide(n_marks, n_words)", [0.05, 0.1, 0.2, 0.4, 0.8, 1.6]),
+    "capital_share": ("try_divide(n_capitals, word_chars)", [0.1, 0.2, 0.3, 0.4, 0.5, 0.6]),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", [0.1, 0.2, 0.3, 0.4]),
 }
 
 
