@@ -20,9 +20,9 @@ from shoppulse.schemas import DEVICE_DAY_COLUMNS, ORDER_DETAIL, SKU_INFO, USER_I
 from shoppulse.session import new_run_dir
 from shoppulse.sinks.device_days import STORED_COLUMNS as DEVICE_STORED
 from shoppulse.sinks.device_days import read_device_days
-from shoppulse.sinks.quarantine import fold_copies
+from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
 from shoppulse.sinks.order_table import read_order_versions
-from shoppulse.sinks.storage import overwrite_partitions
+from shoppulse.sinks.storage import first_batch, read_table
 from shoppulse.sinks.text import read_text_records, write_text_records
 from shoppulse.sources.topics import read_topic, stream_parquet
 from shoppulse.streaming.cdc_job import start_cdc_stream
@@ -31,7 +31,7 @@ from shoppulse.streaming.dedup_state import start_dedup_state_stream
 from shoppulse.streaming.live_metrics import read_metrics, refresh_dau_metrics, refresh_order_metrics
 from shoppulse.streaming.messages_job import read_messages, start_message_stream
 from shoppulse.streaming.order_job import start_order_stream
-from shoppulse.streaming.sale_detail_job import read_sale_detail, refresh_sale_detail, store_lines
+from shoppulse.streaming.sale_detail_job import LINE_STORE, read_sale_detail, refresh_sale_detail, store_lines
 from shoppulse.streaming.watermarked import start_watermarked_stream
 
 DEVICE_DAY_DDL = (
@@ -83,11 +83,8 @@ def rebuild_device_days(spark: SparkSession, source: str, table: str, quarantine
     cover are left alone. Run it while the stream job is stopped.
     """
     classified = classify_startup(read_topic(spark, source))
-    overwrite_partitions(
-        fold_copies(rejected_startup(classified)).withColumn("batch_id", F.lit(0).cast("bigint")),
-        quarantine,
-        ["batch_id"],
-    )
+    highest = read_quarantine_batches(spark, quarantine).agg(F.max("batch_id")).first()[0]
+    quarantine_batch(spark, rejected_startup(classified), quarantine, 0 if highest is None else highest + 1)
     kept = dedup.first_per_device_day(valid_startup(classified))
     out = kept.select(
         *[c for c in DEVICE_DAY_COLUMNS if c != "log_date"],
@@ -144,8 +141,10 @@ def stream_sale_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     users = user_dim_latest(spark.read.schema(USER_INFO).parquet(table_path(data_dir, "user_info")))
     skus = spark.read.schema(SKU_INFO).parquet(table_path(data_dir, "sku_info"))
 
+    first = first_batch(spark, f"{run}/lines_checkpoint", read_table(spark, lines, LINE_STORE))
+
     def on_lines(batch: DataFrame, batch_id: int) -> None:
-        order_ids = store_lines(spark, lines, batch, batch_id)
+        order_ids = store_lines(spark, lines, batch, first + batch_id)
         refresh_sale_detail(spark, detail, lines, orders, users, skus, order_ids)
 
     (

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TEXT_FIELDS, STARTUP_TIE_FIELDS
 from shoppulse.session import materialize
-from shoppulse.sinks.storage import overwrite_partitions, read_table
+from shoppulse.sinks.storage import overwrite_partitions, read_folders, read_table
 
 DEVICE_DAY_TABLE = T.StructType(
     [T.StructField(name, T.StringType()) for name in STARTUP_TEXT_FIELDS]
@@ -63,14 +63,14 @@ def _order(prefix: str = "") -> Column:
     return F.struct(*fields)
 
 
-def store_first_seen(spark: SparkSession, path: str, candidates: DataFrame, batch_id: int, dates: list) -> DataFrame:
+def store_first_seen(spark: SparkSession, path: str, candidates: DataFrame, batch_id: int, dates: list) -> None:
     """Store the batch's device-days that beat what earlier batches stored.
 
-    ``candidates`` holds one kept record per device-day of this batch. Returns
-    the rows written (the caller may count them).
+    ``candidates`` holds one kept record per device-day of this batch. Only the
+    folders of ``dates`` are opened.
     """
-    earlier = read_device_days(spark, path).where(
-        F.col("log_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id))
+    earlier = read_folders(spark, path, DEVICE_DAY_TABLE, [f"log_date={day}" for day in dates]).where(
+        F.col("batch_id") < F.lit(batch_id)
     )
     stored = earlier.select(
         "mid", "log_date", _order().alias("_stored_order"), F.col("batch_id").alias("_stored_batch")
@@ -86,7 +86,6 @@ def store_first_seen(spark: SparkSession, path: str, candidates: DataFrame, batc
     out = fresh.select(*STORED_COLUMNS, "log_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
     overwrite_partitions(out, path, ["log_date", "batch_id"])
     winners.unpersist()
-    return winners.drop("_stored_order", "_stored_batch")
 
 
 def _replace_in_place(path: str, earlier: DataFrame, replacing: DataFrame, pieces: list) -> None:

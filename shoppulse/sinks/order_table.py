@@ -12,8 +12,9 @@ so the table is merge-on-read:
   id and drops tombstones.
 
 A version is newer when its (arrival_ts, kafka_partition, kafka_offset) is
-greater. A message already stored for the id (same partition and offset) is a
-redelivered copy and is ignored. Writing a batch again recomputes against
+greater. A message that the table took in before is a redelivered copy and is
+ignored, also when its version was superseded: :func:`message_log_path` names the
+log of such messages. Writing a batch again recomputes against
 batches before it only, so it rewrites the same partitions with the same rows.
 """
 
@@ -45,6 +46,11 @@ ORDER_TABLE = T.StructType(
 DATA_COLUMNS = [f.name for f in ORDER_TABLE.fields if f.name not in ("create_date", "batch_id")]
 
 
+def message_log_path(path: str) -> str:
+    """Inside the table's folder; readers of the table skip names with an underscore."""
+    return f"{path}/_messages"
+
+
 def read_order_versions(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ORDER_TABLE)
 

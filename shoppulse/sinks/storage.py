@@ -8,6 +8,7 @@ FileSystem API on the driver and only touch metadata.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -61,6 +62,36 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
+def first_batch(spark: SparkSession, checkpoint_path: str, *tables: DataFrame) -> int:
+    """The number under which ``tables`` store batch 0 of a stream's checkpoint.
+
+    A new checkpoint counts its batches from 0 again. Were they stored under those
+    numbers, they would overwrite what is there, so they are numbered on from the
+    highest one stored. An empty folder in the checkpoint notes the number for
+    restarts.
+    """
+    note = "first-batch-"
+    names = list_dirs(spark, checkpoint_path)
+    noted = [int(name[len(note):]) for name in names if name.startswith(note)]
+    if noted:
+        return noted[0]
+    if "offsets" in names:  # started before numbers were noted
+        return 0
+    highest = [table.agg(F.max("batch_id")).first()[0] for table in tables]
+    first = 1 + max((n for n in highest if n is not None), default=-1)
+    fs, folder = _fs(spark, f"{checkpoint_path}/{note}{first}")
+    fs.mkdirs(folder)
+    return first
+
+
+def read_folders(spark: SparkSession, path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """Like :func:`read_table`, but lists and reads only these partition folders."""
+    present = [f"{path}/{folder}" for folder in folders if exists(spark, f"{path}/{folder}")]
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with its declared schema; empty if absent.
 

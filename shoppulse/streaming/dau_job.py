@@ -28,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.dedup import first_seen_device_days
 from shoppulse.operators.startup import classify_startup, rejected_startup, valid_startup
-from shoppulse.sinks.device_days import batch_dates, store_first_seen
-from shoppulse.sinks.quarantine import quarantine_batch
+from shoppulse.sinks.device_days import batch_dates, read_device_days, store_first_seen
+from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
+from shoppulse.sinks.storage import first_batch
 from shoppulse.sources.topics import read_topic_stream
 
 BatchHook = Callable[[SparkSession, int, list], None]
@@ -41,17 +42,17 @@ def process_startup_batch(
     batch_id: int,
     table_path: str,
     quarantine_path: str,
-) -> tuple[list, DataFrame]:
-    """Run one micro-batch; returns the dates it touched and the rows it stored."""
+) -> list:
+    """Run one micro-batch; returns the dates it touched."""
     # Parsed once for both the quarantine and the kept rows.
     classified = classify_startup(batch).persist()
     quarantine_batch(spark, rejected_startup(classified), quarantine_path, batch_id)
     candidates = first_seen_device_days(valid_startup(classified)).persist()
     dates = batch_dates(candidates, "log_date")
-    stored = store_first_seen(spark, table_path, candidates, batch_id, dates)
+    store_first_seen(spark, table_path, candidates, batch_id, dates)
     candidates.unpersist()
     classified.unpersist()
-    return dates, stored
+    return dates
 
 
 def start_dau_stream(
@@ -71,10 +72,13 @@ def start_dau_stream(
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
 
+    stored = read_device_days(spark, table_path), read_quarantine_batches(spark, quarantine_path)
+    first = first_batch(spark, checkpoint_path, *stored)
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        dates, _ = process_startup_batch(spark, batch, batch_id, table_path, quarantine_path)
+        dates = process_startup_batch(spark, batch, first + batch_id, table_path, quarantine_path)
         if after_batch is not None:
-            after_batch(spark, batch_id, dates)
+            after_batch(spark, first + batch_id, dates)
 
     return (
         stream.writeStream.foreachBatch(run_batch)

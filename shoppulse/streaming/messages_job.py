@@ -1,11 +1,11 @@
 """Landed topic -> one row per message, redelivered copies dropped.
 
-Kafka offsets are dense and increase within a partition, so message keys are
-stored by ``(kafka_partition, offset_block)``: a micro-batch reads back only
-the blocks its own offsets fall in to find copies of messages already stored.
-Within a batch, copies fold to the earliest arrival. Each batch writes its own
-``batch_id`` partitions with dynamic overwrite, so a re-run batch rewrites the
-same rows.
+Messages are stored by ``(kafka_partition, offset_block)``: a micro-batch reads
+back only the blocks its own offsets fall in to find copies of messages already
+stored. A copy that arrived before the stored one is stored beside it, and readers
+take the earliest, so the result does not depend on how the stream is cut. Each
+batch writes its own ``batch_id`` partitions with dynamic overwrite, so a re-run
+batch rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse.sinks.storage import overwrite_partitions, read_table
+from shoppulse.sinks.message_log import BLOCK_PARTITIONS, read_blocks, with_block
+from shoppulse.sinks.storage import first_batch, overwrite_partitions, read_table
 from shoppulse.sources.topics import MESSAGE_KEY, distinct_messages, read_topic_stream
 
-OFFSET_BLOCK = 1_000_000
-
 MESSAGE_TABLE = T.StructType(
     [
         T.StructField("kafka_offset", T.LongType()),
@@ -33,29 +32,15 @@ MESSAGE_TABLE = T.StructType(
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, MESSAGE_TABLE).select("kafka_partition", "kafka_offset", "arrival_ts", "value")
+    return distinct_messages(read_table(spark, path, MESSAGE_TABLE)).select(*MESSAGE_KEY, "arrival_ts", "value")
 
 
 def store_new_messages(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> None:
-    messages = distinct_messages(batch).withColumn(
-        "offset_block", F.floor(F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).cast("bigint")
-    ).persist()
-    blocks = [(r[0], r[1]) for r in messages.select("kafka_partition", "offset_block").distinct().collect()]
-    if blocks:
-        in_blocks = F.lit(False)
-        for partition, block in blocks:
-            in_blocks = in_blocks | ((F.col("kafka_partition") == partition) & (F.col("offset_block") == block))
-        stored = (
-            read_table(spark, path, MESSAGE_TABLE)
-            .where(in_blocks & (F.col("batch_id") < F.lit(batch_id)))
-            .select(*MESSAGE_KEY)
-        )
-        fresh = messages.join(stored, MESSAGE_KEY, "left_anti")
-        out = fresh.select(
-            "kafka_offset", "arrival_ts", "value", "kafka_partition", "offset_block",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        overwrite_partitions(out, path, ["kafka_partition", "offset_block", "batch_id"])
+    messages = distinct_messages(batch).persist()
+    stored = read_blocks(spark, path, MESSAGE_TABLE, messages, batch_id)
+    earliest = stored.groupBy(*MESSAGE_KEY).agg(F.min("arrival_ts").alias("stored_ts"))
+    fresh = messages.join(earliest, MESSAGE_KEY, "left").where("stored_ts IS NULL OR arrival_ts < stored_ts")
+    overwrite_partitions(with_block(fresh.drop("stored_ts"), batch_id), path, BLOCK_PARTITIONS)
     messages.unpersist()
 
 
@@ -63,8 +48,9 @@ def start_message_stream(
     spark: SparkSession, source: DataFrame | str, table_path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
+    first = first_batch(spark, checkpoint_path, read_table(spark, table_path, MESSAGE_TABLE))
     return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: store_new_messages(spark, table_path, batch, batch_id))
+        stream.writeStream.foreachBatch(lambda batch, n: store_new_messages(spark, table_path, batch, first + n))
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -1,8 +1,8 @@
 """New-order messages -> order table, upserted by id, one micro-batch at a time.
 
 Per micro-batch: parse and validate (bad messages to the quarantine), fold
-copies and keep the newest message per id, then upsert into the order table
-(:mod:`shoppulse.sinks.order_table`). No order is dropped for lateness.
+copies, drop messages that an earlier batch took in, keep the newest message per
+id, then upsert into the order table (:mod:`shoppulse.sinks.order_table`). No order is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.orders import classify_orders, latest_versions, rejected_orders, valid_orders
 from shoppulse.sinks.device_days import batch_dates
-from shoppulse.sinks.order_table import upsert_orders
-from shoppulse.sinks.quarantine import quarantine_batch
+from shoppulse.sinks.message_log import log_messages, new_messages
+from shoppulse.sinks.order_table import message_log_path, read_order_versions, upsert_orders
+from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
+from shoppulse.sinks.storage import first_batch
 from shoppulse.sources.topics import read_topic_stream
 
 BatchHook = Callable[[SparkSession, int, list], None]
@@ -29,8 +31,10 @@ def process_order_batch(
     # Parsed once for both the quarantine and the kept rows.
     classified = classify_orders(batch).persist()
     quarantine_batch(spark, rejected_orders(classified), quarantine_path, batch_id)
-    versions = latest_versions(valid_orders(classified))
+    log, orders = message_log_path(table_path), valid_orders(classified)
+    versions = latest_versions(new_messages(spark, log, orders, batch_id))
     winners = upsert_orders(spark, table_path, versions, batch_id)
+    log_messages(log, orders, batch_id)
     touched = winners.select(F.explode(F.array("create_date", "old_date")).alias("day"))
     dates = batch_dates(touched, "day")
     winners.unpersist()
@@ -50,10 +54,13 @@ def start_order_stream(
     """Start the job. ``source`` is a landed-topic path or a streaming DataFrame."""
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
 
+    stored = read_order_versions(spark, table_path), read_quarantine_batches(spark, quarantine_path)
+    first = first_batch(spark, checkpoint_path, *stored)
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = process_order_batch(spark, batch, batch_id, table_path, quarantine_path)
+        dates = process_order_batch(spark, batch, first + batch_id, table_path, quarantine_path)
         if after_batch is not None:
-            after_batch(spark, batch_id, dates)
+            after_batch(spark, first + batch_id, dates)
 
     return (
         stream.writeStream.foreachBatch(run_batch)

@@ -7,9 +7,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.operators.orders import classify_orders, latest_versions, valid_orders
 from shoppulse.schemas import CHANGE_ENTRY, TOPIC
-from shoppulse.sinks.order_table import upsert_orders
+from shoppulse.streaming.order_job import process_order_batch
 
 UTC = dt.timezone.utc
 BASE_ARRIVAL = dt.datetime(2024, 1, 3, 0, 0, 0, tzinfo=UTC)
@@ -87,7 +86,5 @@ def change_entries(spark: SparkSession) -> DataFrame:
 
 
 def store_order_batch(spark: SparkSession, rows: list[tuple], batch_id: int, table: str) -> None:
-    """Upsert one micro-batch of landed order rows into the order table."""
-    msgs = topic(spark, rows)
-    versions = latest_versions(valid_orders(classify_orders(msgs)))
-    upsert_orders(spark, table, versions, batch_id).unpersist()
+    """Run one micro-batch of landed order rows into the order table."""
+    process_order_batch(spark, topic(spark, rows), batch_id, table, f"{table}-quarantine")
