@@ -7,8 +7,9 @@ document with a smaller id or higher up in its own. Lines without a word stay.
 The join is exact. Words are ordered from rare to frequent, so that matching lines
 must share one of their first words (prefix filter). The place of that word in
 both lines bounds what they can still share (positional filter), and so do their
-sizes (length filter). What is left is checked on the full sets. Frequencies come
-from a table of fixed size.
+sizes (length filter). A 64-bit sketch, which flips one bit for each word, bounds from
+below how many words differ. What is left is checked on the full sets. Frequencies
+come from a table of fixed size.
 
 Lines with equal sets are one, whatever their number. Lines that share a word are
 first compared with the earliest of them only, which settles most copies; just
@@ -56,21 +57,41 @@ def as_sets(lines: DataFrame, classes: Column) -> DataFrame:
     return lines.withColumn("words", F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), number)))).drop("line")
 
 
+def sketch(words: Column) -> Column:
+    """One bit flipped for each word: sketches differ in no more bits than sets do in words."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
 def can_match(a: str, b: str) -> Column:
-    """Whether two lines that share a word may match, by their sizes and the word's places."""
+    """Whether two lines that share a word may match, by their sizes, the word's places and their sketches."""
     size, place = (lambda s: F.col(f"{s}.size")), (lambda s: F.col(f"{s}.place"))
     after = F.least(size(a) - place(a), size(b) - place(b))
     before = F.least(place(a), place(b))
     most = F.least(after + before, size(a), size(b))
-    return 100 * most >= PERCENT * (size(a) + size(b) - most)
+    both = size(a) + size(b)
+    differ = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    return (100 * most >= PERCENT * (both - most)) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both)
 
 
-def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (node, earlier) whose sets are similar enough."""
-    own, other = (sets.select(F.col("node").alias(n), F.col("words").alias(f"{n}_words")) for n in ("node", "earlier"))
-    shared = F.size(F.array_intersect("node_words", "earlier_words"))
-    union = F.size("node_words") + F.size("earlier_words") - shared
-    return pairs.distinct().join(own, "node").join(other, "earlier").where(100 * shared >= PERCENT * union).select("node")
+def matching(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Column) -> DataFrame:
+    """The later line of each of the pairs (node, other) whose full sets are similar enough."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    asked = pairs.select("node").union(pairs.select("other")).distinct().join(heads.select("node", "at"), "node")
+    texts = (
+        asked.groupBy("at.id", "at.tag").agg(F.collect_list(F.struct("node", "at")).alias("asked"))
+        .join(docs, KEY).withColumn("lines", F.split("text", "\n"))
+        .select(F.inline(F.transform("asked", lambda a: F.struct(
+            a["node"].alias("node"), a["at"].alias("at"), F.get("lines", a["at"]["line_no"]).alias("line")
+        ))))
+    )
+    sets = stored(as_sets(texts.dropDuplicates(["node"]), classes), "word-sets")
+    own, other = (sets.select(F.col("node").alias(n), F.struct("at", "words").alias(f"{n}_line")) for n in ("node", "other"))
+    size = F.size("node_line.words") + F.size("other_line.words")
+    shared = F.size(F.array_intersect("node_line.words", "other_line.words"))
+    similar = pairs.join(own, "node").join(other, "other").where(100 * shared >= PERCENT * (size - shared))
+    later = F.when(F.col("node_line.at") > F.col("other_line.at"), F.col("node")).otherwise(F.col("other"))
+    return similar.select(later.alias("node")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -78,33 +99,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     classes = frequencies(docs)
     first_words = F.slice("words", 1, F.size("words") - F.ceil(F.size("words") * PERCENT / 100).cast("int") + 1)
-    lines = stored(
-        as_sets(split, classes).where(F.size("words") > 0).select(
-            F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"),
-            F.size("words").alias("size"), first_words.alias("first_words"),
-        ),
-        "lines",
+    sets = as_sets(split, classes).where(F.size("words") > 0).select(
+        F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"), F.size("words").alias("size"),
+        sketch(F.col("words")).alias("sketch"), F.transform(first_words, lambda word: F.hash(word)).alias("first_words"),
     )
+    lines = stored(sets, "lines")
     # One row for each distinct set of words: where it stands first.
     heads = stored(
-        lines.groupBy("node").agg(F.min(F.struct("at", "size", "first_words")).alias("h")).select("node", "h.*"), "line-sets"
+        lines.groupBy("node").agg(F.min(F.struct("at", "size", "sketch", "first_words")).alias("h")).select("node", "h.*"),
+        "line-sets",
     )
-    rare = heads.select("node", "at", "size", F.posexplode("first_words").alias("place", "word"))
-    common = rare.groupBy("word").count().where("count > 1").select("word")
-    shared = stored(rare.join(common, "word"), "shared-words")
-    texts = (
-        shared.select("node", "at.*").distinct().groupBy(*KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("asked"))
-        .join(docs, KEY).withColumn("lines", F.split("text", "\n"))
-        .select(F.inline(F.transform("asked", lambda a: F.struct(a["node"].alias("node"), F.get("lines", a["line_no"]).alias("line")))))
-    )
-    sets = stored(as_sets(texts.dropDuplicates(["node"]), classes), "word-sets")
-
-    earliest = shared.groupBy("word").agg(F.min(F.struct("at", "node", "size", "place")).alias("b"))
-    near = shared.alias("a").join(earliest, "word").where((F.col("a.node") != F.col("b.node")) & can_match("a", "b"))
-    settled = stored(matching(near.select("a.node", F.col("b.node").alias("earlier")), sets).distinct(), "settled")
-    rest = shared.join(settled, "node", "left_anti").alias("a").join(shared.alias("b"), "word")
-    rest = rest.where((F.col("a.at") > F.col("b.at")) & can_match("a", "b"))
-    found = matching(rest.select("a.node", F.col("b.node").alias("earlier")), sets).union(settled).distinct()
+    # These rows are many, so they hold numbers only; the exact place of a line is looked up for pairs.
+    line = ["id", "node", "size", "place", "sketch"]
+    rare = heads.select("at.id", "node", "size", "sketch", F.posexplode("first_words").alias("place", "word"))
+    earliest = rare.groupBy("word").agg(F.min(F.struct(*line)).alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(rare.select("word", F.struct(*line).alias("a")).join(earliest, "word"), "shared-words")
+
+    near = shared.where((F.col("a.node") != F.col("b.node")) & can_match("a", "b"))
+    settled = stored(matching(near.select("a.node", F.col("b.node").alias("other")), heads, docs, classes), "settled")
+    left = shared.select("word", "a").join(settled, F.col("a.node") == settled["node"], "left_anti")
+    rest = left.join(shared.select("word", F.col("a").alias("b")), "word")
+    rest = rest.where((F.col("a.id") >= F.col("b.id")) & (F.col("a.node") != F.col("b.node")) & can_match("a", "b"))
+    more = matching(rest.select("a.node", F.col("b.node").alias("other")), heads, docs, classes)
+    found = more.union(settled).distinct()
 
     # All lines of a matched set go; of the others, all but the first.
     return (
@@ -118,7 +135,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """Every row of ``docs`` with what is left of ``text``, n_lines and n_removed."""
     named = docs.select(
         F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("tag"),
-        F.col(text).alias("text"), F.struct(*docs.columns).alias("row"),
+        F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"),
     )
     gone = repeated_lines(named.select(*KEY, "text")).distinct().groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
     lines = F.split("text", "\n")
