@@ -22,6 +22,8 @@ lose the same lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from shoppulse.llm.text_arrays import stored
 PERCENT = 80
 # Buckets in which word frequencies are counted.
 BUCKETS = 1 << 17
+# Shared words are looked up in so many passes, each freeing its disk before the next.
+PASSES = 4
 KEY = ["id", "tag"]
 
 
@@ -38,23 +42,24 @@ def words_of(line: Column) -> Column:
 
 
 def frequencies(texts: DataFrame) -> Column:
-    """An array constant: for each bucket of words, a frequency class from 0 to some hundreds."""
-    word = F.explode(words_of(F.translate("text", "\n", " "))).alias("word")
-    counts = texts.select(word).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
+    """An array constant: for each bucket of words, a frequency class in the top 11 bits."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word")).where("word != ''")
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).count()
     classes = ["0"] * BUCKETS
     for row in counts.select("bucket", F.floor(F.log2("count") * 16).alias("class")).collect():  # BUCKETS rows at most
-        classes[row["bucket"]] = str(row["class"])
+        classes[row["bucket"]] = str(row["class"] << 53)
     return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
 
 def as_sets(lines: DataFrame, classes: Column) -> DataFrame:
     """``lines`` with words: their distinct words as sorted numbers, rare ones first."""
-    def number(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        known = F.get(classes, F.pmod(hashed, F.lit(BUCKETS)).cast("int"))
-        return F.shiftleft(known, 53).bitwiseOR(F.shiftrightunsigned(hashed, 11))
+    def number(hashed: Column) -> Column:
+        known = F.get(classes, hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
+        return known.bitwiseOR(F.shiftrightunsigned(hashed, 11))
 
-    return lines.withColumn("words", F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), number)))).drop("line")
+    hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
+    return lines.withColumn("words", F.sort_array(F.transform(hashes, number))).drop("line")
 
 
 def sketch(words: Column) -> Column:
@@ -74,6 +79,53 @@ def can_match(a: str, b: str) -> Column:
     return (100 * most >= PERCENT * (both - most)) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both)
 
 
+def sketches(words: Column) -> Column:
+    """Four sketches, each of the words that fall to it; they also tell long lines apart."""
+    part = lambda i: F.filter(words, lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3)) == i)
+    return F.array(*[sketch(part(i)) for i in range(4)])
+
+
+def may_match(a: str, b: str) -> Column:
+    """Whether two lines may match by their four sketches."""
+    differ = sum(F.bit_count(F.col(f"{a}.sketches")[i].bitwiseXOR(F.col(f"{b}.sketches")[i])) for i in range(4))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def match(a: str, b: str) -> Column:
+    """Whether two lines match by their words."""
+    shared = F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
+    return 100 * shared >= PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size") - shared)
+
+
+def rare_words(heads: DataFrame, part: int) -> DataFrame:
+    """(word, line) for each of the lines' first words in one of the passes.
+
+    These rows are many, so they hold numbers only.
+    """
+    words = heads.select("at.id", "node", "size", "sketch", F.posexplode("first_words").alias("place", "word"))
+    mine = words.where(F.pmod("word", F.lit(PASSES)) == part)
+    return mine.select("word", F.struct("id", "node", "size", "place", "sketch").alias("line"))
+
+
+def pairs_with_earliest(lines: DataFrame) -> DataFrame:
+    """Each line with the earliest line that shares a word, if they may match."""
+    earliest = lines.groupBy("word").agg(F.min("line").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = lines.withColumnRenamed("line", "a").join(earliest, "word")
+    return pairs.where((F.col("a.node") != F.col("b.node")) & can_match("a", "b")).select("a.node", F.col("b.node").alias("other"))
+
+
+def pairs_with_earlier(left: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each of the lines ``left`` with all earlier lines that share a word and may match."""
+    pairs = left.withColumnRenamed("line", "a").join(lines.withColumnRenamed("line", "b"), "word")
+    earlier = (F.col("a.id") >= F.col("b.id")) & (F.col("a.node") != F.col("b.node"))
+    return pairs.where(earlier & can_match("a", "b")).select("a.node", F.col("b.node").alias("other"))
+
+
+def in_turn(parts: list[DataFrame], name: str) -> DataFrame:
+    """The union of ``parts``, each stored before the next is computed."""
+    return reduce(DataFrame.union, [stored(part.distinct(), name) for part in parts])
+
+
 def matching(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Column) -> DataFrame:
     """The later line of each of the pairs (node, other) whose full sets are similar enough."""
     pairs = stored(pairs.distinct(), "line-pairs")
@@ -85,13 +137,16 @@ def matching(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Colum
             a["node"].alias("node"), a["at"].alias("at"), F.get("lines", a["at"]["line_no"]).alias("line")
         ))))
     )
-    sets = stored(as_sets(texts.dropDuplicates(["node"]), classes), "word-sets")
-    own, other = (sets.select(F.col("node").alias(n), F.struct("at", "words").alias(f"{n}_line")) for n in ("node", "other"))
-    size = F.size("node_line.words") + F.size("other_line.words")
-    shared = F.size(F.array_intersect("node_line.words", "other_line.words"))
-    similar = pairs.join(own, "node").join(other, "other").where(100 * shared >= PERCENT * (size - shared))
-    later = F.when(F.col("node_line.at") > F.col("other_line.at"), F.col("node")).otherwise(F.col("other"))
-    return similar.select(later.alias("node")).distinct()
+    sets = as_sets(texts.dropDuplicates(["node"]), classes).withColumn("size", F.size("words"))
+    sets = stored(sets.withColumn("sketches", sketches(F.col("words"))), "word-sets")
+    # Sketches first: most pairs fall there, and only the others fetch their words.
+    for column, alike in (("sketches", may_match), ("words", match)):
+        lines = sets.select("node", F.struct("at", "size", column).alias("a"))
+        pairs = pairs.select("node", "other").join(lines, "node").join(
+            lines.select(F.col("node").alias("other"), F.col("a").alias("b")), "other"
+        ).where(alike("a", "b"))
+    later = F.when(F.col("a.at") > F.col("b.at"), F.col("node")).otherwise(F.col("other"))
+    return stored(pairs.select(later.alias("node")).distinct(), "matched-lines")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -109,19 +164,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines.groupBy("node").agg(F.min(F.struct("at", "size", "sketch", "first_words")).alias("h")).select("node", "h.*"),
         "line-sets",
     )
-    # These rows are many, so they hold numbers only; the exact place of a line is looked up for pairs.
-    line = ["id", "node", "size", "place", "sketch"]
-    rare = heads.select("at.id", "node", "size", "sketch", F.posexplode("first_words").alias("place", "word"))
-    earliest = rare.groupBy("word").agg(F.min(F.struct(*line)).alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(rare.select("word", F.struct(*line).alias("a")).join(earliest, "word"), "shared-words")
-
-    near = shared.where((F.col("a.node") != F.col("b.node")) & can_match("a", "b"))
-    settled = stored(matching(near.select("a.node", F.col("b.node").alias("other")), heads, docs, classes), "settled")
-    left = shared.select("word", "a").join(settled, F.col("a.node") == settled["node"], "left_anti")
-    rest = left.join(shared.select("word", F.col("a").alias("b")), "word")
-    rest = rest.where((F.col("a.id") >= F.col("b.id")) & (F.col("a.node") != F.col("b.node")) & can_match("a", "b"))
-    more = matching(rest.select("a.node", F.col("b.node").alias("other")), heads, docs, classes)
-    found = more.union(settled).distinct()
+    near = [pairs_with_earliest(rare_words(heads, part)) for part in range(PASSES)]
+    settled = matching(in_turn(near, "near-earliest"), heads, docs, classes)
+    left = stored(heads.join(settled, "node", "left_anti"), "unsettled")
+    near = [pairs_with_earlier(rare_words(left, part), rare_words(heads, part)) for part in range(PASSES)]
+    found = matching(in_turn(near, "near-earlier"), heads, docs, classes).union(settled).distinct()
 
     # All lines of a matched set go; of the others, all but the first.
     return (
@@ -137,7 +184,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("tag"),
         F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"),
     )
-    gone = repeated_lines(named.select(*KEY, "text")).distinct().groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
+    gone = repeated_lines(named.select(*KEY, "text")).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
+    gone = stored(gone, "repeated-lines")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)

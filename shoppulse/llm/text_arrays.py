@@ -23,6 +23,7 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 LINE_BREAK = np.arange(256) == 0x0A
 # Text handled at once by one task, which bounds the memory of the arrays.
 SLICE_BYTES = 4 << 20
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 _RANDOM = np.random.default_rng(20_240_607)
@@ -103,12 +104,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
-    It is computed once, and survives the loss of any executor.
+    It is computed once, and survives the loss of any executor. The shuffle files
+    that went into it are freed at once, so a chain of tables needs no more disk
+    than its largest step.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
