@@ -42,13 +42,13 @@ def words_of(line: Column) -> Column:
 
 
 def frequencies(texts: DataFrame) -> Column:
-    """An array constant: for each bucket of words, a frequency class in the top 11 bits."""
+    """An array constant: for each bucket of words, a frequency class from 0 to some hundreds."""
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
     words = lines.select(F.explode(F.split("line", " ")).alias("word")).where("word != ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).count()
     classes = ["0"] * BUCKETS
     for row in counts.select("bucket", F.floor(F.log2("count") * 16).alias("class")).collect():  # BUCKETS rows at most
-        classes[row["bucket"]] = str(row["class"] << 53)
+        classes[row["bucket"]] = str(row["class"])
     return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
 
@@ -56,7 +56,7 @@ def as_sets(lines: DataFrame, classes: Column) -> DataFrame:
     """``lines`` with words: their distinct words as sorted numbers, rare ones first."""
     def number(hashed: Column) -> Column:
         known = F.get(classes, hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
-        return known.bitwiseOR(F.shiftrightunsigned(hashed, 11))
+        return F.shiftleft(known, 53).bitwiseOR(F.shiftrightunsigned(hashed, 11))
 
     hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
     return lines.withColumn("words", F.sort_array(F.transform(hashes, number))).drop("line")
@@ -151,10 +151,10 @@ def matching(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Colum
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(id, tag, line) of the lines to remove from ``docs`` (id, tag, text)."""
-    split = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    split = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
     classes = frequencies(docs)
     first_words = F.slice("words", 1, F.size("words") - F.ceil(F.size("words") * PERCENT / 100).cast("int") + 1)
-    sets = as_sets(split, classes).where(F.size("words") > 0).select(
+    sets = as_sets(split, classes).select(
         F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"), F.size("words").alias("size"),
         sketch(F.col("words")).alias("sketch"), F.transform(first_words, lambda word: F.hash(word)).alias("first_words"),
     )
