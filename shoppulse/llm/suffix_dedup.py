@@ -73,6 +73,11 @@ def runs_of(texts: Texts) -> tuple[np.ndarray, ...]:
     return text[first], start - texts.offsets[text[first]], windows, anchor[first] - start, own, content
 
 
+def once(rows: np.ndarray) -> np.ndarray:
+    """Mask of the columns that differ from the one before: a row that occurs twice has each of its runs twice."""
+    return np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[: rows.shape[1]]
+
+
 def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of texts (text, id, tag). Copies within a slice are known repeats and spread by their own hash."""
     for batch in slices(batches, "text", SLICE):
@@ -80,10 +85,11 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, tags = (batch[c].to_numpy(zero_copy_only=False)[text] for c in ("id", "tag"))
         run = start << START_AT | windows << WINDOWS_AT | place << PLACE_AT | tags
         order = np.lexsort((run, ids, content, anchor))
-        again = np.zeros(len(order), bool)
-        again[order[1:]] = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
-        anchor = np.where(again, mix(run.view(np.uint64)).view(np.int64), anchor)
-        columns = [anchor, content, ids, run, again]
+        rows = np.array([anchor, content, ids, run])[:, order]
+        rows = rows[:, once(rows)]
+        again = np.append(False, (rows[:2, 1:] == rows[:2, :-1]).all(0))[: rows.shape[1]]
+        rows[0] = np.where(again, mix(rows[3].view(np.uint64)).view(np.int64), rows[0])
+        columns = [*rows, again]
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "content", "id", "run", "repeat"])
 
 
@@ -110,6 +116,7 @@ def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.hstack([held, rows])
         if not rows.shape[1]:
             continue
+        rows = rows[:, once(rows)]
         same_anchor = rows[0, 1:] == rows[0, :-1]
         first = np.append(True, ~same_anchor | (rows[1, 1:] != rows[1, :-1]))
         yield out(rows[:, ~first], np.ones((~first).sum(), bool))

@@ -99,6 +99,16 @@ def test_repeated_strings_match_brute_force(spark):
     assert suffix_dedup.remove_repeats(table(spark, [None]).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_repeated_rows_count_as_one_document(spark, partitions):
+    rng = random.Random(4)
+    one, two, other = ("".join(rng.choice("abcd ") for _ in range(300)) for _ in range(3))
+    rows = [(None, one), (None, one), (1, two), (1, two), (1, two), (2, two + other), (2, two + other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    found = suffix_dedup.remove_repeats(docs).collect()
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == {(None, one): 2, (1, two): 3, (2, other): 2}
+
+
 @pytest.mark.parametrize("size", [0, 1, 5, 700])
 def test_top_k_matches_brute_force(spark, size):
     rng = random.Random(7)
