@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs carry a guarantee against false rejection.
 
 Every text is measured whole. Two fixed rules fail texts that are too short or
-repeat themselves. Four more measures each get a cutoff per stratum (language):
-labelled good documents are a holdout on which an exact binomial test must show
-that the cutoff rejects less than an allowed share of good documents. The
-tests of all strata, measures and cutoffs share one error level (Bonferroni),
-so the guarantee holds for all chosen cutoffs at once. A stratum with too few
-labels for a proof gets no cutoff and keeps its documents.
+repeat themselves. Four more measures make one score, and each stratum
+(language) gets a cutoff for it: labelled good documents are a holdout on which
+an exact binomial test must show that the cutoff rejects less than an allowed
+share of good documents. A lower cutoff rejects all that a higher one does, so
+testing from the highest down needs no share of the error per cutoff; only the
+strata share it (Bonferroni), and the guarantee holds for all of them at once.
+Strata with too few labels for a proof are pooled: they get one cutoff, proven
+on their good documents taken together. If these are too few as well, the pool
+keeps its documents.
 
 Null text counts as empty and fails the length rule. A null stratum is a
 stratum of its own. Copies of a document id are judged one by one; a document
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.text_arrays import LINE_BREAK, WHITE_SPACE, Texts, count, slices, stored, texts_of, tokens_of
@@ -34,7 +37,7 @@ CAPITALS = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 MARKS = np.isin(np.arange(256), list(b"!?"))
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
-# Measures that grow as a text gets worse, and the cutoffs tried for each.
+# Measures that grow as a text gets worse, and the steps of each, from which the score is made.
 MEASURES = {
     "symbols_per_word": ("try_divide(n_symbols, n_words)", [0.05, 0.1, 0.2, 0.4, 0.8, 1.6]),
     "marks_per_word": ("try_divide(n_marks, n_words)", [0.05, 0.1, 0.2, 0.4, 0.8, 1.6]),
@@ -109,40 +112,48 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
+def score() -> Column:
+    """How many steps a text has passed in its worst measure."""
+    return F.greatest(*[sum((F.col(name) > step).cast("int") for step in steps) for name, (_, steps) in MEASURES.items()])
+
+
 def cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
-    """(stratum, measure, cutoff): the lowest proven cutoff of each measure.
+    """(stratum, pooled, cutoff): the lowest score to reject, null if none is proven.
 
-    ``labelled`` holds stratum, good (boolean) and the measures. Of all good
-    documents of a stratum, all measures together reject at most
-    ``max_false_rejection``, except with probability ``error``. A cutoff must
-    also reject more bad than good documents, or it would do only harm.
+    ``labelled`` holds stratum, good (boolean) and score. The row with pooled set is
+    for all strata without a row of their own. Of the good documents of each row, at
+    most ``max_false_rejection`` are rejected, except with probability ``error`` for
+    all rows together. Of the proven cutoffs, the one that rejects the most bad
+    documents beyond the good ones is taken, and the lowest of equals.
     """
-    allowed = max_false_rejection / len(MEASURES)
-    trials = F.array(
-        *[
-            F.struct(F.lit(name).alias("measure"), F.lit(float(c)).alias("cutoff"), (F.col(name) > c).alias("rejected"))
-            for name, (_, grid) in MEASURES.items()
-            for c in grid
-        ]
-    )
-    tested = labelled.select("stratum", "good", F.inline(trials)).groupBy("stratum", "measure", "cutoff").agg(
+    scores = range(1, max(len(steps) for _, steps in MEASURES.values()) + 1)
+    rejected = lambda good, c: F.count_if(good & (F.col("score") >= c))
+    counted = labelled.groupBy("stratum").agg(
         F.count_if("good").alias("n"),
-        F.count_if(F.col("good") & F.col("rejected")).alias("k"),
-        F.count_if(~F.col("good") & F.col("rejected")).alias("bad"),
+        F.array(
+            *[F.struct(F.lit(c).alias("cutoff"), rejected(F.col("good"), c).alias("k"), rejected(~F.col("good"), c).alias("bad")) for c in scores]
+        ).alias("trials"),
+    )
+    # The largest strata stand alone, as many as can still prove a cutoff when they and the pool share the error.
+    # The windows hold one row per stratum.
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "stratum"))
+    counted = counted.withColumn("pooled", F.pow(F.lit(1 - max_false_rejection), F.col("n")) > error / (place + 1))
+    counted = counted.withColumn("tests", F.count_if(~F.col("pooled")).over(Window.partitionBy()) + 1)
+    tested = (
+        counted.select(F.when(~F.col("pooled"), F.col("stratum")).alias("stratum"), "pooled", "tests", "n", F.inline("trials"))
+        .groupBy("stratum", "pooled", "tests", "cutoff")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "k", "bad")])
     )
-    tests = tested.agg(F.count("*").alias("tests"))
 
     @F.pandas_udf("double")
     def chance(k: pd.Series, n: pd.Series) -> pd.Series:
         # Beyond the allowed share the tail is over one half: no proof.
-        return pd.Series([binomial_tail(a, b, allowed) if a <= b * allowed else 1.0 for a, b in zip(k, n, strict=True)])
+        p = max_false_rejection
+        return pd.Series([binomial_tail(a, b, p) if a <= b * p else 1.0 for a, b in zip(k, n, strict=True)])
 
-    return (
-        tested.crossJoin(F.broadcast(tests))  # one row
-        .where((chance("k", "n") <= error / F.col("tests")) & (F.col("bad") > F.col("k")))
-        .groupBy("stratum", "measure")
-        .agg(F.min("cutoff").alias("cutoff"))
-    )
+    useful = (F.col("chance") <= error / F.col("tests")) & (F.col("bad") > F.col("k"))
+    best = F.max(F.when(useful, F.struct((F.col("bad") - F.col("k")).alias("gain"), (-F.col("cutoff")).alias("low"))))
+    return tested.withColumn("chance", chance("k", "n")).groupBy("stratum", "pooled").agg((-best["low"]).alias("cutoff"))
 
 
 def judge(
@@ -154,19 +165,15 @@ def judge(
     """
     counted = stored(text_counts(docs, [key, stratum]), "quality-counts")
     measured = counted.withColumns({name: F.expr(f"coalesce({value}, 0.0D)") for name, (value, _) in MEASURES.items()})
-    measured = measured.withColumn("base_failed", fails_base_rules())
+    measured = measured.withColumns({"base_failed": fails_base_rules(), "score": score()})
     good = labels.where(F.col("quality").isNotNull()).groupBy(key).agg((F.min("quality") == 1).alias("good"))
     labelled = measured.where(~F.col("base_failed")).join(good, key)
-    chosen = (
-        cutoffs(labelled.select(F.col(stratum).alias("stratum"), "good", *MEASURES), max_false_rejection)
-        .groupBy("stratum")
-        .agg(*[F.min(F.when(F.col("measure") == name, F.col("cutoff"))).alias(f"{name}_cutoff") for name in MEASURES])
-    )
-    beyond = F.lit(False)
-    for name in MEASURES:
-        beyond |= F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False))
-    return measured.join(chosen, F.col(stratum).eqNullSafe(F.col("stratum")), "left").select(
-        key, *COUNTS, "base_failed", (~F.col("base_failed") & ~beyond).alias("kept")
+    chosen = stored(cutoffs(labelled.select(F.col(stratum).alias("stratum"), "good", "score"), max_false_rejection), "quality-cutoffs")
+    own = chosen.where("NOT pooled").select("stratum", F.struct("cutoff").alias("own"))
+    pool = chosen.where("pooled").agg(F.max("cutoff").alias("pool"))  # one row
+    cutoff = F.when(F.col("own").isNotNull(), F.col("own.cutoff")).otherwise(F.col("pool"))
+    return measured.join(F.broadcast(own), F.col(stratum).eqNullSafe(F.col("stratum")), "left").crossJoin(F.broadcast(pool)).select(
+        key, *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(F.col("score") >= cutoff, F.lit(False))).alias("kept")
     )
 
 

@@ -65,6 +65,16 @@ def test_cutoffs_keep_good_documents(spark):
     assert few.where("NOT kept").count() == 0
 
 
+def test_languages_with_few_labels_get_cutoffs(spark):
+    # Made-up texts: one language has labels enough for itself, twenty rare ones only together; one has none.
+    langs = ["de"] * 300 + [f"r{i % 20}" for i in range(300)] + ["none"] * 10
+    rows = [(i, " ".join(f"w{i}x{k}" + "%%%" * (i % 10 == 0) for k in range(60)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(600)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge(docs, labels).where("kept").collect()}
+    assert kept == {i for i in range(len(rows)) if i % 10}
+
+
 def test_judge_handles_odd_and_empty_tables(spark):
     labels = spark.createDataFrame([(0, None), (None, 1), (4, 1)], "doc_id long, quality int")
     docs = documents(spark, TEXTS + [None], extra=True)
