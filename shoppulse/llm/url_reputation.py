@@ -99,16 +99,26 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     return by_host.select("host", F.col("mean").alias("bad_share"), F.greatest(F.col("mean") - BOUND * error, F.lit(0.0)).alias("lower_bound"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, key: str = "page_id", rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
+def document_of(url: Column) -> Column:
+    """The document id that ends a url's path, as in /en/12, /en/12/ and /en/12.html; else null."""
+    return F.regexp_extract(url_parts(url)[1], r"/([0-9]+)(?:\.[a-z]+)?/?$", 1).try_cast("long")
+
+
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, key: str = "page_id", rules: list[tuple[str, str, str]] = RULES, label_key: str | None = None
+) -> DataFrame:
     """``key``, host, path, rule, verdict, bad_share and lower_bound of every page.
 
-    ``outcomes`` holds ``key`` and bad (0 or 1) of the labelled pages.
+    ``outcomes`` holds bad (0 or 1) of the labelled pages by ``label_key``, a column
+    of ``pages`` that several may share or lack (default: ``key``).
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select(key, host.alias("host"), path.alias("path"))
-    labelled = outcomes.where(F.col("bad").isNotNull()).groupBy(key).agg(F.max("bad").alias("bad"))
+    label_key = label_key or key
+    labelled = outcomes.where(F.col("bad").isNotNull()).groupBy(label_key).agg(F.max("bad").alias("bad"))
+    found = pages.select(label_key, host.alias("host")).join(labelled, label_key).select("host", "bad")
     # Counts per host are small; pages of one busy host are summed before they move.
-    hosts = parts.join(labelled, key, "left").groupBy("host").agg(
+    hosts = found.unionByName(parts.select("host"), allowMissingColumns=True).groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
     rule, verdict = first_rule(rules)
@@ -120,7 +130,6 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, key: str = "page_id", rule
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page; a page is bad if the document made from it has low quality."""
-    outcomes = spark.read.parquet(f"{data_dir}/labels.parquet").select(
-        F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad")
-    )
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), outcomes)
+    outcomes = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("bad"))
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", document_of(F.col("url")).alias("doc_id"))
+    return judge_urls(pages, outcomes, label_key="doc_id")

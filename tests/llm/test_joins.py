@@ -150,6 +150,18 @@ def test_only_hosts_proven_bad_are_blocked(spark):
     }
 
 
+def test_hosts_of_bad_documents_are_blocked(spark, scratch_dir):
+    # Made-up pages: their urls end in the document's id, which differs from the page's.
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    pages = [(i, f"http://{'bad' if i < 200 else 'good'}.a{i // 200}.org/en/{1000 + i}{ends[i % 5]}") for i in range(400)]
+    pages.append((400, "http://none.b.org/en/"))
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    labels = [(1000 + i, int(i >= 200)) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    found = {r.page_id: r.verdict for r in url_reputation.page_verdicts(spark, scratch_dir).collect()}
+    assert found == {i: "block" if i < 200 else "allow" for i in range(401)}
+
+
 def test_license_copies_are_found(spark):
     known = spark.createDataFrame(KNOWN_LICENSES, "license string, license_text string")
     mit = dict(KNOWN_LICENSES)["MIT"]
