@@ -10,10 +10,11 @@ A null or blank text has the digest of the empty text and no license.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.license_texts import KNOWN_LICENSES
+from shoppulse.llm.license_texts import known_licenses
 
 # Spellings that a license may use for one another; parts of words cover all their forms.
 EQUIVALENT = [
@@ -28,8 +29,17 @@ EQUIVALENT = [
     ("copyright owner", "copyright holder"),
     ("https", "http"),
 ]
+# How license texts go on after the word copyright, or after (c) where it counts a clause.
+SPOKEN_OF = (
+    r"(?:and|are|disclaimers?|doctrines?|holders?|if|in|interests?|is|laws?|licen[sc]es?|notices?|of|on|or|owners?|ownership"
+    r"|permissions?|resulting|statements?|the (?:software|library|program)|to|treaty)\b"
+)
+CLAUSE = r"\s*(?:you|under|representations|the licenses)\b"
 # A line that names a year or a holder, not one that speaks of a copyright notice.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|[0-9]{4}|<|\[)|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|[0-9]{4}|<|\[)"
+    rf"|copyright:?[ \t]+(?!{SPOKEN_OF})[\p{{L}}\p{{N}}]|\(c\)(?!{CLAUSE})|©)[^\n]*$"
+)
 ALL_RIGHTS = r"all rights reserved"
 
 
@@ -62,6 +72,6 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license that each document consists of, if any."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("license_text")) for name, text in KNOWN_LICENSES]
-    known = spark.range(1).select(F.inline(F.array(*rows)))
+    names, texts = zip(*known_licenses(), strict=True)
+    known = spark.createDataFrame(pa.table({"license": names, "license_text": texts}))
     return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), known)

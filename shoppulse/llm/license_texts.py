@@ -1,4 +1,12 @@
-"""Whole texts of short, widely used licenses and license notices, by name."""
+"""Whole texts of widely used licenses and license notices, by name.
+
+Short ones stand here, long ones in the folder ``licenses``, a file for each.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
 
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -51,18 +59,47 @@ derived from this software without specific prior written permission.
 
 _KEEP_NOTICE = ", provided that the above copyright notice and this permission notice appear in all copies."
 
+# The headings that copies of a text carry; some have none.
+_HEADED = [
+    ("MIT", ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", ""], _MIT_GRANT),
+    ("ISC", ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", ""], _ISC_GRANT.format(_KEEP_NOTICE)),
+    ("0BSD", ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", ""], _ISC_GRANT.format(".")),
+    (
+        "BSD-2-Clause",
+        ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License", ""],
+        _BSD_GRANT.format(""),
+    ),
+    (
+        "BSD-3-Clause",
+        ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License", ""],
+        _BSD_GRANT.format(_NO_ENDORSEMENT),
+    ),
+]
+
 KNOWN_LICENSES = [
-    ("MIT", "MIT License" + _MIT_GRANT),
-    ("MIT", _MIT_GRANT),
-    ("ISC", "ISC License" + _ISC_GRANT.format(_KEEP_NOTICE)),
-    ("ISC", _ISC_GRANT.format(_KEEP_NOTICE)),
-    ("0BSD", "BSD Zero Clause License" + _ISC_GRANT.format(".")),
-    ("0BSD", _ISC_GRANT.format(".")),
-    ("BSD-2-Clause", "BSD 2-Clause License" + _BSD_GRANT.format("")),
-    ("BSD-2-Clause", _BSD_GRANT.format("")),
-    ("BSD-3-Clause", "BSD 3-Clause License" + _BSD_GRANT.format(_NO_ENDORSEMENT)),
-    ("BSD-3-Clause", _BSD_GRANT.format(_NO_ENDORSEMENT)),
+    *((name, heading + text) for name, headings, text in _HEADED for heading in headings),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
 ]
+
+# Passages that differ between editions of the same license.
+_EDITIONS = [
+    (r"51 Franklin St(?:reet)?, Fifth Floor, Boston, MA\s+02110-1301,?", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+    (r"licenses/why-not-lgpl", "philosophy/why-not-lgpl"),
+    (r"philosophy/why-not-lgpl", "licenses/why-not-lgpl"),
+]
+_END = re.compile(r"^.*END OF TERMS AND CONDITIONS.*$", re.MULTILINE)
+
+
+def wordings(text: str) -> set[str]:
+    """A license text as its copies have it: by edition, and with or without what follows its terms."""
+    editions = {text} | {re.sub(passage, other, text) for passage, other in _EDITIONS}
+    ends = [(edition, end) for edition in editions if (end := _END.search(edition))]
+    return editions | {edition[: end.end()] for edition, end in ends} | {edition[: end.start()] for edition, end in ends}
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """(name, text) of every known license, in all wordings."""
+    long = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("licenses").iterdir()]
+    return KNOWN_LICENSES + sorted((name, wording) for name, text in long for wording in wordings(text))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm import license_scan, line_dedup, ngram_join, suffix_dedup, topk, url_reputation
 from shoppulse.llm.components import connected
-from shoppulse.llm.license_texts import KNOWN_LICENSES
+from shoppulse.llm.license_texts import KNOWN_LICENSES, known_licenses
 
 
 def table(spark, texts, first: int = 0):
@@ -172,3 +173,18 @@ def test_license_copies_are_found(spark):
     found = license_scan.scan_licenses(table(spark, texts), known).collect()
     assert {r.doc_id: r.license for r in found} == {0: "MIT", 1: "MIT", 2: None, 3: None, 4: None, 5: None}
     assert Counter(r.digest for r in found).most_common(1)[0][1] == 3
+
+
+def test_whole_licenses_are_found_in_any_layout(spark, scratch_dir):
+    known = known_licenses()
+    mit = dict(KNOWN_LICENSES)["MIT"]
+    expected, texts = ["MIT", "MIT"], ["The MIT License (MIT)\n\nCopyright Node.js contributors. All rights reserved.\n" + mit, "Copyright The Authors\n" + mit]
+    for name, text in known:
+        # Lines that name a holder stay as they are; all other paragraphs are set anew.
+        parts = [p if re.search(r"(?i)copyright\s+(\(c\)|\[)", p) else textwrap.fill(p, 47) for p in re.split(r"\n\s*\n", text)]
+        expected += [name, name]
+        texts += [text, "\n\n".join(parts)]
+    table(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r.license for r in license_scan.document_licenses(spark, scratch_dir).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(expected)
