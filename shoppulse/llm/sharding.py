@@ -31,22 +31,32 @@ from shoppulse.llm.text_arrays import stored
 PART_BITS = 33
 
 
-def draw(rng: np.random.Generator, quota: np.ndarray, take: int) -> np.ndarray:
-    """How many of ``take`` rows, drawn without return, belong to each shard.
+def hypergeometric(rng: np.random.Generator, own: int, left: int, take: int) -> int:
+    """How many of ``take`` rows, drawn without return from ``own`` + ``left``, are of the first kind.
 
-    A conditional draw per shard; a normal draw stands in where a population
-    passes the sampler's limit of a thousand million, kept within bounds.
+    NumPy's sampler ends at a thousand million rows. There the distribution is
+    inverted instead, from the ratios of neighbouring chances. What lies outside the
+    nine standard deviations looked at is less than a random number can tell apart.
     """
+    total = own + left
+    if total < 1_000_000_000:
+        return int(rng.hypergeometric(own, left, take)) if total else 0
+    mode = (take + 1) * (own + 1) // (total + 2)
+    reach = 50 + int(9 * (take * (own / total) * (left / total) * ((total - take) / (total - 1))) ** 0.5)
+    k = np.arange(max(0, take - left, mode - reach), min(own, take, mode + reach) + 1)
+    at = k[:-1]
+    steps = np.log((own - at) / (left - take + at + 1)) + np.log((take - at) / (at + 1))
+    chance = np.append(0.0, np.cumsum(steps))
+    below = np.cumsum(np.exp(chance - chance.max()))
+    return int(k[min(np.searchsorted(below, rng.random() * below[-1], "right"), len(k) - 1)])
+
+
+def draw(rng: np.random.Generator, quota: np.ndarray, take: int) -> np.ndarray:
+    """How many of ``take`` rows, drawn without return, belong to each shard: a conditional draw per shard."""
     out, left = np.zeros_like(quota), int(quota.sum())
     for j, own in enumerate(map(int, quota)):
         left -= own
-        if own + left < 1_000_000_000:
-            got = int(rng.hypergeometric(own, left, take)) if own + left else 0
-        else:
-            share = own / (own + left)
-            spread = (take * share * (1 - share) * (own + left - take) / (own + left - 1)) ** 0.5
-            got = round(rng.normal(take * share, spread))
-        out[j] = min(max(got, take - left, 0), own, take)
+        out[j] = hypergeometric(rng, own, left, take)
         take -= int(out[j])
     return out
 

@@ -117,6 +117,17 @@ def test_every_row_reaches_every_shard_equally_often():
     assert abs(hits / 3000 - 1 / 3).max() < 0.06
 
 
+def test_draws_from_large_tables_are_exact():
+    rng = np.random.default_rng(8)
+    rare = [sharding.draw(rng, np.array([10**7, 2 * 10**9]), 100)[0] for _ in range(4000)]
+    assert abs(np.mean(np.array(rare) == 0) - (200 / 201) ** 100) < 0.03
+    even = np.array([sharding.draw(rng, np.array([10**9] * 3), 15 * 10**8) for _ in range(300)])
+    assert (even.sum(1) == 15 * 10**8).all()
+    # Variance of a hypergeometric count: take * share * (1 - share) * (rows not taken) / (rows - 1).
+    assert abs(even.std(0) / (15e8 * 2 / 9 / 2) ** 0.5 - 1).max() < 0.2
+    assert sharding.draw(rng, np.array([10**9, 0, 10**9]), 2 * 10**9).tolist() == [10**9, 0, 10**9]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(sharding.permute(np.arange(size), size, 9)) == list(range(size))
