@@ -108,8 +108,12 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     that went into it are freed at once, so a chain of tables needs no more disk
     than its largest step.
     """
+    return stored_at(df, new_run_dir(df.sparkSession, name), partition_by)
+
+
+def stored_at(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Like :func:`stored`, in a folder that the caller names and may remove."""
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
