@@ -18,6 +18,7 @@ NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE",
 
 
 CORRUPT = "_corrupt_record"
+END = "_end"
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,17 +26,20 @@ def with_members(df: DataFrame, text: str, text_fields: list[str], typed_fields:
     """Add one column per declared member of the JSON text in column ``text``.
 
     ``_corrupt_record`` holds the text when it is not exactly one well-formed JSON
-    object. The text is parsed as the only element of an array, which shows
-    whether anything follows the object. The parse is produced by a one-element
+    object. The text is parsed as the first of two elements of an array. The second
+    holds a hash of the text, so it is found in its place only if the text neither ends
+    the array nor adds elements. The parse is produced by a one-element
     ``inline`` so that later filters (such as "valid messages only") cannot be
     pushed below it, which would copy the parse into every predicate.
     """
     members = [f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in typed_fields]
-    schema = f"array<struct<{', '.join(m.replace('` ', '`: ') for m in members)}>>"
-    listed = F.concat(F.lit("["), F.col(text), F.lit("]"))
+    schema = f"array<struct<{', '.join(m.replace('` ', '`: ') for m in [*members, f'`{END}` string'])}>>"
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{END}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(listed, schema, STRICT_JSON)
-    rows = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
-    one = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))
+    rows = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed"), seal.alias("_seal")))))
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[END] == F.col("_seal"))
+    one = F.when(whole, F.get("_parsed", F.lit(0)))
     return rows.select(
         *[F.col(f"`{c}`") for c in df.columns],
         *[one[name].alias(name) for name in [*text_fields, *typed_fields]],

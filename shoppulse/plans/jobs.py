@@ -91,7 +91,6 @@ def rebuild_device_days(spark: SparkSession, source: str, table: str, quarantine
         F.lit(None).cast("bigint").alias("arrival_window"),
         F.lit(None).cast("timestamp").alias("arrival_ts"),
         "log_date",
-        F.lit(0).cast("bigint").alias("batch_id"),
     )
     replace_dates(spark, table, out, "log_date", DEVICE_STORED, "mid")
 

@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.schemas import ORDER_COLUMNS, ORDER_TAIL_FIELDS, ORDER_TEXT_FIELDS
+from shoppulse.sinks.order_index import VERSION, add_versions, stored_versions
 from shoppulse.sinks.storage import overwrite_partitions, read_table
 
-VERSION = ["arrival_ts", "kafka_partition", "kafka_offset"]
-
 ORDER_TABLE = T.StructType(
     [T.StructField(name, T.StringType()) for name in ORDER_TEXT_FIELDS]
     + [T.StructField("total_amount", T.DecimalType(18, 2))]
@@ -51,6 +50,10 @@ def message_log_path(path: str) -> str:
     return f"{path}/_messages"
 
 
+def index_path(path: str) -> str:
+    return f"{path}/_current"
+
+
 def read_order_versions(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ORDER_TABLE)
 
@@ -82,26 +85,18 @@ def upsert_orders(spark: SparkSession, path: str, batch_versions: DataFrame, bat
     """Store the batch's newest version per id where it beats the stored one.
 
     ``batch_versions`` holds one row per id: order columns plus the version
-    columns. Returns the winning versions.
+    columns. Returns the winning versions. Stored ones are looked up in the table's
+    index (:mod:`shoppulse.sinks.order_index`), by blocks of ids.
     """
-    ids = batch_versions.select("id")
-    stored = (
-        read_order_versions(spark, path)
-        .where(F.col("batch_id") < F.lit(batch_id))
-        .select("id", "create_date", *VERSION, "deleted")
-        .join(ids, "id", "left_semi")
-    )
-    copies = stored.where(~F.col("deleted")).select("id", "kafka_partition", "kafka_offset").distinct()
-    live = (
-        resolve_current(stored)
-        .select("id", F.col("create_date").alias("old_date"), F.struct(*VERSION).alias("old_version"))
-    )
-    candidates = batch_versions.join(copies, ["id", "kafka_partition", "kafka_offset"], "left_anti")
-    winners = (
-        candidates.join(live, "id", "left")
-        .where(F.col("old_version").isNull() | (F.struct(*VERSION) > F.col("old_version")))
-        .persist()
+    index = index_path(path)
+    live = stored_versions(spark, index, read_order_versions(spark, path), batch_versions, batch_id).select(
+        "id", F.col("create_date").alias("old_date"), F.struct(*VERSION).alias("old_version")
     )
+    copy = F.lit(True)
+    for name in ("kafka_partition", "kafka_offset"):
+        copy = copy & (F.col(name) == F.col("old_version")[name])
+    newer = ~copy & (F.struct(*VERSION) > F.col("old_version"))
+    winners = batch_versions.join(live, "id", "left").where(F.col("old_version").isNull() | newer).persist()
     rows = winners.select(*[c for c in DATA_COLUMNS if c != "deleted"], "create_date").withColumn(
         "deleted", F.lit(False)
     )
@@ -115,4 +110,5 @@ def upsert_orders(spark: SparkSession, path: str, batch_versions: DataFrame, bat
         *DATA_COLUMNS, "create_date", F.lit(batch_id).cast("bigint").alias("batch_id")
     )
     overwrite_partitions(out, path, ["create_date", "batch_id"])
+    add_versions(index, winners, batch_id)
     return winners

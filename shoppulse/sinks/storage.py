@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The batch number of compacted rows. No micro-batch has it, so one that runs again finds
+# these rows as stored before it and cannot overwrite them.
+COMPACTED_BATCH = -1
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,7 +83,7 @@ def first_batch(spark: SparkSession, checkpoint_path: str, *tables: DataFrame) -
     if "offsets" in names:  # started before numbers were noted
         return 0
     highest = [table.agg(F.max("batch_id")).first()[0] for table in tables]
-    first = 1 + max((n for n in highest if n is not None), default=-1)
+    first = 1 + max((n for n in highest if n is not None), default=COMPACTED_BATCH)
     fs, folder = _fs(spark, f"{checkpoint_path}/{note}{first}")
     fs.mkdirs(folder)
     return first

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.orders import classify_orders, latest_versions, rejected_orders, valid_orders
 from shoppulse.sinks.device_days import batch_dates
-from shoppulse.sinks.message_log import log_messages, new_messages
+from shoppulse.sinks.message_log import MESSAGE_LOG, log_messages, new_messages
 from shoppulse.sinks.order_table import message_log_path, read_order_versions, upsert_orders
 from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
-from shoppulse.sinks.storage import first_batch
+from shoppulse.sinks.storage import first_batch, read_table
 from shoppulse.sources.topics import read_topic_stream
 
 BatchHook = Callable[[SparkSession, int, list], None]
@@ -54,7 +54,8 @@ def start_order_stream(
     """Start the job. ``source`` is a landed-topic path or a streaming DataFrame."""
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
 
-    stored = read_order_versions(spark, table_path), read_quarantine_batches(spark, quarantine_path)
+    log = read_table(spark, message_log_path(table_path), MESSAGE_LOG)
+    stored = read_order_versions(spark, table_path), log, read_quarantine_batches(spark, quarantine_path)
     first = first_batch(spark, checkpoint_path, *stored)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

@@ -23,6 +23,7 @@ def reason(spark, classify, value):
 def test_anything_but_one_object_is_malformed(spark, classify, good):
     # Deliberately corrupted messages, made up for this test.
     broken = [None, "", " ", "[]", "null", "1", good + " x", good + good, f"{good},{good}", f"[{good}]"]
+    broken += [good + "]", good + "] junk", good + '],{"a":1}', good + ',{"_end":"1"}]']
     broken += [good.replace('"', "'"), good[:-1] + ',"x":NaN}', good[:-1]]
     assert [v for v in broken if reason(spark, classify, v) != "malformed"] == []
     assert reason(spark, classify, f" {good}\n") is None

@@ -10,7 +10,8 @@ import os
 from shoppulse.plans.compaction import compact_orders
 from shoppulse.plans.jobs import rebuild_device_days
 from shoppulse.sinks.device_days import read_device_days
-from shoppulse.sinks.order_table import read_orders
+from shoppulse.sinks.order_index import stored_versions
+from shoppulse.sinks.order_table import index_path, read_order_versions, read_orders
 from shoppulse.sinks.quarantine import read_quarantine
 from shoppulse.streaming.dau_job import start_dau_stream
 from shoppulse.streaming.messages_job import read_messages, start_message_stream, store_new_messages
@@ -77,3 +78,41 @@ def test_message_arrives_with_its_earliest_copy_however_the_stream_is_cut(spark,
     store_new_messages(spark, f"{scratch_dir}/one", later.union(earlier), 0)
     two, one = (read_messages(spark, f"{scratch_dir}/{name}").collect() for name in ("two", "one"))
     assert two == one and len(one) == 1
+
+
+def test_batch_run_again_after_compaction_keeps_orders(spark, scratch_dir):
+    table = f"{scratch_dir}/orders"
+    batches = [
+        [(0, 0, arrival(0), order_message("1", "1.00", "2024-01-01 09:00:00")),
+         (0, 1, arrival(0), order_message("x-2", "2.00", "2024-01-01 09:00:00"))],
+        [(0, 2, arrival(1), order_message("1", "3.00", "2024-01-02 09:00:00")),
+         (0, 3, arrival(1), order_message("5000000", "4.00", "2024-01-01 09:00:00"))],
+    ]
+    for number, rows in enumerate(batches):
+        store_order_batch(spark, rows, number, table)
+    compact_orders(spark, table)
+    for _ in range(2):
+        store_order_batch(spark, batches[1], 1, table)
+        assert _amounts(spark, table) == {"1": 3.0, "x-2": 2.0, "5000000": 4.0}
+    store_order_batch(spark, [(0, 4, arrival(2), order_message("x-2", "5.00", "2024-01-03 09:00:00"))], 2, table)
+    assert _amounts(spark, table) == {"1": 3.0, "x-2": 5.0, "5000000": 4.0}
+
+
+def test_only_the_blocks_of_a_batch_are_looked_up(spark, scratch_dir):
+    table = f"{scratch_dir}/orders"
+    ids = ["7", "1000007", "2000007"]
+    rows = [(0, n, arrival(0), order_message(i, "1.00", "2024-01-01 09:00:00")) for n, i in enumerate(ids)]
+    store_order_batch(spark, rows, 0, table)
+    asked = spark.createDataFrame([("1000007",), ("1999999",)], "id string")
+    found = stored_versions(spark, index_path(table), read_order_versions(spark, table), asked, 1)
+    assert [r.id for r in found.collect()] == ["1000007"]
+    assert {path.split("id_block=")[1].split("/")[0] for path in found.inputFiles()} == {"1"}
+
+
+def test_table_without_index_gets_one(spark, scratch_dir):
+    table = f"{scratch_dir}/orders"
+    store_order_batch(spark, [(0, 0, arrival(0), order_message("1", "1.00", "2024-01-01 09:00:00"))], 0, table)
+    older = f"{scratch_dir}/older"
+    spark.read.parquet(table).write.partitionBy("create_date", "batch_id").parquet(older)
+    store_order_batch(spark, [(0, 1, arrival(1), order_message("1", "2.00", "2024-01-02 09:00:00"))], 1, older)
+    assert _amounts(spark, older) == {"1": 2.0}

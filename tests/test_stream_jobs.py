@@ -81,9 +81,13 @@ def test_dau_compaction_keeps_rows(spark, scratch_dir):
     compact_device_days(spark, table)
     after = read_device_days(spark, table)
     assert sorted(after.drop("batch_id").collect()) == before
-    # One batch folder per date, numbered as the newest batch it replaced.
+    # One batch folder per date, below the number of any micro-batch.
     per_date = {r.log_date: r.batch_id for r in after.select("log_date", "batch_id").distinct().collect()}
-    assert per_date == {JAN1: 2, JAN2: 2}
+    assert per_date == {JAN1: -1, JAN2: -1}
+    # The last micro-batch runs again and changes nothing.
+    process_startup_batch(spark, dedup_topic(spark, {2}), 2, table, quarantine)
+    assert sorted(read_device_days(spark, table).drop("batch_id").collect()) == before
+    assert compact_device_days(spark, table) == []
     # A later batch still sees the compacted device-days as seen.
     process_startup_batch(spark, dedup_topic(spark, {0}), 3, table, quarantine)
     assert read_device_days(spark, table).count() == len(before)
