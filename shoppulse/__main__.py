@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--keyword")
     parser.add_argument("--offset", type=int)
     parser.add_argument("--size", type=int)
+    parser.add_argument("--after", type=int, help="last line id of the page before")
     parser.add_argument("--master")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")

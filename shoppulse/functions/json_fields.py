@@ -28,16 +28,15 @@ def with_members(df: DataFrame, text: str, text_fields: list[str], typed_fields:
     ``_corrupt_record`` holds the text when it is not exactly one well-formed JSON
     object. The text is parsed as the first of two elements of an array. The second
     holds a hash of the text, so it is found in its place only if the text neither ends
-    the array nor adds elements. The parse is produced by a one-element
-    ``inline`` so that later filters (such as "valid messages only") cannot be
-    pushed below it, which would copy the parse into every predicate.
+    the array nor adds elements. Follow it with
+    :func:`computed_once`.
     """
     members = [f"`{name}` string" for name in text_fields] + [f"`{name}` variant" for name in typed_fields]
     schema = f"array<struct<{', '.join(m.replace('` ', '`: ') for m in [*members, f'`{END}` string'])}>>"
     seal = F.xxhash64(text).cast("string")
     listed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{END}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(listed, schema, STRICT_JSON)
-    rows = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed"), seal.alias("_seal")))))
+    rows = df.select("*", parsed.alias("_parsed"), seal.alias("_seal"))
     whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))[END] == F.col("_seal"))
     one = F.when(whole, F.get("_parsed", F.lit(0)))
     return rows.select(
@@ -47,6 +46,16 @@ def with_members(df: DataFrame, text: str, text_fields: list[str], typed_fields:
     )
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed before any later filter.
+
+    A filter such as "valid messages only" is otherwise pushed below the columns that it
+    uses, so the parse runs once for the filter and again for the columns. Nothing is
+    pushed below a one-element ``inline``.
+    """
+    return df.select(F.struct("*").alias("_row")).select(F.inline(F.array("_row")))
+
+
 def is_object(text: Column) -> Column:
     """True when the text parsed as a JSON object (after :func:`with_members`)."""
     return text.isNotNull() & F.col(CORRUPT).isNull()

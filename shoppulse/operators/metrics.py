@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def dau_total(device_days: DataFrame) -> DataFrame:
@@ -26,13 +27,12 @@ def new_devices(device_days: DataFrame) -> DataFrame:
 
     ``device_days`` holds (mid, log_date) pairs (records or device-days; only
     the distinct pairs matter). Every date present gets a row, with 0 when no
-    device is new.
+    device is new. A device has at most one row per date when its first is sought.
     """
-    first_dates = device_days.groupBy("mid").agg(F.min("log_date").alias("log_date"))
-    new_per_date = first_dates.groupBy("log_date").agg(F.count("*").alias("new_devices"))
-    dates = device_days.select("log_date").distinct()
-    return dates.join(new_per_date, "log_date", "left").select(
-        "log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")
+    days = device_days.select("mid", "log_date").distinct()
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    return days.withColumn("_first", first).groupBy("log_date").agg(
+        F.count_if(F.col("log_date") == F.col("_first")).alias("new_devices")
     )
 
 

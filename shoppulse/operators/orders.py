@@ -67,7 +67,7 @@ def classify_orders(messages: DataFrame) -> DataFrame:
         .alias("reason"),
     )
     create_date, create_hour = split_date_hour(F.col("create_time"))
-    return typed.withColumn("create_date", create_date).withColumn("create_hour", create_hour)
+    return J.computed_once(typed.withColumn("create_date", create_date).withColumn("create_hour", create_hour))
 
 
 def valid_orders(classified: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
 """Dashboard shaping: key figures, today-versus-yesterday hours, JSON payloads.
 
-Two functions read full data: :func:`device_summary` folds start-up records
-into one row per device, and :func:`day_board` folds that summary and two
-days of orders into one row, each with a single partially aggregated pass.
-Everything else works on small aggregates (3 figures, at most 2 x 24 hours
-per series); they stay DataFrames so that one report is one Spark plan.
+Full data is folded once, into 3 figures and at most 2 x 24 hours per series. These stay
+DataFrames, so that one report is one Spark plan.
 """
 
 from __future__ import annotations
@@ -12,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators.dedup import with_arrival_window
-from shoppulse.schemas import STARTUP_TIE_FIELDS
-
 KPI_NAMES = [
     ("dau", "Daily active devices"),
     ("new_mid", "New devices"),
@@ -35,47 +29,6 @@ def report_dates(dates: DataFrame, column: str = "log_date") -> DataFrame:
     )
 
 
-def device_summary(records: DataFrame, date) -> DataFrame:
-    """One row per device with what the dashboard needs for ``date``.
-
-    ``active`` (a record on the date), ``first_date`` (first active date) and,
-    for the date and the day before, the hour of the device-day's kept record
-    under the streaming rule (earliest arrival window, then smallest ts, then
-    the tie fields). One aggregation per device serves the key figures and
-    both hourly series; it combines map-side, so a very active device costs one
-    row per task before the shuffle.
-    """
-    day = _date(date)
-    prev = F.date_sub(day, 1)
-    ordering = [F.col("arrival_window"), F.col("ts")]
-    for name in STARTUP_TIE_FIELDS:
-        ordering += [F.col(name).isNull().alias(f"_{name}_null"), F.col(name)]
-    kept = F.struct(*ordering, F.col("log_hour"))
-    return with_arrival_window(records).groupBy("mid").agg(
-        F.max(F.col("log_date") == day).alias("active"),
-        F.min("log_date").alias("first_date"),
-        F.min(F.when(F.col("log_date") == day, kept))["log_hour"].alias("today_hour"),
-        F.min(F.when(F.col("log_date") == prev, kept))["log_hour"].alias("yesterday_hour"),
-    )
-
-
-def device_hours(summary: DataFrame) -> DataFrame:
-    """First-seen hours of the date and the day before, side by side.
-
-    Hours present on neither day are absent; a day without devices in an
-    hour has NULL there.
-    """
-    points = summary.select(
-        F.expr("stack(2, 'today', today_hour, 'yesterday', yesterday_hour) AS (day, hour)")
-    ).where(F.col("hour").isNotNull())
-
-    def count_on(day: str) -> Column:
-        n = F.count_if(F.col("day") == day)
-        return F.when(n > 0, n)
-
-    return points.groupBy("hour").agg(count_on("yesterday").alias("yesterday"), count_on("today").alias("today"))
-
-
 def today_vs_yesterday(hourly: DataFrame, date_col: str, hour_col: str, value_col: str, date) -> DataFrame:
     """Hours present on ``date`` or the day before, with both days' values.
 
@@ -185,73 +138,48 @@ def report_json(totals: DataFrame, dau_hours: DataFrame, gmv_hours: DataFrame, d
     )
 
 
-def day_board(summary: DataFrame, orders: DataFrame, date) -> DataFrame:
-    """One row with every dashboard number for ``date``.
-
-    ``summary`` is :func:`device_summary`; ``orders`` the current orders. Both
-    are stacked (orders of the two days only) and folded by one aggregate, so
-    the device side and the order side are each computed once:
+def key_figures(active: DataFrame, new: DataFrame, orders: DataFrame) -> DataFrame:
+    """The three key figures of a date, as rows in fixed order.
 
-    - ``dau``, ``new_mid`` (devices), ``order_amount`` (NULL without amounts);
-    - ``dau_today``/``dau_yesterday``: 24 first-seen device counts;
-    - ``gmv_today``/``gmv_yesterday``: 24 hourly amounts, 0 for empty hours.
+    ``active`` and ``new`` hold one row per device, ``orders`` one per order of the date. The
+    amount is NULL without any order that has one.
     """
-    day = _date(date)
-    prev = F.date_sub(day, 1)
-    none = F.lit(None)
-    stacked = summary.select(
-        F.lit("device").alias("part"),
-        "active",
-        "first_date",
-        "today_hour",
-        "yesterday_hour",
-        none.cast("date").alias("create_date"),
-        none.cast("string").alias("create_hour"),
-        none.cast("decimal(18,2)").alias("total_amount"),
-    ).unionByName(
-        orders.where(F.col("create_date").isin(day, prev)).select(
-            F.lit("order").alias("part"),
-            none.cast("boolean").alias("active"),
-            none.cast("date").alias("first_date"),
-            none.cast("string").alias("today_hour"),
-            none.cast("string").alias("yesterday_hour"),
-            "create_date",
-            "create_hour",
-            "total_amount",
-        )
-    )
-    hours = [f"{h:02d}" for h in range(24)]
-
-    def devices_by_hour(column: str) -> Column:
-        return F.array(*[F.count_if(F.col(column) == h) for h in hours])
-
-    def amounts_by_hour(on: Column) -> Column:
-        cells = [
-            F.coalesce(
-                F.sum(F.when((F.col("create_date") == on) & (F.col("create_hour") == h), F.col("total_amount"))),
-                F.lit(0),
-            ).cast("double")
-            for h in hours
-        ]
-        return F.array(*cells)
-
-    is_device = F.col("part") == "device"
-    return stacked.agg(
-        day.alias("report_date"),
-        F.count_if(is_device & F.col("active")).alias("dau"),
-        F.count_if(is_device & (F.col("first_date") == day)).alias("new_mid"),
-        F.sum(F.when(F.col("create_date") == day, F.col("total_amount"))).cast("double").alias("order_amount"),
-        devices_by_hour("today_hour").alias("dau_today"),
-        devices_by_hour("yesterday_hour").alias("dau_yesterday"),
-        amounts_by_hour(day).alias("gmv_today"),
-        amounts_by_hour(prev).alias("gmv_yesterday"),
-    )
+    values = [
+        active.agg(F.count("*").cast("double").alias("value")),
+        new.agg(F.count("*").cast("double").alias("value")),
+        orders.agg(F.sum("total_amount").cast("double").alias("value")),
+    ]
+    rows = [
+        value.select(F.lit(pos).alias("pos"), F.lit(kpi).alias("id"), F.lit(name).alias("name"), "value")
+        for pos, ((kpi, name), value) in enumerate(zip(KPI_NAMES, values, strict=True), 1)
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def dashboard(figures: DataFrame, points: DataFrame, date) -> DataFrame:
+    """One row with every dashboard number, from 3 key figures and 96 points.
+
+    ``figures`` is :func:`key_figures` and ``points`` is :func:`zero_filled`. Element i of
+    a series is hour i.
+    """
+    stacked = figures.select("id", F.lit(None).cast("string").alias("day"), F.lit(None).cast("string").alias("hour"), "value")
+    stacked = stacked.unionByName(points.select(F.col("series").alias("id"), "day", "hour", "value"))
+
+    def figure(name: str) -> Column:
+        return F.max(F.when((F.col("id") == name) & F.col("day").isNull(), F.col("value")))
 
+    def series(name: str, day: str) -> Column:
+        chosen = (F.col("id") == name) & (F.col("day") == day)
+        hours = F.sort_array(F.collect_list(F.when(chosen, F.struct("hour", "value"))))
+        return F.transform(hours, lambda point: point["value"])
 
-def key_figures(board: DataFrame) -> DataFrame:
-    """The three key figures of a :func:`day_board` row, as rows in fixed order."""
-    rows = ", ".join(
-        f"{pos}, '{kpi}', '{name}', CAST({column} AS DOUBLE)"
-        for pos, (kpi, name), column in zip((1, 2, 3), KPI_NAMES, ("dau", "new_mid", "order_amount"))
+    return stacked.agg(
+        _date(date).alias("report_date"),
+        figure("dau").cast("bigint").alias("dau"),
+        figure("new_mid").cast("bigint").alias("new_mid"),
+        figure("order_amount").alias("order_amount"),
+        series("dau", "today").cast("array<bigint>").alias("dau_today"),
+        series("dau", "yesterday").cast("array<bigint>").alias("dau_yesterday"),
+        series("order_amount", "today").alias("gmv_today"),
+        series("order_amount", "yesterday").alias("gmv_yesterday"),
     )
-    return board.select(F.expr(f"stack(3, {rows}) AS (pos, id, name, value)"))

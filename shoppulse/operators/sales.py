@@ -188,16 +188,30 @@ def user_sku_daily(sale_detail: DataFrame) -> DataFrame:
 def page(matches: DataFrame, offset: int, size: int) -> DataFrame:
     """Matches ordered by line id, skipping ``offset`` rows, at most ``size``.
 
-    A top-k over ``offset + size`` rows, so only that many reach one task.
+    A top-k over ``offset + size`` rows, so only that many reach one task. Use
+    :func:`next_page` to go deep.
     """
-    low, high = PAGE_SIZES
-    if not low <= size <= high:
-        raise ValueError(f"page size must be between {low} and {high}")
+    _check_size(size)
     if offset < 0:
         raise ValueError("offset must not be negative")
     return matches.orderBy("order_detail_id").offset(offset).limit(size)
 
 
+def next_page(matches: DataFrame, after: int, size: int) -> DataFrame:
+    """The next ``size`` matches behind line id ``after``, the last one of the page before.
+
+    However deep the page, each task keeps at most ``size`` rows.
+    """
+    _check_size(size)
+    return matches.where(F.col("order_detail_id") > after).orderBy("order_detail_id").limit(size)
+
+
+def _check_size(size: int) -> None:
+    low, high = PAGE_SIZES
+    if not low <= size <= high:
+        raise ValueError(f"page size must be between {low} and {high}")
+
+
 def top_products(sale_detail: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` products with most units in each province, ties to smaller sku_id."""
     units = (

@@ -54,7 +54,7 @@ def classify_startup(messages: DataFrame, tz: str = "UTC") -> DataFrame:
         .alias("reason"),
     )
     log_date, log_hour = epoch_ms_date_hour(F.col("ts"), tz)
-    return typed.withColumn("log_date", log_date).withColumn("log_hour", log_hour)
+    return J.computed_once(typed.withColumn("log_date", log_date).withColumn("log_hour", log_hour))
 
 
 def valid_startup(classified: DataFrame) -> DataFrame:

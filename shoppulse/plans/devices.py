@@ -9,12 +9,14 @@ from shoppulse.operators import dedup, metrics
 from shoppulse.operators.startup import PARSED_COLUMNS, classify_startup, rejected_startup
 from shoppulse.operators.startup import parse_startup_logs as parse_messages
 from shoppulse.plans import table_path
+from shoppulse.plans.tables import stored_table
 from shoppulse.schemas import DEVICE_DAY_COLUMNS
 from shoppulse.session import new_run_dir
-from shoppulse.sinks.device_days import read_device_days, scan_device_days
+from shoppulse.sinks.device_days import STORED_COLUMNS, read_device_days, scan_device_days
+from shoppulse.sinks.first_days import update_first_days
 from shoppulse.sinks.quarantine import fold_copies, read_quarantine
 from shoppulse.sinks.seen_set import read_seen_set, update_seen_set
-from shoppulse.sinks.storage import overwrite_partitions
+from shoppulse.sinks.storage import COMPACTED_BATCH, overwrite_partitions
 from shoppulse.sources.topics import earliest_copy, read_topic
 from shoppulse.streaming.dau_job import start_dau_stream
 
@@ -73,6 +75,26 @@ def first_seen_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.first_seen_device_days(landed_startup_records(spark, data_dir))
 
 
+def stored_device_days(spark: SparkSession, data_dir: str) -> str:
+    """The path of the device-day table over the landed topic."""
+
+    def build(spark: SparkSession, data_dir: str, path: str) -> None:
+        rows = first_seen_device_days(spark, data_dir).select(*STORED_COLUMNS, "log_date")
+        rows = rows.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("bigint"))
+        overwrite_partitions(rows, path, ["log_date", "batch_id"])
+
+    return stored_table(spark, data_dir, "device-days", ["startup_msgs"], build)
+
+
+def stored_first_days(spark: SparkSession, data_dir: str) -> str:
+    """The path of the table of first active dates over the landed topic."""
+
+    def build(spark: SparkSession, data_dir: str, path: str) -> None:
+        update_first_days(spark, path, read_device_days(spark, stored_device_days(spark, data_dir)), COMPACTED_BATCH)
+
+    return stored_table(spark, data_dir, "first-days", ["startup_msgs"], build)
+
+
 def dau_total(spark: SparkSession, data_dir: str) -> DataFrame:
     device_days = landed_startup_records(spark, data_dir).select("mid", "log_date").distinct()
     return metrics.dau_total(device_days)

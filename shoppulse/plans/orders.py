@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shoppulse.operators import metrics
 from shoppulse.operators import orders as ops
 from shoppulse.plans import table_path
+from shoppulse.plans.tables import stored_table
 from shoppulse.schemas import BASE_PROVINCE, ORDER_COLUMNS
 from shoppulse.session import new_run_dir
-from shoppulse.sinks.order_table import read_orders
+from shoppulse.sinks.order_table import DATA_COLUMNS, read_orders
 from shoppulse.sinks.quarantine import fold_copies, read_quarantine
-from shoppulse.sinks.storage import overwrite_partitions
+from shoppulse.sinks.storage import COMPACTED_BATCH, overwrite_partitions
 from shoppulse.sources.topics import earliest_copy, read_topic
 from shoppulse.streaming.order_job import start_order_stream
 
@@ -56,6 +57,18 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_orders(ops.parse_orders(landed_orders(spark, data_dir)))
 
 
+def stored_orders(spark: SparkSession, data_dir: str) -> str:
+    """The path of the order table over the landed topic."""
+
+    def build(spark: SparkSession, data_dir: str, path: str) -> None:
+        versions = ops.latest_versions(ops.parse_orders(landed_orders(spark, data_dir)))
+        rows = versions.withColumn("deleted", F.lit(False)).select(*DATA_COLUMNS, "create_date")
+        rows = rows.withColumn("batch_id", F.lit(COMPACTED_BATCH).cast("bigint"))
+        overwrite_partitions(rows, path, ["create_date", "batch_id"])
+
+    return stored_table(spark, data_dir, "orders", ["order_msgs"], build)
+
+
 def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_records(spark, data_dir)
 

@@ -1,7 +1,7 @@
 """Dashboard reports for a date: key figures and today-versus-yesterday hours.
 
-The figures come from the device-day table (first-seen hours, streaming rule)
-and the order table, here derived from the landed topics in one batch plan.
+They read one or two date partitions of the stored device-day, first-day and order
+tables (:mod:`shoppulse.plans.tables`).
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shoppulse.operators import metrics
 from shoppulse.operators import reports as ops
 from shoppulse.plans import devices, orders
+from shoppulse.sinks.device_days import read_device_days
+from shoppulse.sinks.first_days import first_seen_on
+from shoppulse.sinks.order_table import read_orders
 
 DEFAULT_DATE = "2026-03-15"
 
@@ -20,33 +23,31 @@ def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.report_dates(devices.landed_startup_records(spark, data_dir), "log_date")
 
 
-def _device_summary(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    """Per-device figures for ``date``; every report below shares this plan, so
-    within one report the records are parsed and shuffled once."""
-    return ops.device_summary(devices.landed_startup_records(spark, data_dir), date)
+def _two_days(frame: DataFrame, column: str, date) -> DataFrame:
+    day = F.lit(date).cast("date")
+    return frame.where(F.col(column).isin(day, F.date_sub(day, 1)))
 
 
 def _dau_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    """First-seen hours of the date and the day before. The hours depend only
-    on those two days, so the date filter runs before the per-device shuffle."""
-    day = F.lit(date).cast("date")
-    records = devices.landed_startup_records(spark, data_dir)
-    two_days = records.where(F.col("log_date").isin(day, F.date_sub(day, 1)))
-    return ops.device_hours(ops.device_summary(two_days, date))
+    """First-seen hours of the date and the day before."""
+    device_days = read_device_days(spark, devices.stored_device_days(spark, data_dir))
+    hourly = metrics.dau_hourly(_two_days(device_days, "log_date", date))
+    return ops.today_vs_yesterday(hourly, "log_date", "log_hour", "ct", date)
 
 
 def _gmv_hours(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    hourly = metrics.gmv_hourly(orders.current_orders(spark, data_dir))
-    return ops.today_vs_yesterday(hourly, "create_date", "create_hour", "sum_amount", date)
-
-
-def _board(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    return ops.day_board(_device_summary(spark, data_dir, date), orders.current_orders(spark, data_dir), date)
+    day = F.lit(date).cast("date")
+    current = read_orders(spark, orders.stored_orders(spark, data_dir), dates=[day, F.date_sub(day, 1)])
+    return ops.today_vs_yesterday(metrics.gmv_hourly(current), "create_date", "create_hour", "sum_amount", date)
 
 
 def realtime_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Key figures: one per-device aggregate gives DAU and new devices."""
-    return ops.key_figures(_board(spark, data_dir, date))
+    """Key figures: active devices, new devices and order amount of the date."""
+    device_days = read_device_days(spark, devices.stored_device_days(spark, data_dir))
+    active = device_days.where(F.col("log_date") == F.lit(date).cast("date"))
+    new = first_seen_on(spark, devices.stored_first_days(spark, data_dir), date)
+    current = read_orders(spark, orders.stored_orders(spark, data_dir), date)
+    return ops.key_figures(active, new, current)
 
 
 def realtime_hours_dau(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
@@ -62,8 +63,8 @@ def hourly_zero_fill(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAT
 
 
 def hour_rows_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    hourly = metrics.dau_hourly(devices.first_seen_device_days(spark, data_dir))
-    return ops.hour_map(hourly, "log_date", "log_hour", "ct")
+    device_days = read_device_days(spark, devices.stored_device_days(spark, data_dir))
+    return ops.hour_map(metrics.dau_hourly(device_days), "log_date", "log_hour", "ct")
 
 
 def report_to_json(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
@@ -76,6 +77,5 @@ def report_to_json(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Key figures and four zero-filled 24-hour series in one row, one pass
-    over each input."""
-    return _board(spark, data_dir, date)
+    """Key figures and four zero-filled 24-hour series in one row."""
+    return ops.dashboard(realtime_total(spark, data_dir, date), hourly_zero_fill(spark, data_dir, date), date)

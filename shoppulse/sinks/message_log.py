@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoppulse.sinks.storage import overwrite_partitions, read_folders
+from shoppulse.sinks.storage import exists, overwrite_partitions, read_folders
 
 KEY = ["kafka_partition", "kafka_offset"]
 BLOCK_PARTITIONS = ["kafka_partition", "offset_block", "batch_id"]
@@ -36,6 +36,8 @@ def with_block(messages: DataFrame, batch_id: int) -> DataFrame:
 
 def read_blocks(spark: SparkSession, path: str, schema: T.StructType, messages: DataFrame, batch_id: int) -> DataFrame:
     """What batches before ``batch_id`` stored in the blocks that ``messages`` fall in."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     blocks = with_block(messages, batch_id).select("kafka_partition", "offset_block").distinct().collect()
     folders = [f"kafka_partition={partition}/offset_block={block}" for partition, block in blocks]
     return read_folders(spark, path, schema, folders).where(F.col("batch_id") < F.lit(batch_id))
@@ -50,4 +52,4 @@ def new_messages(spark: SparkSession, path: str, messages: DataFrame, batch_id:
 def log_messages(path: str, messages: DataFrame, batch_id: int) -> None:
     """Note the batch's messages; call it once their rows are stored."""
     keys = with_block(messages.select(*KEY).distinct(), batch_id)
-    overwrite_partitions(keys.repartition("kafka_partition", "offset_block"), path, BLOCK_PARTITIONS)
+    overwrite_partitions(keys, path, BLOCK_PARTITIONS)

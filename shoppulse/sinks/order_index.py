@@ -48,17 +48,19 @@ def newest(entries: DataFrame) -> DataFrame:
 def add_versions(path: str, versions: DataFrame, batch_id: int) -> None:
     rows = versions.select(*INDEX_COLUMNS, id_block(F.col("id")).alias("id_block"))
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(rows.repartition("id_block"), path, ["id_block", "batch_id"])
+    overwrite_partitions(rows, path, ["id_block", "batch_id"])
 
 
-def stored_versions(spark: SparkSession, path: str, table: DataFrame, ids: DataFrame, batch_id: int) -> DataFrame:
-    """What batches before ``batch_id`` stored last for each of ``ids``.
+def build_index(path: str, versions: DataFrame) -> None:
+    """Index the ``versions`` of an order table that was written without an index."""
+    kept = versions.where(~F.col("deleted")).withColumn("id_block", id_block(F.col("id")))
+    add_versions(path, newest(kept), COMPACTED_BATCH)
 
-    An order table from before there was an index gets one first, from ``table``.
-    """
+
+def stored_versions(spark: SparkSession, path: str, ids: DataFrame, batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` stored last for each of ``ids``."""
     if not exists(spark, path):
-        kept = table.where((F.col("batch_id") < batch_id) & ~F.col("deleted"))
-        add_versions(path, newest(kept.withColumn("id_block", id_block(F.col("id")))), COMPACTED_BATCH)
+        return spark.createDataFrame([], ORDER_INDEX)
     blocks = ids.select(id_block(F.col("id"))).distinct().collect()
     entries = read_folders(spark, path, ORDER_INDEX, [f"id_block={row[0]}" for row in blocks])
     return newest(entries.where(F.col("batch_id") < batch_id).join(ids.select("id"), "id", "left_semi"))

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.schemas import ORDER_COLUMNS, ORDER_TAIL_FIELDS, ORDER_TEXT_FIELDS
-from shoppulse.sinks.order_index import VERSION, add_versions, stored_versions
-from shoppulse.sinks.storage import overwrite_partitions, read_table
+from shoppulse.sinks.order_index import VERSION, add_versions, build_index, stored_versions
+from shoppulse.sinks.storage import exists, overwrite_partitions, read_table
 
 ORDER_TABLE = T.StructType(
     [T.StructField(name, T.StringType()) for name in ORDER_TEXT_FIELDS]
@@ -89,7 +89,9 @@ def upsert_orders(spark: SparkSession, path: str, batch_versions: DataFrame, bat
     index (:mod:`shoppulse.sinks.order_index`), by blocks of ids.
     """
     index = index_path(path)
-    live = stored_versions(spark, index, read_order_versions(spark, path), batch_versions, batch_id).select(
+    if exists(spark, path) and not exists(spark, index):
+        build_index(index, read_order_versions(spark, path).where(F.col("batch_id") < batch_id))
+    live = stored_versions(spark, index, batch_versions, batch_id).select(
         "id", F.col("create_date").alias("old_date"), F.struct(*VERSION).alias("old_version")
     )
     copy = F.lit(True)

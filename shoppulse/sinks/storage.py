@@ -41,6 +41,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def file_states(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """(path, size, time) of every file below ``paths``."""
+    out = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(out)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, hsrc = _fs(spark, src)
     _, hdst = _fs(spark, dst)
@@ -58,9 +75,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as they are."""
+    """Replace exactly the partitions present in ``df``; others stay as they are.
+
+    Rows are dealt out by partition first, so that each gets few files. Adaptive execution
+    splits large partitions over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(name) for name in partition_cols]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -84,8 +105,7 @@ def first_batch(spark: SparkSession, checkpoint_path: str, *tables: DataFrame) -
         return 0
     highest = [table.agg(F.max("batch_id")).first()[0] for table in tables]
     first = 1 + max((n for n in highest if n is not None), default=COMPACTED_BATCH)
-    fs, folder = _fs(spark, f"{checkpoint_path}/{note}{first}")
-    fs.mkdirs(folder)
+    make_dir(spark, f"{checkpoint_path}/{note}{first}")
     return first
 
 

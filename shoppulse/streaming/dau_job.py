@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse.operators.dedup import first_seen_device_days
 from shoppulse.operators.startup import classify_startup, rejected_startup, valid_startup
 from shoppulse.sinks.device_days import batch_dates, read_device_days, store_first_seen
+from shoppulse.sinks.first_days import update_first_days
 from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
 from shoppulse.sinks.storage import first_batch
 from shoppulse.sources.topics import read_topic_stream
@@ -42,6 +43,7 @@ def process_startup_batch(
     batch_id: int,
     table_path: str,
     quarantine_path: str,
+    first_days_path: str | None = None,
 ) -> list:
     """Run one micro-batch; returns the dates it touched."""
     # Parsed once for both the quarantine and the kept rows.
@@ -50,6 +52,8 @@ def process_startup_batch(
     candidates = first_seen_device_days(valid_startup(classified)).persist()
     dates = batch_dates(candidates, "log_date")
     store_first_seen(spark, table_path, candidates, batch_id, dates)
+    if first_days_path:
+        update_first_days(spark, first_days_path, candidates, batch_id)
     candidates.unpersist()
     classified.unpersist()
     return dates
@@ -63,12 +67,14 @@ def start_dau_stream(
     checkpoint_path: str,
     trigger: dict | None = None,
     after_batch: BatchHook | None = None,
+    first_days_path: str | None = None,
 ) -> StreamingQuery:
     """Start the job. ``source`` is a landed-topic path or a streaming DataFrame.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what
     is available, then stop). ``after_batch`` runs after each batch is stored,
-    with the dates it touched.
+    with the dates it touched. With ``first_days_path``, each device's first active
+    date is kept there too.
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
 
@@ -76,7 +82,7 @@ def start_dau_stream(
     first = first_batch(spark, checkpoint_path, *stored)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = process_startup_batch(spark, batch, first + batch_id, table_path, quarantine_path)
+        dates = process_startup_batch(spark, batch, first + batch_id, table_path, quarantine_path, first_days_path)
         if after_batch is not None:
             after_batch(spark, first + batch_id, dates)
 

@@ -46,3 +46,19 @@ def test_order_date_read_prunes_partitions(spark, scratch_dir):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(create_date" in plan and "2024-01-02" in plan
     assert sorted(r.id for r in df.collect()) == ["1", "4"]
+
+
+def test_reports_of_a_date_read_its_partitions_only(spark, sf_dir):
+    for report, column in ((reports.realtime_hours_dau, "log_date"), (reports.realtime_hours_gmv, "create_date")):
+        assert f"PartitionFilters: [{column}" in (plan := _plan(report(spark, sf_dir)))
+        assert "IN (2026-03-15,2026-03-14)" in plan
+    plan = _plan(sales.sale_detail_search(spark, sf_dir))
+    assert "PartitionFilters: [isnotnull(dt" in plan and "= 2026-03-15)" in plan and "Join" not in plan
+
+
+def test_stored_table_is_built_once_for_the_same_files(spark, scratch_dir):
+    dedup_topic(spark).write.parquet(f"{scratch_dir}/startup_msgs.parquet")
+    first = devices.stored_device_days(spark, scratch_dir)
+    assert devices.stored_device_days(spark, scratch_dir) == first
+    dedup_topic(spark).write.mode("append").parquet(f"{scratch_dir}/startup_msgs.parquet")
+    assert devices.stored_device_days(spark, scratch_dir) != first

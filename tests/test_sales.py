@@ -60,6 +60,13 @@ def test_pages_cover_every_match_once(spark, detail):
         sales.page(matches, 0, 4)
 
 
+def test_pages_by_last_line_equal_pages_by_offset(spark, detail):
+    matches = sales.search(detail, "2024-01-01", "")
+    first = sales.page(matches, 0, 5).collect()
+    assert sales.next_page(matches, first[-1].order_detail_id, 5).collect() == sales.page(matches, 5, 5).collect()
+    assert [r.order_detail_id for r in sales.next_page(matches, 2, 5).collect()] == [3, 4, 5]
+
+
 def test_empty_search_shares_are_null(spark, detail):
     matches = sales.search(detail, "2024-01-05", "widget")
     assert sales.match_total(matches).collect()[0].total == 0

@@ -10,10 +10,11 @@ import os
 from shoppulse.plans.compaction import compact_orders
 from shoppulse.plans.jobs import rebuild_device_days
 from shoppulse.sinks.device_days import read_device_days
+from shoppulse.sinks.first_days import first_seen_on
 from shoppulse.sinks.order_index import stored_versions
-from shoppulse.sinks.order_table import index_path, read_order_versions, read_orders
+from shoppulse.sinks.order_table import index_path, read_orders
 from shoppulse.sinks.quarantine import read_quarantine
-from shoppulse.streaming.dau_job import start_dau_stream
+from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.messages_job import read_messages, start_message_stream, store_new_messages
 from shoppulse.streaming.order_job import start_order_stream
 from tests.fixtures import arrival, dedup_topic, order_message, startup, store_order_batch, topic
@@ -104,7 +105,7 @@ def test_only_the_blocks_of_a_batch_are_looked_up(spark, scratch_dir):
     rows = [(0, n, arrival(0), order_message(i, "1.00", "2024-01-01 09:00:00")) for n, i in enumerate(ids)]
     store_order_batch(spark, rows, 0, table)
     asked = spark.createDataFrame([("1000007",), ("1999999",)], "id string")
-    found = stored_versions(spark, index_path(table), read_order_versions(spark, table), asked, 1)
+    found = stored_versions(spark, index_path(table), asked, 1)
     assert [r.id for r in found.collect()] == ["1000007"]
     assert {path.split("id_block=")[1].split("/")[0] for path in found.inputFiles()} == {"1"}
 
@@ -116,3 +117,15 @@ def test_table_without_index_gets_one(spark, scratch_dir):
     spark.read.parquet(table).write.partitionBy("create_date", "batch_id").parquet(older)
     store_order_batch(spark, [(0, 1, arrival(1), order_message("1", "2.00", "2024-01-02 09:00:00"))], 1, older)
     assert _amounts(spark, older) == {"1": 2.0}
+
+
+def test_new_devices_of_a_date_follow_late_records(spark, scratch_dir):
+    table, quarantine, first_days = (f"{scratch_dir}/{name}" for name in ("t", "q", "first"))
+    day = 86_400_000
+    batches = [[("a", 3), ("b", 3), ("b", 4)], [("a", 2), ("c", 3)], [("a", 3), ("b", 5), ("a", 1)]]
+    for number, rows in enumerate(batches):
+        landed = [(0, 10 * number + i, arrival(number), startup(m, "u", d * day)) for i, (m, d) in enumerate(rows)]
+        for _ in range(2):  # each batch runs twice
+            process_startup_batch(spark, topic(spark, landed), number, table, quarantine, first_days)
+    new = {d: {r.mid for r in first_seen_on(spark, first_days, f"1970-01-0{d + 1}").collect()} for d in range(1, 6)}
+    assert new == {1: {"a"}, 2: set(), 3: {"b", "c"}, 4: set(), 5: set()}
