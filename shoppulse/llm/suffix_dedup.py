@@ -18,7 +18,8 @@ fewer than 2 * LENGTH, whatever the corpus holds.
 
 Earlier means a smaller id, or an earlier start in the same document. A null id
 sorts first, a null text is empty. Rows with equal id and text count as one
-document and get the same result.
+document and get the same result. Different texts with one id are told apart by a
+hash of the text, in all 64 bits.
 """
 
 from __future__ import annotations
@@ -39,9 +40,8 @@ ABSENT = 256  # symbol of the columns that a run does not fill
 FIRST_ID = -(2**63)
 SLICE = 2 << 20
 
-# A run's place in one number, which sorts by start: start | windows | anchor's place | part of the text's hash.
-WINDOWS_AT, PLACE_AT, TAG_BITS = 21, 14, 14
-START_AT = 28
+# A run's place in one number, which sorts by start: start | windows | anchor's place.
+WINDOWS_AT, START_AT = 7, 14
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,27 +83,28 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", SLICE):
         text, start, windows, place, anchor, content = runs_of(texts_of(batch["text"]))
         ids, tags = (batch[c].to_numpy(zero_copy_only=False)[text] for c in ("id", "tag"))
-        run = start << START_AT | windows << WINDOWS_AT | place << PLACE_AT | tags
-        order = np.lexsort((run, ids, content, anchor))
-        rows = np.array([anchor, content, ids, run])[:, order]
+        run = start << START_AT | windows << WINDOWS_AT | place
+        order = np.lexsort((run, tags, ids, content, anchor))
+        rows = np.array([anchor, content, ids, tags, run])[:, order]
         rows = rows[:, once(rows)]
         again = np.append(False, (rows[:2, 1:] == rows[:2, :-1]).all(0))[: rows.shape[1]]
-        rows[0] = np.where(again, mix(rows[3].view(np.uint64)).view(np.int64), rows[0])
+        rows[0] = np.where(again, mix((rows[2] ^ rows[4]).view(np.uint64)).view(np.int64), rows[0])
         columns = [*rows, again]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "content", "id", "run", "repeat"])
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "content", "id", "tag", "run", "repeat"])
 
 
 def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats of whole runs, and the runs whose anchor has other runs too.
 
-    Rows come sorted by anchor, content, id and run. Only one row is carried from
+    Rows come sorted by anchor, content, id, tag and run. Only one row is carried from
     batch to batch, however many share an anchor.
     """
-    names = ["anchor", "content", "id", "run"]
+    names = ["anchor", "content", "id", "tag", "run"]
     held, sibling = None, False
 
     def out(rows: np.ndarray, repeat: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*map(pa.array, rows[[0, 2, 3]]), pa.array(repeat)], ["anchor", "id", "run", "repeat"])
+        columns = [*map(pa.array, rows[[0, 2, 3, 4]]), pa.array(repeat)]
+        return pa.RecordBatch.from_arrays(columns, ["anchor", "id", "tag", "run", "repeat"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -160,7 +161,7 @@ def repeated_windows(symbols: np.ndarray, group: np.ndarray, place: np.ndarray,
 
 
 def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans (id, tag, low, high) of repeated windows among runs (anchor, id, run, data) sorted by anchor."""
+    """Spans (id, tag, low, high) of repeated windows among runs (anchor, id, tag, run, data) sorted by anchor."""
     for table, bounds in whole_groups(batches, "anchor"):
         # As many whole groups at once as keep the symbols small and their numbers within 16 bits.
         low = 0
@@ -169,20 +170,20 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = table.slice(bounds[low], bounds[high] - bounds[low])
             group = np.repeat(np.arange(high - low, dtype=np.uint16), np.diff(bounds[low : high + 1]))
             low = high
-            ids, run = part["id"].to_numpy(), part["run"].to_numpy()
-            start, windows, place = run >> START_AT, run >> WINDOWS_AT & 127, run >> PLACE_AT & 127
+            ids, tags, run = (part[name].to_numpy() for name in ("id", "tag", "run"))
+            start, windows, place = run >> START_AT, run >> WINDOWS_AT & 127, run & 127
             texts = texts_of(part["data"])
             size = np.diff(texts.offsets)
             symbols = np.full((len(run), REACH + LENGTH), ABSENT, np.uint16)
             row = np.repeat(np.arange(len(run)), size)
             symbols[row, np.arange(len(row)) - texts.offsets[row] + (REACH - place)[row]] = texts.data
             rank = np.empty(len(run), np.int64)
-            rank[np.lexsort((run & (1 << TAG_BITS) - 1, start + place, ids))] = np.arange(len(run))
+            rank[np.lexsort((start + place, tags, ids))] = np.arange(len(run))
             found = np.pad(repeated_windows(symbols, group, place, windows, rank), ((0, 0), (1, 1)))
             edge = np.diff(found.astype(np.int8), axis=1)
             (which, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
             shift = (start + place - REACH)[which]
-            columns = [ids[which], run[which] & (1 << TAG_BITS) - 1, begin + shift, end + shift + LENGTH - 1]
+            columns = [ids[which], tags[which], begin + shift, end + shift + LENGTH - 1]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "tag", "low", "high"])
 
 
@@ -215,23 +216,26 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of ``docs`` with n_bytes, n_removed, n_spans and kept (binary) instead of ``text``."""
-    tag = F.xxhash64(F.col(text)).bitwiseAND(F.lit((1 << TAG_BITS) - 1))
     named = docs.select(
-        F.col(text).alias("text"), F.coalesce(F.col(key).cast("long"), F.lit(FIRST_ID)).alias("id"), tag.alias("tag"),
+        F.col(text).alias("text"), F.coalesce(F.col(key).cast("long"), F.lit(FIRST_ID)).alias("id"),
         F.struct(*[c for c in docs.columns if c != text]).alias("row"),
     )
+    # Few ids occur again, so most tags are 0 and take no room.
+    shared_ids = stored(named.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")), "shared-ids")
+    tag = F.when(F.col("shared"), F.xxhash64("text")).otherwise(0)
+    named = named.join(shared_ids, "id", "left").select("text", "id", tag.alias("tag"), "row")
     runs = named.select("text", "id", "tag").mapInArrow(
-        find_runs, "anchor long, content long, id long, run long, repeat boolean"
+        find_runs, "anchor long, content long, id long, tag long, run long, repeat boolean"
     )
     sorted_out = stored(
         runs.repartition("anchor")
-        .sortWithinPartitions("anchor", "content", "id", "run")
-        .mapInArrow(sort_out, "anchor long, id long, run long, repeat boolean"),
+        .sortWithinPartitions("anchor", "content", "id", "tag", "run")
+        .mapInArrow(sort_out, "anchor long, id long, tag long, run long, repeat boolean"),
         "repeated-runs",
     )
     start, windows = F.shiftright("run", START_AT), F.shiftright("run", WINDOWS_AT).bitwiseAND(F.lit(127))
     places = sorted_out.select(
-        "anchor", "id", "run", "repeat", F.col("run").bitwiseAND(F.lit((1 << TAG_BITS) - 1)).alias("tag"),
+        "anchor", "id", "tag", "run", "repeat",
         start.alias("low"), (start + windows + LENGTH - 1).alias("high"),
     )
     shared = places.where(~F.col("repeat")).groupBy("id", "tag").agg(F.collect_list(F.struct("anchor", "run", "low", "high")).alias("runs"))
@@ -240,9 +244,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.substring(F.col("data"), (r["low"] + 1).cast("int"), (r["high"] - r["low"]).cast("int")).alias("data"),
     )
     texts = named.select("id", "tag", F.col("text").cast("binary").alias("data"))
-    pieces = texts.join(shared, ["id", "tag"]).select("id", F.inline(F.transform("runs", piece)))
+    pieces = texts.join(shared, ["id", "tag"]).select("id", "tag", F.inline(F.transform("runs", piece)))
     windows_found = (
-        pieces.dropDuplicates(["anchor", "id", "run"])
+        pieces.dropDuplicates(["anchor", "id", "tag", "run"])
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(compare_runs, "id long, tag long, low long, high long")

@@ -188,3 +188,16 @@ def test_whole_licenses_are_found_in_any_layout(spark, scratch_dir):
     found = {r.doc_id: r.license for r in license_scan.document_licenses(spark, scratch_dir).collect()}
     assert [found[i] for i in range(len(texts))] == expected
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(expected)
+
+
+@pytest.mark.parametrize("key", [7, None])
+def test_texts_of_one_id_are_told_apart(spark, key):
+    rng = random.Random(11)
+    line = lambda: " ".join(f"{rng.random():.9f}" for _ in range(25))
+    # Two texts whose hashes end in the same 14 bits: one repeats an earlier document, one is unique.
+    hashes = spark.createDataFrame([(line(),) for _ in range(1500)], "text string").withColumn("h", F.expr("xxhash64(text) & 16383"))
+    alike = hashes.groupBy("h").agg(F.collect_list("text").alias("texts")).where("size(texts) > 1").first().texts
+    first = 1 if key else None
+    docs = spark.createDataFrame([(first, "earlier: " + alike[0]), (key, alike[0]), (key, alike[1])], "doc_id long, text string")
+    found = sorted((r.n_removed, r.n_bytes) for r in suffix_dedup.remove_repeats(docs).collect())
+    assert [n for n, _ in found] == [0, 0, len(alike[0])]
