@@ -184,7 +184,11 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("tag"),
         F.col(text).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"),
     )
-    gone = repeated_lines(named.select(*KEY, "text")).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
+    # Words may be parted by other white space too; it becomes spaces where there is any.
+    others = "\t\x0b\x0c\r"
+    found = reduce(Column.__or__, [F.contains("text", F.lit(c)) for c in others])
+    spaced = F.when(found, F.translate("text", others, " " * len(others))).otherwise(F.col("text"))
+    gone = repeated_lines(named.select(*KEY, spaced.alias("text"))).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
     gone = stored(gone, "repeated-lines")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")

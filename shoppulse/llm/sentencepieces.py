@@ -26,6 +26,8 @@ from shoppulse.llm.text_arrays import Lexicon, binary_array, encode, gather, sli
 
 SPACE_MARK = "▁"
 NONE = np.iinfo(np.int64).max
+# Symbols kept at each end of a long run of one symbol.
+RUN = 128
 codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
@@ -102,6 +104,8 @@ class Vocabulary:
             for left, right in zip(chars, chars[1:]):
                 self.joins[left[-1], right[0]] = True
         self.lexicon = Lexicon()
+        self.length = np.array([len(piece) for piece in pieces])
+        self.periods: dict[int, tuple[int, int]] = {}
         text = [
             b"" if sp.is_control(i)
             else " ⁇ ".encode() if sp.is_unknown(i)
@@ -147,6 +151,43 @@ class Vocabulary:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
+    def period(self, symbol: int) -> tuple[int, int]:
+        """The piece that a long run of ``symbol`` settles into, and its length; length 0 if there is none."""
+        if symbol not in self.periods:
+            pieces, _ = self.merge(np.full(2 * RUN, symbol), np.zeros(2 * RUN, np.int64))
+            inner = pieces[len(pieces) // 4 : len(pieces) // 2]
+            same = len(inner) > 1 and inner[0] < self.size and (inner == inner[0]).all()
+            self.periods[symbol] = (int(inner[0]), int(self.length[inner[0]])) if same else (0, 0)
+        return self.periods[symbol]
+
+    def merge_runs(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`merge`, in time that does not grow with the square of a run of one symbol.
+
+        Deep inside a long run, merging repeats one piece. So the run is shortened by a multiple of
+        that piece, and the pieces left out are put back in its middle.
+        """
+        start = np.flatnonzero(np.append(True, (symbols[1:] != symbols[:-1]) | (word[1:] != word[:-1]))[: len(symbols)])
+        size = np.diff(np.append(start, len(symbols)))
+        keep, cuts = np.ones(len(symbols), bool), []
+        for run in np.flatnonzero(size > 4 * RUN):
+            piece, length = self.period(int(symbols[start[run]]))
+            times = (int(size[run]) - 2 * RUN) // length if length else 0
+            if times:
+                keep[start[run] + RUN : start[run] + RUN + times * length] = False
+                cuts.append((start[run] + RUN, piece, length, times))
+        if not cuts:
+            return self.merge(symbols, word)
+        at = np.cumsum(keep)[[cut[0] for cut in cuts]]  # where each gap lies among the symbols kept
+        pieces, owner = self.merge(symbols[keep], word[keep])
+        ends = np.cumsum(np.where(pieces < self.size, self.length[np.minimum(pieces, self.size - 1)], 1))
+        where = np.searchsorted(ends, at, "right")
+        around = np.stack([pieces[where - 1], pieces[where], pieces[where + 1]])
+        if (around != [cut[1] for cut in cuts]).any():  # not settled there
+            return self.merge(symbols, word)
+        times = np.ones(len(pieces), np.int64)
+        times[where] += [cut[3] for cut in cuts]
+        return np.repeat(pieces, times), np.repeat(owner, times)
+
     def to_ids(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece spelled out as byte pieces."""
         raw = symbols >= self.size
@@ -166,7 +207,7 @@ class Vocabulary:
         chars = np.frombuffer(chars, np.uint32).astype(np.int64)
         chars[chars == 0x20] = ord(SPACE_MARK)
         word = np.repeat(np.arange(len(distinct)), np.diff(words.offsets))[(words.data & 0xC0) != 0x80]
-        ids, word = self.to_ids(*self.merge(self.symbols(chars), word))
+        ids, word = self.to_ids(*self.merge_runs(self.symbols(chars), word))
         return ids, np.searchsorted(word, np.arange(len(distinct) + 1))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

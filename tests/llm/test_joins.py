@@ -76,6 +76,13 @@ def test_line_dedup_matches_brute_force(spark):
     assert line_dedup.remove_repeated_lines(table(spark, [None]).limit(0)).count() == 0
 
 
+def test_lines_apart_from_white_space_are_repeats(spark):
+    line = "one two three four five"
+    texts = [f"{line}\r\n\r\nx", f"first\r\n\r\n{line}\n" + line.replace(" ", "\t"), None, ""]
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert [found[i].text for i in range(4)] == [texts[0], "first\r\n\r", None, ""]
+
+
 def test_repeated_strings_match_brute_force(spark):
     rng = random.Random(3)
     bases = ["".join(rng.choice("abcd ") for _ in range(400)) for _ in range(4)]

@@ -195,6 +195,22 @@ def test_sentencepiece_matches_the_library(spark):
         assert r.decoded == library.decode(ids)
 
 
+def test_long_runs_of_one_character_match_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        vocab = sentencepieces.vocabulary(file.read())
+    library = SentencePieceProcessor(model_file=path)
+    texts = [" " * 1_000_000]
+    for char in " -=a.#─é":
+        for n in (511, 513, 700, 1501):
+            texts += [char * n, "ab" + char * n + "the", char + " " + char * n + " x" + char * 900]
+    ids, bounds = vocab.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == library.encode(text, add_bos=True, add_eos=True), (text[:3], len(text))
+
+
 @pytest.mark.xfail(reason="some arbitrary runs of byte pieces, which encoding never makes, decode differently")
 def test_decoding_any_ids_matches_the_library():
     from sentencepiece import SentencePieceProcessor
