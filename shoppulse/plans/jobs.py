@@ -11,27 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import dedup
-from shoppulse.operators.sales import user_dim_latest
 from shoppulse.operators.startup import classify_startup, rejected_startup, valid_startup
 from shoppulse.plans import change_log, table_path
 from shoppulse.plans.compaction import replace_dates
 from shoppulse.plans.sales import build_sale_detail
-from shoppulse.schemas import DEVICE_DAY_COLUMNS, ORDER_DETAIL, SKU_INFO, USER_INFO
+from shoppulse.schemas import DEVICE_DAY_COLUMNS
 from shoppulse.session import new_run_dir
 from shoppulse.sinks.device_days import STORED_COLUMNS as DEVICE_STORED
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
-from shoppulse.sinks.order_table import read_order_versions
-from shoppulse.sinks.storage import first_batch, read_table
 from shoppulse.sinks.text import read_text_records, write_text_records
-from shoppulse.sources.topics import read_topic, stream_parquet
+from shoppulse.sources.topics import read_topic
 from shoppulse.streaming.cdc_job import start_cdc_stream
 from shoppulse.streaming.dau_job import start_dau_stream
 from shoppulse.streaming.dedup_state import start_dedup_state_stream
 from shoppulse.streaming.live_metrics import read_metrics, refresh_dau_metrics, refresh_order_metrics
 from shoppulse.streaming.messages_job import read_messages, start_message_stream
 from shoppulse.streaming.order_job import start_order_stream
-from shoppulse.streaming.sale_detail_job import LINE_STORE, read_sale_detail, refresh_sale_detail, store_lines
+from shoppulse.streaming.sale_detail_job import read_sale_detail, start_sale_detail_stream
 from shoppulse.streaming.watermarked import start_watermarked_stream
 
 DEVICE_DAY_DDL = (
@@ -134,40 +131,11 @@ def stream_cdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sale_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines stream first, orders stream second: lines wait for their orders."""
+    """Stream lines, orders and users into the sale-detail table; read it back."""
     run = new_run_dir(spark, "sale-detail-stream")
-    detail, lines, orders = f"{run}/sale_detail", f"{run}/lines", f"{run}/orders"
-    users = user_dim_latest(spark.read.schema(USER_INFO).parquet(table_path(data_dir, "user_info")))
-    skus = spark.read.schema(SKU_INFO).parquet(table_path(data_dir, "sku_info"))
-
-    first = first_batch(spark, f"{run}/lines_checkpoint", read_table(spark, lines, LINE_STORE))
-
-    def on_lines(batch: DataFrame, batch_id: int) -> None:
-        order_ids = store_lines(spark, lines, batch, first + batch_id)
-        refresh_sale_detail(spark, detail, lines, orders, users, skus, order_ids)
-
-    (
-        stream_parquet(spark, table_path(data_dir, "order_detail"), ORDER_DETAIL)
-        .writeStream.foreachBatch(on_lines)
-        .option("checkpointLocation", f"{run}/lines_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
-    def on_orders(s: SparkSession, _batch_id: int, _dates: list) -> None:
-        changed = read_order_versions(s, orders).where(F.col("batch_id") == _batch_id).select("id")
-        refresh_sale_detail(s, detail, lines, orders, users, skus, changed)
-
-    start_order_stream(
-        spark,
-        table_path(data_dir, "order_msgs"),
-        orders,
-        f"{run}/order_quarantine",
-        f"{run}/order_checkpoint",
-        after_batch=on_orders,
-    ).awaitTermination()
-    return read_sale_detail(spark, detail)
+    landed = [table_path(data_dir, name) for name in ("order_detail", "order_msgs", "user_info", "sku_info")]
+    start_sale_detail_stream(spark, *landed, f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    return read_sale_detail(spark, f"{run}/tables/sale_detail")
 
 
 def sale_detail_build_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,13 @@ from shoppulse.operators.orders import classify_orders
 from shoppulse.plans.compaction import compact_device_days, compact_orders, finish_interrupted
 from shoppulse.plans.jobs import rebuild_device_days
 from shoppulse.plans.sales import build_sale_detail
+from shoppulse.schemas import DEVICE_DAY_COLUMNS
 from shoppulse.sinks.device_days import read_device_days
 from shoppulse.sinks.order_table import read_orders
 from shoppulse.sinks.storage import rename
 from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
+from shoppulse.streaming.dedup_state import start_dedup_state_stream
 from shoppulse.streaming.live_metrics import read_metrics, refresh_order_metrics
 from shoppulse.streaming.order_job import start_order_stream
 from shoppulse.streaming.sale_detail_job import read_sale_detail
@@ -222,3 +224,26 @@ def test_backfill_replaces_whole_dates_of_a_stream_table(spark, scratch_dir):
     assert len(rows) == 6 and len({(r.mid, r.log_date) for r in rows}) == 6
     hours = {(r.log_date, r.log_hour): r.ct for r in metrics.dau_hourly(read_device_days(spark, table)).collect()}
     assert {k[1]: v for k, v in hours.items() if k[0] == JAN1} == {"08": 1, "09": 1, "23": 1}
+
+
+def test_state_dedup_over_batches_restart_and_new_checkpoint(spark, scratch_dir):
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    os.makedirs(landing)
+
+    def run(checkpoint: str):
+        source = read_topic_stream(spark, landing, max_files_per_trigger=1)
+        start_dedup_state_stream(spark, source, table, f"{scratch_dir}/{checkpoint}").awaitTermination()
+        return spark.read.parquet(table)
+
+    for batch in (0, 1):
+        _land(dedup_topic(spark, {batch}), landing, f"b{batch}")
+    run("a")
+    _land(dedup_topic(spark, {2}), landing, "b2")
+    stored = run("a")  # a restart handles the new file only and still knows the devices
+    process_startup_batch(spark, dedup_topic(spark), 0, f"{scratch_dir}/t", f"{scratch_dir}/q")
+    expected = read_device_days(spark, f"{scratch_dir}/t").select(*DEVICE_DAY_COLUMNS)
+    rows = sorted(stored.select(*DEVICE_DAY_COLUMNS).collect())
+    assert len(rows) == 6 and [tuple(r) for r in rows] == [tuple(r) for r in sorted(expected.collect())]
+    # A new checkpoint emits all again and overwrites nothing.
+    again = run("b")
+    assert again.count() == 12 and sorted(again.select(*DEVICE_DAY_COLUMNS).distinct().collect()) == rows
