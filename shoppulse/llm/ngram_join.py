@@ -41,7 +41,8 @@ COUNT_BITS = 18
 COUNT_ROWS = 64
 # Bytes kept of each shingle's hash in a stored set.
 HASH_BYTES = 5
-BITS_PER_SHINGLE = 8
+# Two bits for each shingle already tell most sets apart that are less than 70 % alike.
+BITS_PER_SHINGLE = 2
 MARK_BITS = 23
 LEAF = 256
 PIVOTS = 16
@@ -325,12 +326,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rare = rare_shingles(sets, shingle_counts(sets))
     # A region is named by its smallest node; regions of the same name are joined as one.
     ends = rare.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = rare.join(ends, "shingle").select("low", "node").distinct()
-    regions = stored(members.join(sketches(sets).dropDuplicates(["node"]), "node"), "regions")
-    links = stored(verify(stored(propose(regions.withColumn("component", F.col("node")), every=False), "pairs"), sets), "links")
+    members = stored(rare.join(ends, "shingle").select("low", "node").distinct(), "regions")
+    drawn = stored(sketches(sets).dropDuplicates(["node"]), "sketches")
+    regions = members.join(drawn, "node").withColumn("component", F.col("node"))
+    links = stored(verify(stored(propose(regions, every=False), "pairs"), sets), "links")
     joined = connected(links)
-    labelled = regions.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = stored(propose(labelled, every=True), "pairs")
+    # Regions that lie in one component by now have no more to add.
+    labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("low").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    more = stored(propose(labelled.join(mixed.select("low"), "low", "left_semi").join(drawn, "node"), every=True), "pairs")
     if not more.isEmpty():
         joined = connected(links.union(verify(more, sets)))
     named = sets.select("id", "n", "node").join(joined, "node", "left").select(

@@ -157,13 +157,14 @@ def cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float
 
 
 def judge(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang", max_false_rejection: float = 0.02
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang", max_false_rejection: float = 0.02,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``key``, the counts, base_failed and kept for every row of ``docs``.
+    """``key``, the columns ``also``, the counts, base_failed and kept for every row of ``docs``.
 
     ``labels`` holds ``key`` and quality (1: good).
     """
-    counted = stored(text_counts(docs, [key, stratum]), "quality-counts")
+    counted = stored(text_counts(docs, [key, stratum, *also]), "quality-counts")
     measured = counted.withColumns({name: F.expr(f"coalesce({value}, 0.0D)") for name, (value, _) in MEASURES.items()})
     measured = measured.withColumns({"base_failed": fails_base_rules(), "score": score()})
     good = labels.where(F.col("quality").isNotNull()).groupBy(key).agg((F.min("quality") == 1).alias("good"))
@@ -173,7 +174,7 @@ def judge(
     pool = chosen.where("pooled").agg(F.max("cutoff").alias("pool"))  # one row
     cutoff = F.when(F.col("own").isNotNull(), F.col("own.cutoff")).otherwise(F.col("pool"))
     return measured.join(F.broadcast(own), F.col(stratum).eqNullSafe(F.col("stratum")), "left").crossJoin(F.broadcast(pool)).select(
-        key, *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(F.col("score") >= cutoff, F.lit(False))).alias("kept")
+        key, *also, *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(F.col("score") >= cutoff, F.lit(False))).alias("kept")
     )
 
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shoppulse.session import new_run_dir
+from shoppulse.sinks.storage import delete_own
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 LINE_BREAK = np.arange(256) == 0x0A
@@ -101,6 +102,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             low = high
 
 
+_TABLES: list[str] = []  # folders that this process wrote and has not removed
+
+
+def free_tables(needed: DataFrame) -> None:
+    """Remove the tables that earlier operators of this process left behind.
+
+    Call it only when all their results are written. What ``needed`` reads stays.
+    """
+    files = needed.inputFiles()
+    spark, kept = needed.sparkSession, []
+    for path in _TABLES:
+        if any(path in file for file in files):
+            kept.append(path)
+        else:
+            delete_own(spark, path)
+    _TABLES[:] = kept
+
+
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
@@ -108,7 +127,9 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     that went into it are freed at once, so a chain of tables needs no more disk
     than its largest step.
     """
-    return stored_at(df, new_run_dir(df.sparkSession, name), partition_by)
+    path = new_run_dir(df.sparkSession, name)
+    _TABLES.append(path)
+    return stored_at(df, path, partition_by)
 
 
 def stored_at(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
