@@ -2,7 +2,9 @@
 
 Each stage gets the documents that the one before it kept, and returns them with
 the same columns; the last returns where each document's tokens lie in the
-sequences.
+sequences. A document is known by its id and text together, as ids may be missing or
+occur again. A stage begins by removing the tables that the one before it worked with,
+so its result must be written by then.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from shoppulse.llm.ngram_join import similar_documents
 from shoppulse.llm.packing import packed_tokens
 from shoppulse.llm.quality_rules import judge
 from shoppulse.llm.suffix_dedup import remove_repeats
-from shoppulse.llm.text_arrays import stored
+from shoppulse.llm.text_arrays import free_tables, stored
 
 
 def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -28,26 +30,38 @@ def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules. Rows without an id stay: no verdict is theirs."""
-    verdicts = judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = verdicts.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that fail the quality rules."""
+    free_tables(docs)
+    named = docs.select(F.col("doc_id"), "lang", "text", F.xxhash64("text").alias("text_hash"))
+    verdicts = judge(named, spark.read.parquet(f"{sf_dir}/labels.parquet"), also=("text_hash",))
+    rejected = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    own = docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["_hash"])
+    return docs.join(rejected, own, "left_anti").select(*docs.columns)
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes lines that nearly repeat an earlier line."""
+    free_tables(docs)
     return with_text(docs, remove_repeated_lines(docs))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    groups = similar_documents(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the first document of each group of near copies, and of equal rows one."""
+    free_tables(docs)
+    row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    groups = similar_documents(docs.select(row.alias("row"), "text"), key="row")
+    again = groups.groupBy("row").agg(F.count("*").alias("n"), F.first("component_id").alias("first"))
+    again = stored(again.where(~F.col("row").eqNullSafe(F.col("first")) | (F.col("n") > 1)), "copies")
+    marks = again.select("row.*", F.col("row").eqNullSafe(F.col("first")).alias("stays")).toDF("_id", "_hash", "stays")
+    own = docs["doc_id"].eqNullSafe(marks["_id"]) & (F.xxhash64(docs["text"]) == marks["_hash"])
+    marked = docs.join(marks, own, "left")
+    repeated = marked.where("stays").dropDuplicates(["_id", "_hash"])
+    return marked.where("stays is null").union(repeated).select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts out passages seen earlier. A character of which a part was cut goes whole."""
+    free_tables(docs)
     cut = remove_repeats(docs.drop("n_chars") if "n_chars" in docs.columns else docs)
     text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
         F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
@@ -58,6 +72,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents' tokens into sequences; ids holds each piece's tokens."""
+    free_tables(docs)
     return packed_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
