@@ -39,8 +39,6 @@ SHINGLE = 5
 PERCENT = 80
 COUNT_BITS = 18
 COUNT_ROWS = 64
-# Bytes kept of each shingle's hash in a stored set.
-HASH_BYTES = 5
 # Two bits for each shingle already tell most sets apart that are less than 70 % alike.
 BITS_PER_SHINGLE = 2
 MARK_BITS = 23
@@ -85,9 +83,9 @@ def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         shingles, offsets = shingle_sets(texts_of(batch["text"]))
         node = mix(per_set(mix(shingles ^ _FACTOR), offsets)).view(np.int64)
-        packed = shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+        packed = binary_array(shingles.view(np.uint8), offsets * 8).cast(pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(np.diff(offsets)), pa.array(node), binary_array(packed.ravel(), offsets * HASH_BYTES).cast(pa.binary())],
+            [batch["id"], pa.array(np.diff(offsets)), pa.array(node), packed],
             ["id", "n", "node", "shingles"],
         )
 
@@ -95,9 +93,7 @@ def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Stored sets as numbers, end to end, and their offsets."""
     texts = texts_of(column)
-    out = np.zeros((len(texts.data) // HASH_BYTES, 8), np.uint8)
-    out[:, 8 - HASH_BYTES :] = texts.data.reshape(-1, HASH_BYTES)
-    return out.view(">u8").ravel().astype(np.uint64), texts.offsets // HASH_BYTES
+    return np.frombuffer(texts.data.tobytes(), np.uint64), texts.offsets // 8
 
 
 def bucket(shingles: np.ndarray) -> np.ndarray:
@@ -136,7 +132,7 @@ def rare_shingles(sets: DataFrame, counts: np.ndarray) -> DataFrame:
         for batch in slices(batches, "shingles"):
             shingles, offsets = unpack(batch["shingles"])
             # Rank of the bucket first, then the rest of the hash: one order for the whole corpus.
-            key = rank[bucket(shingles)] << np.uint64(40) | shingles >> np.uint64(COUNT_BITS)
+            key = rank[bucket(shingles)] << np.uint64(64 - COUNT_BITS) | shingles >> np.uint64(COUNT_BITS)
             size = np.diff(offsets)
             take = np.where(size > 0, size - (PERCENT * size + 99) // 100 + 1, 0)
             kept = [
