@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.functions.timeparts import utc_date_of
+
 ROW_DATA = "ROWDATA"
 ORDER_TABLE = "order_info"
 INSERT = "INSERT"
@@ -50,3 +52,11 @@ def rows_to_json(images: DataFrame) -> DataFrame:
     """Each after-image as one JSON object of name -> value (NULL -> null)."""
     as_map = F.map_from_entries(_last_per_name(F.col("after")))
     return images.select("seq", "row_pos", F.to_json(as_map).alias("value"))
+
+
+def order_updates(entries: DataFrame) -> DataFrame:
+    """Entries and changed rows per date and kind, of updates and deletes of orders."""
+    changes = entries.where((F.col("tbl") == ORDER_TABLE) & F.col("event_type").isin("UPDATE", "DELETE"))
+    return changes.groupBy(utc_date_of(F.col("execute_ts")).alias("change_date"), "event_type").agg(
+        F.count("*").alias("entries"), F.sum("n_rows").alias("changed_rows")
+    )

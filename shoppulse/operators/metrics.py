@@ -57,3 +57,31 @@ def gmv_hourly(orders: DataFrame) -> DataFrame:
     return orders.groupBy("create_date", "create_hour").agg(
         F.sum("total_amount").cast("double").alias("sum_amount")
     )
+
+
+def next_day_retention(device_days: DataFrame) -> DataFrame:
+    """Devices per date, and how many of them are active again on the next date.
+
+    Each device-day counts for its own date and, as a visit, for the date before.
+    """
+    days = device_days.select(
+        "mid", F.expr("stack(2, log_date, true, date_sub(log_date, 1), false) as (log_date, own)")
+    )
+    per_device = days.groupBy("log_date", "mid").agg(F.max("own").alias("active"), F.min("own").alias("alone"))
+    counted = per_device.where("active").groupBy("log_date").agg(
+        F.count("*").alias("devices"), F.count_if(~F.col("alone")).alias("retained")
+    )
+    return counted.withColumn("retention", F.col("retained") / F.col("devices"))
+
+
+def order_conversion(records: DataFrame, orders: DataFrame) -> DataFrame:
+    """Signed-in users per date, and how many of them placed an order on that date.
+
+    ``records`` are start-up records; without a ``uid`` no one was signed in.
+    """
+    users = records.where("uid != ''").select("log_date", "uid").distinct()
+    buyers = orders.select(F.col("create_date").alias("log_date"), F.col("user_id").alias("uid"), F.lit(True).alias("bought")).distinct()
+    counted = users.join(buyers, ["log_date", "uid"], "left").groupBy("log_date").agg(
+        F.count("*").alias("users"), F.count("bought").alias("buyers")
+    )
+    return counted.withColumn("conversion", F.col("buyers") / F.col("users"))

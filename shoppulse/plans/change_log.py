@@ -48,3 +48,8 @@ def cdc_after_images(spark: SparkSession, data_dir: str, database: str = SUBSCRI
 
 def cdc_rows_to_json(spark: SparkSession, data_dir: str, database: str = SUBSCRIBED_DB) -> DataFrame:
     return cdc.rows_to_json(cdc.after_images(_routed(spark, data_dir, database)))
+
+
+def cdc_order_updates(spark: SparkSession, data_dir: str, database: str = SUBSCRIBED_DB) -> DataFrame:
+    """Updates and deletes of orders per UTC date: changes that the order topic does not carry."""
+    return cdc.order_updates(cdc.filter_row_data(_entries(spark, data_dir, database)))

@@ -30,3 +30,10 @@ CDC_AFTER_IMAGES = (
     + """SELECT seq, CAST(pos - 1 AS INTEGER) AS row_pos, rows[pos].after AS after
 FROM routed, range(1, len(rows) + 1) AS t(pos)"""
 )
+
+CDC_ORDER_UPDATES = (
+    CHANGE_CTES
+    + """SELECT DATE '1970-01-01' + CAST(floor(epoch_us(execute_ts) / 86400000000) AS INTEGER) AS change_date,
+       event_type, count(*) AS entries, CAST(sum(n_rows) AS BIGINT) AS changed_rows
+FROM row_data WHERE tbl = 'order_info' AND event_type IN ('UPDATE', 'DELETE') GROUP BY ALL"""
+)

@@ -173,3 +173,14 @@ def scan_active_devices_by_date(spark: SparkSession, data_dir: str, date: str =
 def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active devices per date by the channel and OS of their first-seen record."""
     return first_seen_device_days(spark, data_dir).groupBy("log_date", "ch", "os").agg(F.count("*").alias("dau"))
+
+
+def dau_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices per date by the app version of their first-seen record."""
+    device_days = read_device_days(spark, stored_device_days(spark, data_dir))
+    return device_days.groupBy("log_date", "vs").agg(F.count("*").alias("dau"))
+
+
+def retention_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each date's devices that come back on the next date."""
+    return metrics.next_day_retention(read_device_days(spark, stored_device_days(spark, data_dir)))

@@ -142,3 +142,12 @@ EPOCH_TO_DATE_HOUR = (
 )
 SELECT kafka_partition, kafka_offset, ts, CAST(t AS DATE) AS log_date, strftime(t, '%H') AS log_hour FROM local"""
 )
+
+DAU_BY_VERSION = STREAM_DEVICE_DAY_CTES + "SELECT log_date, vs, count(*) AS dau FROM stream_kept GROUP BY ALL"
+
+RETENTION_NEXT_DAY = (
+    STREAM_DEVICE_DAY_CTES
+    + """SELECT a.log_date, count(*) AS devices, count(b.mid) AS retained, count(b.mid) / count(*) AS retention
+FROM stream_kept a LEFT JOIN stream_kept b ON b.mid = a.mid AND b.log_date = a.log_date + 1
+GROUP BY a.log_date"""
+)

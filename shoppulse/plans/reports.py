@@ -79,3 +79,9 @@ def report_to_json(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE)
 def dashboard_refresh(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Key figures and four zero-filled 24-hour series in one row."""
     return ops.dashboard(realtime_total(spark, data_dir, date), hourly_zero_fill(spark, data_dir, date), date)
+
+
+def order_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each date's signed-in users who placed an order on that date."""
+    current = read_orders(spark, orders.stored_orders(spark, data_dir))
+    return metrics.order_conversion(devices.landed_startup_records(spark, data_dir), current)

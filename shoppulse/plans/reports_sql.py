@@ -73,3 +73,11 @@ FROM grid g LEFT JOIN dau_two_days dt ON dt.hour = g.hour LEFT JOIN gmv_two_days
 )
 
 HOUR_ROWS_TO_MAP = DASHBOARD_CTES + "SELECT log_date, map_from_entries(list((log_hour, ct))) AS hours FROM dau_hourly GROUP BY log_date"
+
+ORDER_CONVERSION_DAILY = (
+    DASHBOARD_CTES
+    + """SELECT u.log_date, count(*) AS users, count(b.user_id) AS buyers, count(b.user_id) / count(*) AS conversion
+FROM (SELECT DISTINCT log_date, uid FROM records WHERE uid <> '') u
+LEFT JOIN (SELECT DISTINCT create_date, user_id FROM orders) b ON b.create_date = u.log_date AND b.user_id = u.uid
+GROUP BY u.log_date"""
+)
