@@ -25,15 +25,20 @@ from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TIE_FIELDS
 DEVICE_DAY = ["mid", "log_date"]
 
 
-def _ordering(*leading: str) -> list[Column]:
-    """Struct fields ordering records: leading columns, ts, then nulls-last ties."""
-    cols = [F.col(c) for c in leading] + [F.col("ts")]
+def tie_order() -> list[Column]:
+    """Struct fields that order records of equal ``ts``, with NULL last."""
+    cols = []
     for name in STARTUP_TIE_FIELDS:
         cols.append(F.col(name).isNull().alias(f"_{name}_null"))
         cols.append(F.col(name))
     return cols
 
 
+def _ordering(*leading: str) -> list[Column]:
+    """Struct fields ordering records: leading columns, ts, then nulls-last ties."""
+    return [*[F.col(c) for c in leading], F.col("ts"), *tie_order()]
+
+
 def _pick_first(records: DataFrame, leading: list[str], extra: list[str]) -> DataFrame:
     best = F.min(F.struct(*_ordering(*leading), *[F.col(c) for c in extra])).alias("_k")
     kept = records.groupBy(*DEVICE_DAY).agg(best)

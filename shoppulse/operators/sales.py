@@ -119,19 +119,19 @@ def match_total(matches: DataFrame) -> DataFrame:
     return matches.agg(F.count("*").alias("total"))
 
 
-def _band_count(low, high) -> Column:
+def _in_band(low, high) -> Column:
     age = F.col("user_age")
     cond = age.isNotNull()
     if low is not None:
         cond = cond & (age >= low)
     if high is not None:
         cond = cond & (age <= high)
-    return F.count_if(cond)
+    return cond
 
 
 def age_bands(matches: DataFrame) -> DataFrame:
     """Three rows: under_20, 20_30 (inclusive), over_30; NULL ages left out."""
-    counts = matches.agg(*[_band_count(lo, hi).alias(name) for name, lo, hi in AGE_BANDS])
+    counts = matches.agg(*[F.count_if(_in_band(lo, hi)).alias(name) for name, lo, hi in AGE_BANDS])
     stacked = ", ".join(f"'{name}', `{name}`" for name, _, _ in AGE_BANDS)
     return counts.select(F.expr(f"stack({len(AGE_BANDS)}, {stacked}) AS (band, n)"))
 
@@ -143,20 +143,84 @@ def genders(matches: DataFrame) -> DataFrame:
     return counts.select(F.expr(f"stack({len(GENDERS)}, {stacked}) AS (gender, n)"))
 
 
-def share_of_total(bands: DataFrame, gender_counts: DataFrame) -> DataFrame:
-    """Each group's percentage of its chart, rounded half up to 2 decimals.
+def percent_of(n: Column, total: Column) -> Column:
+    """``n`` as a percentage of ``total``, rounded half up to 2 decimals; NULL when that is 0.
 
-    Percentages are computed in integers (hundredths of a percent, rounded
-    half up) so no binary fraction can tip the rounding. NULL when the chart's
-    total is 0. The window spans one chart of at most three rows.
+    Computed in integers (hundredths of a percent), so no binary fraction can tip the rounding.
     """
+    hundredths = F.call_function("div", n * 20000 + total, total * 2)
+    return F.when(total > 0, hundredths / F.lit(100.0))
+
+
+def share_of_total(bands: DataFrame, gender_counts: DataFrame) -> DataFrame:
+    """Each group's percentage of its chart. The window spans one chart of at most three rows."""
     groups = bands.select(F.lit("age").alias("facet"), F.col("band").alias("grp"), "n").unionByName(
         gender_counts.select(F.lit("gender").alias("facet"), F.col("gender").alias("grp"), "n")
     )
     with_total = groups.withColumn("facet_total", F.sum("n").over(Window.partitionBy("facet")))
-    hundredths = F.expr("(n * 20000 + facet_total) div (facet_total * 2)")
-    return with_total.select(
-        "facet", "grp", "n", F.when(F.col("facet_total") > 0, hundredths / F.lit(100.0)).alias("pct")
+    return with_total.select("facet", "grp", "n", percent_of(F.col("n"), F.col("facet_total")).alias("pct"))
+
+
+def charts_by_date(sale_detail: DataFrame) -> DataFrame:
+    """The age and gender charts over all lines of each ``dt``, with each group's amount.
+
+    Lines are counted in one pass, so a date's lines never meet in one task.
+    """
+    amount = F.when(F.col("sku_num").isNotNull(), F.col("order_price") * F.col("sku_num"))
+    groups = [("age", name, _in_band(low, high)) for name, low, high in AGE_BANDS]
+    groups += [("gender", name, F.col("user_gender") == code) for name, code in GENDERS]
+    counted = sale_detail.groupBy("dt").agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(facet).alias("facet"), F.lit(name).alias("grp"), F.count_if(member).alias("n"),
+                    F.sum(F.when(member, amount)).cast("double").alias("amount"),
+                )
+                for facet, name, member in groups
+            ]
+        ).alias("groups")
+    )
+    total = F.sum("n").over(Window.partitionBy("dt", "facet"))  # three rows at most
+    return counted.select("dt", F.inline("groups")).withColumn("total", total).select(
+        "dt", "facet", "grp", "n", percent_of(F.col("n"), F.col("total")).alias("pct"), "amount"
+    )
+
+
+def order_line_match(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order id found among ``orders`` or their ``lines``, with both amounts.
+
+    Lines are dealt out by order once, which serves folding their copies, summing and the join.
+    """
+    amount = F.when(F.col("sku_num").isNotNull(), F.col("order_price") * F.col("sku_num"))
+    per_order = (
+        lines.select(F.col("order_id").cast("string").alias("order_id"), "id", amount.alias("amount"))
+        .repartition("order_id").dropDuplicates(["order_id", "id"])
+        .groupBy("order_id").agg(F.count("*").alias("n_lines"), F.sum("amount").cast("decimal(38,2)").alias("line_amount"))
+    )
+    stored = orders.select(F.col("id").alias("order_id"), "create_date", F.col("total_amount").alias("order_amount"), F.lit(True).alias("stored"))
+    found = F.when(F.col("n_lines").isNull(), "order_only").when(F.col("stored"), "both").otherwise("lines_only")
+    return stored.join(per_order, "order_id", "full").select(
+        "order_id", found.alias("found"), "create_date", "order_amount", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        "line_amount", (F.col("order_amount") - F.col("line_amount")).cast("decimal(38,2)").alias("difference"),
+    )
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products in one order: how often, and how much more often than by chance.
+
+    ``lift`` is 1 for products that meet as often as independent ones would. The pairs of
+    an order come from a join on its id, which splits an order of very many products.
+    """
+    baskets = lines.select("order_id", "sku_id").distinct()
+    other = baskets.withColumnRenamed("sku_id", "sku_b")
+    pairs = baskets.withColumnRenamed("sku_id", "sku_a").join(other, "order_id").where("sku_a < sku_b")
+    together = pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders_both"))
+    orders = baskets.groupBy("sku_id").agg(F.count("*").alias("n"))
+    of = lambda side: orders.select(F.col("sku_id").alias(f"sku_{side}"), F.col("n").alias(f"orders_{side}"))
+    every = baskets.agg(F.count_distinct("order_id").alias("every"))  # one row
+    lift = F.col("orders_both") * F.col("every") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.join(of("a"), "sku_a").join(of("b"), "sku_b").crossJoin(F.broadcast(every)).select(
+        "sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift")
     )
 
 

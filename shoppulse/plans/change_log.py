@@ -53,3 +53,8 @@ def cdc_rows_to_json(spark: SparkSession, data_dir: str, database: str = SUBSCRI
 def cdc_order_updates(spark: SparkSession, data_dir: str, database: str = SUBSCRIBED_DB) -> DataFrame:
     """Updates and deletes of orders per UTC date: changes that the order topic does not carry."""
     return cdc.order_updates(cdc.filter_row_data(_entries(spark, data_dir, database)))
+
+
+def order_status_flow(spark: SparkSession, data_dir: str, database: str = SUBSCRIBED_DB) -> DataFrame:
+    """How often orders move between two statuses, and how long they stayed in the first."""
+    return cdc.status_moves(cdc.order_versions(_entries(spark, data_dir, database)))

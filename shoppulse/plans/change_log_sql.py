@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for :mod:`shoppulse.plans.change_log`."""
 
+from shoppulse.schemas import ORDER_TAIL_FIELDS, ORDER_TEXT_FIELDS
+
 # Entries of database 'shopdb', one per seq, with the number of rows carried.
 CHANGE_CTES = """
 WITH entries AS (
@@ -37,3 +39,32 @@ CDC_ORDER_UPDATES = (
        event_type, count(*) AS entries, CAST(sum(n_rows) AS BIGINT) AS changed_rows
 FROM row_data WHERE tbl = 'order_info' AND event_type IN ('UPDATE', 'DELETE') GROUP BY ALL"""
 )
+
+
+def _value(name: str) -> str:
+    """The last value under ``name`` in the after-image of row ``pos``."""
+    return f"list_filter(rows[pos].after, lambda pair: pair.name = '{name}')[-1].value"
+
+
+ORDER_VERSION_CTES = CHANGE_CTES + f""", order_versions AS (
+    SELECT seq, pos, execute_ts AS changed_at, {", ".join(f"{_value(name)} AS {name}" for name in ORDER_TEXT_FIELDS + ORDER_TAIL_FIELDS)},
+           TRY_CAST({_value("total_amount")} AS DECIMAL(18, 2)) AS total_amount
+    FROM row_data, range(1, len(rows) + 1) AS t(pos)
+    WHERE tbl = 'order_info' AND event_type IN ('INSERT', 'UPDATE') AND {_value("id")} <> ''
+)
+"""
+
+ORDER_STATUS_FLOW = (
+    ORDER_VERSION_CTES
+    + """, before AS (
+    SELECT *, lag(order_status) OVER w AS old_status, row_number() OVER w AS n FROM order_versions
+    WINDOW w AS (PARTITION BY id ORDER BY seq, pos)
+), held AS (
+    SELECT *, lag(changed_at) OVER (PARTITION BY id ORDER BY seq, pos) AS since
+    FROM before WHERE n = 1 OR order_status IS DISTINCT FROM old_status
+)
+SELECT old_status AS from_status, order_status AS to_status, count(*) AS moves,
+       avg(epoch_us(changed_at) - epoch_us(since)) / 1e6 AS avg_seconds,
+       max(epoch_us(changed_at) - epoch_us(since)) / 1e6 AS max_seconds
+FROM held WHERE n > 1 GROUP BY ALL"""
+)

@@ -184,3 +184,13 @@ def dau_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each date's devices that come back on the next date."""
     return metrics.next_day_retention(read_device_days(spark, stored_device_days(spark, data_dir)))
+
+
+def active_devices_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices active on each date, in the 7 days up to it and in the 28 days up to it."""
+    return metrics.rolling_actives(read_device_days(spark, stored_device_days(spark, data_dir)))
+
+
+def startup_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App starts, active devices and devices so far that day, per date and hour."""
+    return metrics.hourly_activity(startup_records(spark, data_dir, ["mid", "log_date", "log_hour"]))

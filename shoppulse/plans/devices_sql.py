@@ -41,7 +41,7 @@ WITH msg AS (
 )
 """
 
-_TIES = "uid NULLS LAST, appid NULLS LAST, area NULLS LAST, os NULLS LAST, ch NULLS LAST, type NULLS LAST, vs NULLS LAST"
+TIES = "uid NULLS LAST, appid NULLS LAST, area NULLS LAST, os NULLS LAST, ch NULLS LAST, type NULLS LAST, vs NULLS LAST"
 _DEVICE_DAY_COLS = "mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour"
 
 # Batch rule: smallest ts per device-day, then the tie fields.
@@ -49,7 +49,7 @@ BATCH_DEVICE_DAY_CTES = (
     STARTUP_CTES
     + f""", batch_kept AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY ts, {_TIES}) AS rn FROM records
+        SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY ts, {TIES}) AS rn FROM records
     ) WHERE rn = 1
 )
 """
@@ -61,7 +61,7 @@ STREAM_DEVICE_DAY_CTES = (
     + f""", stream_kept AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY mid, log_date
-                                     ORDER BY arrival_window, ts, {_TIES}, arrival_ts) AS rn FROM records
+                                     ORDER BY arrival_window, ts, {TIES}, arrival_ts) AS rn FROM records
     ) WHERE rn = 1
 )
 """
@@ -151,3 +151,23 @@ RETENTION_NEXT_DAY = (
 FROM stream_kept a LEFT JOIN stream_kept b ON b.mid = a.mid AND b.log_date = a.log_date + 1
 GROUP BY a.log_date"""
 )
+
+ACTIVE_DEVICES_ROLLING = (
+    STARTUP_CTES
+    + """, device_days AS (SELECT DISTINCT mid, log_date FROM records), days AS (SELECT DISTINCT log_date FROM records)
+SELECT days.log_date,
+       count(DISTINCT mid) FILTER (WHERE d.log_date = days.log_date) AS active_1d,
+       count(DISTINCT mid) FILTER (WHERE d.log_date > days.log_date - 7) AS active_7d,
+       count(DISTINCT mid) AS active_28d
+FROM days JOIN device_days d ON d.log_date BETWEEN days.log_date - 27 AND days.log_date GROUP BY days.log_date"""
+)
+
+STARTUP_ACTIVITY_HOURLY = (
+    STARTUP_CTES
+    + """, hours AS (
+    SELECT log_date, log_hour, count(*) AS starts, count(DISTINCT mid) AS active_devices FROM records GROUP BY ALL
+)
+SELECT hours.*, (SELECT count(DISTINCT mid) FROM records r
+                 WHERE r.log_date = hours.log_date AND r.log_hour <= hours.log_hour) AS devices_so_far
+FROM hours"""
+)

@@ -103,3 +103,29 @@ SELECT province_id, CAST(rank AS INTEGER) AS rank, sku_id, CAST(units AS BIGINT)
     SELECT *, row_number() OVER (PARTITION BY province_id ORDER BY units DESC, sku_id) AS rank FROM units
 ) WHERE rank <= 3"""
 )
+
+ORDER_LINE_RECONCILIATION = (
+    SALE_DETAIL_CTES
+    + """, per_order AS (
+    SELECT CAST(order_id AS VARCHAR) AS order_id, count(*) AS n_lines,
+           CAST(sum(order_price * sku_num) AS DECIMAL(38, 2)) AS line_amount
+    FROM lines GROUP BY ALL
+)
+SELECT coalesce(o.id, l.order_id) AS order_id,
+       CASE WHEN o.id IS NULL THEN 'lines_only' WHEN l.order_id IS NULL THEN 'order_only' ELSE 'both' END AS found,
+       o.create_date, o.total_amount AS order_amount, coalesce(n_lines, 0) AS n_lines, line_amount,
+       o.total_amount - line_amount AS difference
+FROM orders o FULL JOIN per_order l ON o.id = l.order_id"""
+)
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH basket AS (SELECT DISTINCT order_id, sku_id FROM order_detail),
+product AS (SELECT sku_id, count(*) AS n FROM basket GROUP BY sku_id),
+pair AS (
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders_both
+    FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY ALL
+)
+SELECT sku_a, sku_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       orders_both * (SELECT count(DISTINCT order_id) FROM basket) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM pair JOIN product a ON a.sku_id = sku_a JOIN product b ON b.sku_id = sku_b
+"""

@@ -41,5 +41,10 @@ def update_first_days(spark: SparkSession, path: str, device_days: DataFrame, ba
 
 def first_seen_on(spark: SparkSession, path: str, date) -> DataFrame:
     """The devices (mid) whose first active date is ``date``; only that date's folder is read."""
-    filed = read_table(spark, path, FIRST_DAYS).where(F.col("first_date") == F.lit(date).cast("date"))
-    return filed.groupBy("mid").agg(F.max("moved").alias("moved")).where(~F.col("moved")).select("mid")
+    return read_first_days(spark, path).where(F.col("first_date") == F.lit(date).cast("date")).select("mid")
+
+
+def read_first_days(spark: SparkSession, path: str) -> DataFrame:
+    """Every device (mid) with its first_date."""
+    filed = read_table(spark, path, FIRST_DAYS).groupBy("first_date", "mid").agg(F.max("moved").alias("moved"))
+    return filed.where(~F.col("moved")).select("mid", "first_date")

@@ -18,12 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.session import build_session
 from shoppulse.sources.topics import read_kafka_stream
-from shoppulse.streaming.cdc_job import start_cdc_stream
+from shoppulse.streaming.cdc_job import start_cdc_stream, start_topics_stream
 from shoppulse.streaming.dau_job import start_dau_stream
+from shoppulse.streaming.device_registry_job import start_device_registry_stream
 from shoppulse.streaming.order_job import start_order_stream
+from shoppulse.streaming.order_state_job import start_order_state_stream
 from shoppulse.streaming.sale_detail_job import start_sale_detail_stream
 
 KAFKA = "kafka://"
+JOBS = ["devices", "device_registry", "orders", "change_log", "shop_topics", "order_states", "sale_detail"]
 
 
 def topic_source(spark: SparkSession, name: str) -> DataFrame | str:
@@ -41,7 +44,17 @@ def start(spark: SparkSession, job: str, args: argparse.Namespace) -> StreamingQ
     tables, checkpoint = args.tables.rstrip("/"), args.checkpoint
     if job == "change_log":
         return start_cdc_stream(spark, args.source, f"{tables}/order_topic", checkpoint, trigger=trigger)
+    if job == "order_states":
+        return start_order_state_stream(
+            spark, args.source, f"{tables}/order_states", f"{tables}/order_state_quarantine", checkpoint, trigger=trigger
+        )
+    if job == "shop_topics":
+        return start_topics_stream(spark, args.source, f"{tables}/topics", checkpoint, trigger=trigger)
     source = topic_source(spark, args.source)
+    if job == "device_registry":
+        return start_device_registry_stream(
+            spark, source, f"{tables}/devices", f"{tables}/device_quarantine", checkpoint, trigger
+        )
     if job == "devices":
         return start_dau_stream(
             spark, source, f"{tables}/device_days", f"{tables}/startup_quarantine", checkpoint, trigger,
@@ -56,7 +69,7 @@ def start(spark: SparkSession, job: str, args: argparse.Namespace) -> StreamingQ
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shoppulse.streaming", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["devices", "orders", "change_log", "sale_detail"])
+    parser.add_argument("job", choices=JOBS)
     parser.add_argument("--from", dest="source", required=True, help="landed folder, or kafka://servers/topic")
     parser.add_argument("--tables", required=True, help="folder of the stored tables")
     parser.add_argument("--checkpoint", required=True)

@@ -44,6 +44,29 @@ def start_cdc_stream(
     )
 
 
+def start_topics_stream(
+    spark: SparkSession,
+    source: DataFrame | str,
+    output_path: str,
+    checkpoint_path: str,
+    database: str = "shopdb",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish to all shop topics, each a folder ``<output_path>/topic=T`` of records (seq, row_pos, value)."""
+    stream = read_change_log_stream(spark, source) if isinstance(source, str) else source
+    routed = cdc.route_to_topics(cdc.filter_row_data(subscribe(stream, database)))
+    return (
+        cdc.rows_to_json(cdc.after_images(routed, "topic"), "topic")
+        .writeStream.format("parquet")
+        .partitionBy("topic")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint_path)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def start_cdc_kafka_stream(
     spark: SparkSession,
     source: DataFrame | str,
