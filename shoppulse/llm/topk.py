@@ -11,14 +11,16 @@ Candidates and queries meet in blocks, so a task holds one block of each. Every
 block starts from the score that the k-th best pivot reaches, since pivots are
 candidates too.
 
-Vectors that are null or hold null or non-finite components take no part. Shorter
-vectors count as padded with zeros. Rows with the query's own id are not its
-candidates. Ties go to the smaller id.
+Null vectors take no part. Shorter vectors count as padded with zeros. Rows with the
+query's own id are not its candidates. Ties go to the smaller id. An id that occurs
+more than once, be it of a candidate or of a query, counts once, with the highest score
+that any of its rows reaches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -46,28 +48,51 @@ def matrix(vectors: pd.Series, width: int | None = None) -> np.ndarray:
 
 
 def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))[:k]
+    """The k ids with the highest scores, each once."""
+    order = np.lexsort((ids, -scores))
+    order = order[np.sort(np.unique(ids[order], return_index=True)[1])][:k]
     return ids[order], scores[order]
 
 
+@dataclass(frozen=True)
+class Pivots:
+    """Some of the candidates, and ``top``, the squared length of all candidates with the added component."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    top: float
+
+    def distances(self, rows: np.ndarray) -> np.ndarray:
+        """From each candidate to each pivot, with the added component."""
+        extra = lambda x: np.sqrt(np.maximum(self.top - length(x), 0))
+        products = real(rows) @ real(self.rows).T + np.outer(extra(rows), extra(self.rows))
+        return np.sqrt(np.maximum(2 * self.top - 2 * products, 0))
+
+
+def real(x: np.ndarray) -> np.ndarray:
+    return x.astype(np.float64)
+
+
+def length(x: np.ndarray) -> np.ndarray:
+    return (real(x) ** 2).sum(1)
+
+
 def search_block(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, pivots: np.ndarray, pivot_ids: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, to_row: np.ndarray, pivots: Pivots, k: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query id, ids, scores) of each query's best k rows of one block."""
-    real = lambda x: x.astype(np.float64)
-    length = lambda x: (real(x) ** 2).sum(1)
-    top = max(length(rows).max(), length(pivots).max())  # squared length of all candidates with the added component
-    extra_row, extra_pivot = np.sqrt(top - length(rows)), np.sqrt(top - length(pivots))
-    to_row = np.sqrt(np.maximum(2 * top - 2 * (real(rows) @ real(pivots).T + np.outer(extra_row, extra_pivot)), 0))
-    pivot_scores = queries @ pivots.T
-    to_query = np.sqrt(np.maximum(length(queries)[:, None] + top - 2 * real(pivot_scores), 0))
+    """(query id, ids, scores) of each query's best k rows of one block.
+
+    ``to_row`` holds the distances from each row to each pivot.
+    """
+    top, size = pivots.top, length(queries)
+    pivot_scores = queries @ pivots.rows.T
+    to_query = np.sqrt(np.maximum(size[:, None] + top - 2 * real(pivot_scores), 0))
     for q, (query, own) in enumerate(zip(queries, query_ids, strict=True)):
         bound = np.abs(to_row - to_query[q]).max(1)
         # The largest product that the bound allows, with room for rounding.
-        most = (length(query[None])[0] + top - bound**2) / 2 + 1e-6 * (top + length(query[None])[0]) + 1
-        others = np.unique(pivot_ids[pivot_ids != own], return_index=True)[1]
-        reached = np.sort(pivot_scores[q][pivot_ids != own][others])[::-1]
-        least = reached[k - 1] if len(reached) >= k else -np.inf
+        most = (size[q] + top - bound**2) / 2 + 4e-6 * (top + size[q]) + 1
+        reached = best(pivots.ids[pivots.ids != own], pivot_scores[q][pivots.ids != own], k)[1]
+        least = reached[-1] if len(reached) == k else -np.inf
         order = np.flatnonzero((most >= least) & (ids != own))
         order = order[np.argsort(-most[order], kind="stable")]
         found = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -79,31 +104,44 @@ def search_block(
         yield own, *found
 
 
-def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "vector") -> DataFrame:
+def choose_pivots(rows: DataFrame) -> tuple[Pivots, int]:
+    """Pivots spread over the table (the rows with the smallest hashes), and the number of rows."""
+    squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    size = rows.agg(F.count("*").alias("n"), F.max(squares).alias("top"), F.max(F.size("v")).alias("width")).first()
+    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()
+    return Pivots(chosen["id"].to_numpy(np.int64), matrix(chosen["v"], size["width"]), size["top"] or 0.0), size["n"]
+
+
+def top_k(
+    candidates: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "vector",
+    candidate_block: int = CANDIDATE_BLOCK, query_block: int = QUERY_BLOCK,
+) -> DataFrame:
     """(query_id, rank, ``key``, score): the k largest inner products of each query.
 
-    Both tables hold ``key`` (long) and ``vector`` (array of longs).
+    Both tables hold ``key`` (long) and ``vector`` (array of longs). A task holds about
+    ``candidate_block`` and ``query_block`` rows of them.
     """
-    rows = stored(candidates.select(F.col(key).alias("id"), F.col(vector).alias("v")), "topk-rows")
-    asked = stored(queries.select(F.col(key).alias("id"), F.col(vector).alias("v")), "topk-queries")
-    # Pivots spread over the table: the rows with the smallest hashes.
-    pivots = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()
-    if pivots.empty:
-        pivots = pd.DataFrame({"id": [-1], "v": [[0]]})
-    pivot_ids, pivot_rows = pivots["id"].to_numpy(np.int64), list(pivots["v"])
-    n_blocks = max(1, -(-rows.count() // CANDIDATE_BLOCK))
-    n_query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    named = lambda df: df.select(F.col(key).alias("id"), F.col(vector).alias("v")).where("id is not null and v is not null")
+    rows, asked = named(candidates), stored(named(queries), "topk-queries")
+    pivots, n_rows = choose_pivots(rows)
+    fit = lambda vectors: matrix(vectors, max([pivots.rows.shape[1], *map(len, vectors)]))[:, : pivots.rows.shape[1]]
+
+    def with_distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(far=list(pivots.distances(fit(batch["v"])).astype(np.float32)))
+
+    # Each row's distances to the pivots are computed once, here.
+    rows = stored(rows.mapInPandas(with_distances, "id long, v array<long>, far array<float>"), "topk-rows")
+    n_blocks, n_query_blocks = max(1, -(-n_rows // candidate_block)), max(1, -(-asked.count() // query_block))
 
     def search(names: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        width = max([1, *map(len, left["v"]), *map(len, right["v"]), *map(len, pivot_rows)])
         found = search_block(
-            matrix(right["v"], width), right["id"].to_numpy(), matrix(left["v"], width), left["id"].to_numpy(),
-            matrix(pd.Series(pivot_rows), width), pivot_ids, k,
+            fit(right["v"]), right["id"].to_numpy(), fit(left["v"]), left["id"].to_numpy(), real(np.stack(left["far"])), pivots, k
         ) if len(left) and len(right) else []
         parts = [pd.DataFrame({"query_id": q, key: ids, "score": scores}) for q, ids, scores in found if len(ids)]
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], key: [], "score": []}, dtype="int64")
 
-    # Every block of queries meets every block of candidates once.
+    # Every block of queries meets every block of candidates once. Rows of one id share a block.
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
     pair = lambda df, own, other, n_own, n_other: df.withColumn(own, block(n_own)).withColumn(
         other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long")))
@@ -113,6 +151,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10, key: str = "ve
         .groupBy("b", "q")
         .cogroup(pair(asked, "q", "b", n_query_blocks, n_blocks).groupBy("b", "q"))
         .applyInPandas(search, f"query_id long, {key} long, score long")
+        .groupBy("query_id", key).agg(F.max("score").alias("score"))
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", key, "score")

@@ -130,6 +130,27 @@ def test_top_k_matches_brute_force(spark, size):
     assert found == expected
 
 
+def test_top_k_over_several_blocks_counts_repeated_ids_once(spark):
+    rng = random.Random(8)
+    rows = [(i % 640, [rng.randint(-9, 9) for _ in range(6)]) for i in range(700)]  # some ids have two vectors
+    rows += rows[:100] + [(None, [9] * 6), (3, None)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(7)
+    asked = table.where("vec_id % 20 = 0")
+    found = {tuple(r) for r in topk.top_k(table, asked, k=5, candidate_block=90, query_block=7).collect()}
+    scores = {}
+    usable = [(i, v) for i, v in rows if i is not None and v is not None]
+    for q, query in usable:
+        for i, vector in usable:
+            if q % 20 == 0 and i != q:
+                score = sum(a * b for a, b in zip(query, vector))
+                scores[q, i] = max(score, scores.get((q, i), score))
+    expected = set()
+    for q in range(0, 640, 20):
+        best = sorted((-score, i) for (of, i), score in scores.items() if of == q)[:5]
+        expected |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
+    assert found == expected
+
+
 def test_urls_and_rules(spark):
     urls = [
         (0, "HTTPS://WWW.Example.com/en/x?q=/", "www.example.com", "/en/x", "www.example.com/en/", "allow"),
