@@ -7,9 +7,11 @@ an exact binomial test must show that the cutoff rejects less than an allowed
 share of good documents. A lower cutoff rejects all that a higher one does, so
 testing from the highest down needs no share of the error per cutoff; only the
 strata share it (Bonferroni), and the guarantee holds for all of them at once.
-Strata with too few labels for a proof are pooled: they get one cutoff, proven
-on their good documents taken together. If these are too few as well, the pool
-keeps its documents.
+Strata with too few labels for a proof are pooled: one cutoff is proven on their
+good documents taken together, so the guarantee holds for the pool as a whole, not
+for each of its strata. A stratum takes that cutoff only if its own good labels bear it
+out, that is, if no more than the allowed share of them would be rejected. The others,
+and strata without any labels, keep all documents that pass the fixed rules.
 
 Null text counts as empty and fails the length rule. A null stratum is a
 stratum of its own. Copies of a document id are judged one by one; a document
@@ -118,13 +120,13 @@ def score() -> Column:
 
 
 def cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
-    """(stratum, pooled, cutoff): the lowest score to reject, null if none is proven.
+    """(stratum, cutoff): the lowest score to reject in each stratum that has a cutoff.
 
-    ``labelled`` holds stratum, good (boolean) and score. The row with pooled set is
-    for all strata without a row of their own. Of the good documents of each row, at
-    most ``max_false_rejection`` are rejected, except with probability ``error`` for
-    all rows together. Of the proven cutoffs, the one that rejects the most bad
-    documents beyond the good ones is taken, and the lowest of equals.
+    ``labelled`` holds stratum, good (boolean) and score. Of the good documents of each
+    stratum that stands alone, and of the pool, at most ``max_false_rejection`` are
+    rejected, except with probability ``error`` for all of these together. Of the
+    proven cutoffs, the one that rejects the most bad documents beyond the good ones is
+    taken, and the lowest of equals.
     """
     scores = range(1, max(len(steps) for _, steps in MEASURES.values()) + 1)
     rejected = lambda good, c: F.count_if(good & (F.col("score") >= c))
@@ -153,7 +155,12 @@ def cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, error: float
 
     useful = (F.col("chance") <= error / F.col("tests")) & (F.col("bad") > F.col("k"))
     best = F.max(F.when(useful, F.struct((F.col("bad") - F.col("k")).alias("gain"), (-F.col("cutoff")).alias("low"))))
-    return tested.withColumn("chance", chance("k", "n")).groupBy("stratum", "pooled").agg((-best["low"]).alias("cutoff"))
+    chosen = tested.withColumn("chance", chance("k", "n")).groupBy("stratum", "pooled").agg((-best["low"]).alias("cutoff"))
+    chosen = stored(chosen.where("cutoff IS NOT NULL"), "proven-cutoffs")
+    # The pool's cutoff, where the stratum's own good labels bear it out.
+    trials = counted.where("pooled").select("stratum", "n", F.inline("trials"))
+    borne_out = trials.where(F.col("k") <= max_false_rejection * F.col("n")).join(chosen.where("pooled").select("cutoff"), "cutoff")
+    return chosen.where("NOT pooled").select("stratum", "cutoff").union(borne_out.select("stratum", "cutoff"))
 
 
 def judge(
@@ -169,12 +176,13 @@ def judge(
     measured = measured.withColumns({"base_failed": fails_base_rules(), "score": score()})
     good = labels.where(F.col("quality").isNotNull()).groupBy(key).agg((F.min("quality") == 1).alias("good"))
     labelled = measured.where(~F.col("base_failed")).join(good, key)
-    chosen = stored(cutoffs(labelled.select(F.col(stratum).alias("stratum"), "good", "score"), max_false_rejection), "quality-cutoffs")
-    own = chosen.where("NOT pooled").select("stratum", F.struct("cutoff").alias("own"))
-    pool = chosen.where("pooled").agg(F.max("cutoff").alias("pool"))  # one row
-    cutoff = F.when(F.col("own").isNotNull(), F.col("own.cutoff")).otherwise(F.col("pool"))
-    return measured.join(F.broadcast(own), F.col(stratum).eqNullSafe(F.col("stratum")), "left").crossJoin(F.broadcast(pool)).select(
-        key, *also, *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(F.col("score") >= cutoff, F.lit(False))).alias("kept")
+    chosen = cutoffs(labelled.select(F.col(stratum).alias("stratum"), "good", "score"), max_false_rejection)
+    # One row per stratum; the planner broadcasts the stored table if it is small.
+    chosen = stored(chosen, "quality-cutoffs").withColumnRenamed("stratum", "cutoff_of")
+    judged = measured.join(chosen, F.col(stratum).eqNullSafe(F.col("cutoff_of")), "left")
+    return judged.select(
+        key, *also, *COUNTS, "base_failed",
+        (~F.col("base_failed") & ~F.coalesce(F.col("score") >= F.col("cutoff"), F.lit(False))).alias("kept"),
     )
 
 

@@ -72,7 +72,19 @@ def test_languages_with_few_labels_get_cutoffs(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(600)], "doc_id long, quality int")
     kept = {r.doc_id for r in quality_rules.judge(docs, labels).where("kept").collect()}
-    assert kept == {i for i in range(len(rows)) if i % 10}
+    # Nothing is known of the language without labels, so it keeps all.
+    assert kept == {i for i in range(len(rows)) if i % 10 or i >= 600}
+
+
+def test_own_labels_overrule_the_pooled_cutoff(spark):
+    # Made-up texts: in rare languages marks mean a bad text, but "odd" writes them in good texts too.
+    langs = [f"r{i % 20}" for i in range(600)] + ["odd"] * 3
+    marked = lambda i: i % 10 == 0 or i >= 600
+    rows = [(i, " ".join(f"w{i}x{k}" + "%%%" * marked(i) for k in range(60)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0 or i >= 600)) for i in range(603)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge(docs, labels).where("kept").collect()}
+    assert kept == {i for i in range(603) if i % 10 or i >= 600}
 
 
 def test_judge_handles_odd_and_empty_tables(spark):
