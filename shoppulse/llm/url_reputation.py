@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.llm.text_arrays import stored
+
 # (verdict, host, path): the rule holds for the host and all below it, if the path starts so.
 RULES = [
     ("allow", "com", "/"),
@@ -27,6 +29,12 @@ RULES = [
 ]
 # Second-level suffixes under which domains are registered, as in example.co.uk.
 SECOND_LEVEL = ["co", "com", "org", "net", "gov", "edu", "ac"]
+# Suffixes of two labels or more under which anyone can have a host of their own.
+SHARED_SUFFIXES = [
+    "appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "firebaseapp.com", "fly.dev", "github.io",
+    "gitlab.io", "herokuapp.com", "netlify.app", "onrender.com", "pages.dev", "readthedocs.io", "s3.amazonaws.com",
+    "tumblr.com", "vercel.app", "web.app", "weebly.com", "wixsite.com", "wordpress.com", "workers.dev",
+]
 MAX_BAD_SHARE = 0.5
 # Standard deviations between the posterior's mean and its lower bound (one-sided 97.5 %).
 BOUND = 1.96
@@ -50,13 +58,20 @@ def first_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def levels(host: Column) -> tuple[Column, Column]:
-    """(registered domain, suffix) of a host name."""
-    labels = F.split(host, r"\.")
+def levels(host: Column, suffixes: list[str] = SHARED_SUFFIXES) -> tuple[Column, Column]:
+    """(registered domain, suffix) of a host name, whose port and user name don't matter.
+
+    The suffix is the last label, or the longest of ``suffixes`` that the name ends with, or
+    two labels such as co.uk. A public suffix list can be given as ``suffixes``.
+    """
+    labels = F.split(F.regexp_replace(host, r"^.*@|:[0-9]*$", ""), r"\.")
     n = F.size(labels)
+    tail = lambda size: F.array_join(F.slice(labels, F.greatest(n - size + 1, F.lit(1)), size), ".")
     second = (n > 2) & (F.length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(SECOND_LEVEL)
     depth = F.when(second, 2).otherwise(1)
-    tail = lambda size: F.array_join(F.slice(labels, F.greatest(n - size + 1, F.lit(1)), size), ".")
+    for size in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        known = [suffix for suffix in suffixes if suffix.count(".") + 1 == size]
+        depth = F.when((n >= size) & tail(size).isin(known), size).otherwise(depth)
     return tail(depth + 1), tail(depth)
 
 
@@ -83,9 +98,9 @@ def shrunk(level: DataFrame, above: DataFrame, name: str, parent: str) -> DataFr
     )
 
 
-def host_reputation(hosts: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, suffixes: list[str] = SHARED_SUFFIXES) -> DataFrame:
     """(host, bad_share, lower_bound) from one row per host: host, n labelled pages, bad among them."""
-    domain, suffix = levels(F.col("host"))
+    domain, suffix = levels(F.col("host"), suffixes)
     hosts = hosts.select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "bad")
     totals = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*totals)
@@ -105,12 +120,14 @@ def document_of(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, key: str = "page_id", rules: list[tuple[str, str, str]] = RULES, label_key: str | None = None
+    pages: DataFrame, outcomes: DataFrame, key: str = "page_id", rules: list[tuple[str, str, str]] = RULES,
+    label_key: str | None = None, suffixes: list[str] = SHARED_SUFFIXES,
 ) -> DataFrame:
     """``key``, host, path, rule, verdict, bad_share and lower_bound of every page.
 
     ``outcomes`` holds bad (0 or 1) of the labelled pages by ``label_key``, a column
-    of ``pages`` that several may share or lack (default: ``key``).
+    of ``pages`` that several may share or lack (default: ``key``). Hosts under different
+    names below one of ``suffixes`` belong to different owners.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select(key, host.alias("host"), path.alias("path"))
@@ -121,9 +138,10 @@ def judge_urls(
     hosts = found.unionByName(parts.select("host"), allowMissingColumns=True).groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
+    hosts = stored(hosts, "host-outcomes")  # each level above is summed from it
     rule, verdict = first_rule(rules)
     own = F.when(F.col("lower_bound") > MAX_BAD_SHARE, F.lit("block")).otherwise(F.lit("allow"))
-    return parts.join(host_reputation(hosts), "host", "left").select(
+    return parts.join(host_reputation(hosts, suffixes), "host", "left").select(
         key, "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "bad_share", "lower_bound"
     )
 

@@ -168,6 +168,20 @@ def test_urls_and_rules(spark):
         assert sorted((r.page_id, r.host, r.path, r.rule, r.verdict) for r in found) == [(u[0], *u[2:]) for u in urls]
 
 
+def test_registered_domains(spark):
+    names = {
+        "a.b.example.com": ("example.com", "com"), "example.com:8080": ("example.com", "com"), "u:p@x.org": ("x.org", "org"),
+        "www.shop.co.uk": ("shop.co.uk", "co.uk"), "docs.me.github.io": ("me.github.io", "github.io"),
+        "github.io": ("github.io", "github.io"), "b.s3.amazonaws.com": ("b.s3.amazonaws.com", "s3.amazonaws.com"),
+        "localhost": ("localhost", "localhost"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(name,) for name in names], "host string")
+    found = hosts.select("host", *url_reputation.levels(F.col("host"))).collect()
+    assert {host: (domain, suffix) for host, domain, suffix in found} == names
+    ((domain, _),) = hosts.where("host LIKE 'docs%'").select(*url_reputation.levels(F.col("host"), [])).collect()
+    assert domain == "github.io"
+
+
 def test_only_hosts_proven_bad_are_blocked(spark):
     # Made-up outcomes: one host with many bad pages, one with a single bad page, one good.
     hosts = ["bad.a.org"] * 200 + ["rare.b.org"] + ["good.c.org"] * 200
