@@ -4,14 +4,14 @@ A line is the set of its words. Two lines match when their sets have a Jaccard
 similarity of 0.8 or more. A line goes if a line before it matches, be it in a
 document with a smaller id or higher up in its own. Lines without a word stay.
 
-The join is exact. Words are ordered from rare to frequent, so that matching lines
-must share one of their first words (prefix filter). The place of that word in
-both lines bounds what they can still share (positional filter), and so do their
-sizes (length filter). A 64-bit sketch, which flips one bit for each word, bounds from
-below how many words differ. What is left is checked on the full sets. Frequencies
-come from a table of fixed size.
-
-Lines with equal sets are one, whatever their number. Lines that share a word are
+The join is exact. Words are ordered from rare to frequent. Matching lines differ in so
+few words that, near the start of that order, two words follow each other in both (prefix
+filter on pairs of words). Unrelated lines hardly ever share such a pair, so the lines to
+compare grow with the corpus and not with its square. Sizes and 64-bit sketches, which
+flip one bit for each word, bound from below how many words differ. What is left is
+checked on the full sets. Frequencies come from a table of fixed size.
+
+Lines with equal sets are one, whatever their number. Lines that share a pair of words are
 first compared with the earliest of them only, which settles most copies; just
 the lines that this leaves are compared with all earlier ones.
 
@@ -27,13 +27,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.text_arrays import stored
+from shoppulse.llm.text_arrays import stored, stored_at
+from shoppulse.session import new_run_dir
+from shoppulse.sinks.storage import delete_own
 
 PERCENT = 80
 # Buckets in which word frequencies are counted.
 BUCKETS = 1 << 17
-# Shared words are looked up in so many passes, each freeing its disk before the next.
-PASSES = 4
+# Shared pairs of words are looked up in so many passes, each freeing its disk before the next.
+PASSES = 2
+# Lines of so many words get four sketches, as one no longer tells them apart.
+LONG = 80
 KEY = ["id", "tag"]
 
 
@@ -68,27 +72,23 @@ def sketch(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def can_match(a: str, b: str) -> Column:
-    """Whether two lines that share a word may match, by their sizes, the word's places and their sketches."""
-    size, place = (lambda s: F.col(f"{s}.size")), (lambda s: F.col(f"{s}.place"))
-    after = F.least(size(a) - place(a), size(b) - place(b))
-    before = F.least(place(a), place(b))
-    most = F.least(after + before, size(a), size(b))
-    both = size(a) + size(b)
-    differ = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
-    return (100 * most >= PERCENT * (both - most)) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both)
-
-
 def sketches(words: Column) -> Column:
-    """Four sketches, each of the words that fall to it; they also tell long lines apart."""
+    """The sketch of a short line; for a long one, four sketches, each of the words that fall to it."""
     part = lambda i: F.filter(words, lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3)) == i)
-    return F.array(*[sketch(part(i)) for i in range(4)])
+    return F.when(F.size(words) < LONG, F.array(sketch(words))).otherwise(F.array(*[sketch(part(i)) for i in range(4)]))
 
 
 def may_match(a: str, b: str) -> Column:
-    """Whether two lines may match by their four sketches."""
-    differ = sum(F.bit_count(F.col(f"{a}.sketches")[i].bitwiseXOR(F.col(f"{b}.sketches")[i])) for i in range(4))
-    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    """Whether two lines may match by their sizes and sketches."""
+    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+    flips = [F.coalesce(F.get(f"{a}.sketches", F.lit(i)), F.lit(0)).bitwiseXOR(
+        F.coalesce(F.get(f"{b}.sketches", F.lit(i)), F.lit(0))) for i in range(4)]
+    # The four sketches of a long line add up to the one that a short line has.
+    differ = F.when(F.least(size, other) < LONG, F.bit_count(reduce(Column.bitwiseXOR, flips))).otherwise(
+        reduce(Column.__add__, [F.bit_count(flip) for flip in flips])
+    )
+    alike = 100 * F.least(size, other) >= PERCENT * F.greatest(size, other)
+    return alike & ((100 + PERCENT) * differ <= (100 - PERCENT) * (size + other))
 
 
 def match(a: str, b: str) -> Column:
@@ -97,38 +97,39 @@ def match(a: str, b: str) -> Column:
     return 100 * shared >= PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size") - shared)
 
 
-def rare_words(heads: DataFrame, part: int) -> DataFrame:
-    """(word, line) for each of the lines' first words in one of the passes.
+def first_words(words: Column) -> Column:
+    """The words whose pairs of neighbours hold one that every matching line has as well.
 
-    These rows are many, so they hold numbers only.
+    Let a line of n words match another. Each word that only one of them has parts at most
+    one pair of neighbours that both have. The first pair left whole starts no later than
+    twice the line's own such words plus the other's, which is at most 2 * (1 - 0.8) * n.
+    Sets of fewer than 4 words match equal ones only.
     """
-    words = heads.select("at.id", "node", "size", "sketch", F.posexplode("first_words").alias("place", "word"))
-    mine = words.where(F.pmod("word", F.lit(PASSES)) == part)
-    return mine.select("word", F.struct("id", "node", "size", "place", "sketch").alias("line"))
+    n = F.size(words)
+    most = F.floor(n * (2 * (100 - PERCENT)) / 100).cast("int") + 2
+    return F.transform(F.slice(words, 1, F.when(n < 4, 0).otherwise(most)), lambda word: F.hash(word))
 
 
-def pairs_with_earliest(lines: DataFrame) -> DataFrame:
-    """Each line with the earliest line that shares a word, if they may match."""
-    earliest = lines.groupBy("word").agg(F.min("line").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = lines.withColumnRenamed("line", "a").join(earliest, "word")
-    return pairs.where((F.col("a.node") != F.col("b.node")) & can_match("a", "b")).select("a.node", F.col("b.node").alias("other"))
+def neighbours(words: Column) -> Column:
+    """Each two words that follow each other, as one number."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    both = lambda a, b: F.shiftleft(a.cast("long"), 32).bitwiseOR(b.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), both)
 
 
-def pairs_with_earlier(left: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each of the lines ``left`` with all earlier lines that share a word and may match."""
-    pairs = left.withColumnRenamed("line", "a").join(lines.withColumnRenamed("line", "b"), "word")
-    earlier = (F.col("a.id") >= F.col("b.id")) & (F.col("a.node") != F.col("b.node"))
-    return pairs.where(earlier & can_match("a", "b")).select("a.node", F.col("b.node").alias("other"))
+def sharing(heads: DataFrame, part: int) -> DataFrame:
+    """(pair, id, node, first, n) for each pair of words in one of the passes that n > 1 lines share.
 
-
-def in_turn(parts: list[DataFrame], name: str) -> DataFrame:
-    """The union of ``parts``, each stored before the next is computed."""
-    return reduce(DataFrame.union, [stored(part.distinct(), name) for part in parts])
+    ``first`` is the earliest of these lines. These rows are many, so they hold numbers only.
+    """
+    pairs = heads.select(F.col("at.id").alias("id"), "node", F.explode(neighbours(F.col("first_words"))).alias("pair"))
+    pairs = pairs.where(F.pmod("pair", F.lit(PASSES)) == part).repartition("pair")
+    groups = pairs.groupBy("pair").agg(F.min_by("node", "id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return pairs.join(groups.hint("shuffle_hash"), "pair")
 
 
-def matching(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Column) -> DataFrame:
-    """The later line of each of the pairs (node, other) whose full sets are similar enough."""
-    pairs = stored(pairs.distinct(), "line-pairs")
+def word_sets(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Column) -> DataFrame:
+    """(node, at, size, words) of the lines in ``pairs`` (node, other), read from their documents again."""
     asked = pairs.select("node").union(pairs.select("other")).distinct().join(heads.select("node", "at"), "node")
     texts = (
         asked.groupBy("at.id", "at.tag").agg(F.collect_list(F.struct("node", "at")).alias("asked"))
@@ -137,42 +138,62 @@ def matching(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Colum
             a["node"].alias("node"), a["at"].alias("at"), F.get("lines", a["at"]["line_no"]).alias("line")
         ))))
     )
-    sets = as_sets(texts.dropDuplicates(["node"]), classes).withColumn("size", F.size("words"))
-    sets = stored(sets.withColumn("sketches", sketches(F.col("words"))), "word-sets")
-    # Sketches first: most pairs fall there, and only the others fetch their words.
-    for column, alike in (("sketches", may_match), ("words", match)):
-        lines = sets.select("node", F.struct("at", "size", column).alias("a"))
-        pairs = pairs.select("node", "other").join(lines, "node").join(
-            lines.select(F.col("node").alias("other"), F.col("a").alias("b")), "other"
-        ).where(alike("a", "b"))
+    return as_sets(texts.dropDuplicates(["node"]), classes).withColumn("size", F.size("words"))
+
+
+def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The later line of each of the pairs (node, other) whose full sets are similar enough."""
+    lines = sets.select("node", F.struct("at", "size", "words").alias("a"))
+    alike = pairs.join(lines, "node").join(
+        lines.select(F.col("node").alias("other"), F.col("a").alias("b")), "other"
+    ).where(match("a", "b"))
     later = F.when(F.col("a.at") > F.col("b.at"), F.col("node")).otherwise(F.col("other"))
-    return stored(pairs.select(later.alias("node")).distinct(), "matched-lines")
+    return alike.select(later.alias("node")).distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(id, tag, line) of the lines to remove from ``docs`` (id, tag, text)."""
+def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
+    """(id, tag, line_no) of the lines to remove from ``docs`` (id, tag, text).
+
+    Tables that the work needs on the way are written to ``folder``.
+    """
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return stored_at(df, f"{folder}/{name}")
+
     split = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
     classes = frequencies(docs)
-    first_words = F.slice("words", 1, F.size("words") - F.ceil(F.size("words") * PERCENT / 100).cast("int") + 1)
+    words = F.col("words")
     sets = as_sets(split, classes).select(
         F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"), F.size("words").alias("size"),
-        sketch(F.col("words")).alias("sketch"), F.transform(first_words, lambda word: F.hash(word)).alias("first_words"),
+        sketches(words).alias("sketches"), first_words(words).alias("first_words"),
     )
-    lines = stored(sets, "lines")
+    lines = kept(sets, "lines")
     # One row for each distinct set of words: where it stands first.
-    heads = stored(
-        lines.groupBy("node").agg(F.min(F.struct("at", "size", "sketch", "first_words")).alias("h")).select("node", "h.*"),
-        "line-sets",
+    heads = kept(
+        lines.groupBy("node").agg(F.min(F.struct("at", "size", "sketches", "first_words")).alias("h")).select("node", "h.*"),
+        "heads",
     )
-    near = [pairs_with_earliest(rare_words(heads, part)) for part in range(PASSES)]
-    settled = matching(in_turn(near, "near-earliest"), heads, docs, classes)
-    left = stored(heads.join(settled, "node", "left_anti"), "unsettled")
-    near = [pairs_with_earlier(rare_words(left, part), rare_words(heads, part)) for part in range(PASSES)]
-    found = matching(in_turn(near, "near-earlier"), heads, docs, classes).union(settled).distinct()
+    places = kept(lines.select("at", "node"), "places")
+    delete_own(docs.sparkSession, f"{folder}/lines")
+    shared = reduce(DataFrame.union, [kept(sharing(heads, part), f"sharing-{part}") for part in range(PASSES)])
+    known = heads.select("node", F.struct("size", "sketches").alias("a"))
+    shared = kept(shared.join(known, "node"), "shared")
+
+    earliest = shared.where("node != first").select("node", F.col("first").alias("other"), "a").dropDuplicates(["node", "other"])
+    firsts = known.select(F.col("node").alias("other"), F.col("a").alias("b"))
+    near = kept(earliest.join(firsts, "other").where(may_match("a", "b")).select("node", "other"), "near-earliest")
+    settled = kept(matching(near, kept(word_sets(near, heads, docs, classes), "earliest-words")), "settled")
+
+    several = shared.where("n > 2")
+    left = several.where("node != first").join(settled, "node", "left_anti")
+    others = several.select("pair", F.col("id").alias("other_id"), F.col("node").alias("other"), F.col("a").alias("b"))
+    earlier = (F.col("id") >= F.col("other_id")) & (F.col("node") != F.col("other")) & (F.col("first") != F.col("other"))
+    near = left.join(others, (left["pair"] == others["pair"]) & earlier & may_match("a", "b"))
+    near = kept(near.select("node", "other").distinct(), "near-earlier")
+    found = matching(near, kept(word_sets(near, heads, docs, classes), "earlier-words")).union(settled).distinct()
 
     # All lines of a matched set go; of the others, all but the first.
     return (
-        lines.select("at", "node").join(heads.select("node", F.col("at").alias("first")), "node")
+        places.join(heads.select("node", F.col("at").alias("first")), "node")
         .join(found.withColumn("matched", F.lit(True)), "node", "left")
         .where(F.col("matched") | (F.col("at") != F.col("first"))).select("at.*")
     )
@@ -188,8 +209,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     others = "\t\x0b\x0c\r"
     found = reduce(Column.__or__, [F.contains("text", F.lit(c)) for c in others])
     spaced = F.when(found, F.translate("text", others, " " * len(others))).otherwise(F.col("text"))
-    gone = repeated_lines(named.select(*KEY, spaced.alias("text"))).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
-    gone = stored(gone, "repeated-lines")
+    folder = new_run_dir(docs.sparkSession, "line-dedup")
+    gone = repeated_lines(named.select(*KEY, spaced.alias("text")), folder)
+    gone = stored(gone.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone")), "repeated-lines")
+    delete_own(docs.sparkSession, folder)
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)

@@ -59,10 +59,11 @@ def test_components_of_a_chain(spark):
     assert {r.node: r.component for r in connected(links).collect()} == {**{i: 0 for i in range(21)}, 30: 30, 31: 30}
 
 
-def test_line_dedup_matches_brute_force(spark):
+@pytest.mark.parametrize("sizes, edits", [((1, 4, 5, 12, 40), [0, 0, 1, 3]), ((76, 84, 92, 150), [0, 4, 6, 8, 15])])
+def test_line_dedup_matches_brute_force(spark, sizes, edits):
     rng = random.Random(6)
-    bases = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (1, 4, 5, 12, 40)]
-    texts = ["\n".join(" ".join(edited(rng, b, rng.choice([0, 0, 1, 3]))) for b in rng.choices(bases, k=4)) for _ in range(60)]
+    bases = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in sizes]
+    texts = ["\n".join(" ".join(edited(rng, b, rng.choice(edits))) for b in rng.choices(bases, k=4)) for _ in range(60)]
     texts += [None, "", "\n\n", "x  y\ny x", "a b c d"]
     earlier: list[set] = []
     for row in sorted(line_dedup.remove_repeated_lines(table(spark, texts)).collect(), key=lambda r: r.doc_id):
@@ -76,6 +77,18 @@ def test_line_dedup_matches_brute_force(spark):
     assert line_dedup.remove_repeated_lines(table(spark, [None]).limit(0)).count() == 0
 
 
+def test_lines_that_share_a_single_word_are_not_compared(spark):
+    lines = [" ".join(["shared", *(f"w{i}x{k}" for k in range(20))]) for i in range(50)]
+    lines += [lines[0] + " more"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    sets = line_dedup.as_sets(docs, line_dedup.frequencies(docs.withColumnRenamed("line", "text")))
+    heads = sets.select(
+        F.struct("id").alias("at"), F.xxhash64("words").alias("node"), line_dedup.first_words(F.col("words")).alias("first_words")
+    )
+    compared = {r.id for part in range(line_dedup.PASSES) for r in line_dedup.sharing(heads, part).collect()}
+    assert compared == {0, 50}
+
+
 def test_lines_apart_from_white_space_are_repeats(spark):
     line = "one two three four five"
     texts = [f"{line}\r\n\r\nx", f"first\r\n\r\n{line}\n" + line.replace(" ", "\t"), None, ""]
