@@ -65,6 +65,15 @@ def rejected_startup(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def text_of_rejected(classified: DataFrame) -> DataFrame:
+    """``classified`` with the landed text of rejected messages only.
+
+    The text is most of a message, and nothing reads it once the fields are parsed. A
+    cached batch without it takes a fraction of the memory.
+    """
+    return classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def parse_startup_logs(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     """Typed records of the valid messages."""
     return valid_startup(classify_startup(messages, tz))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from shoppulse.operators.orders import classify_orders
-from shoppulse.operators.startup import classify_startup
+from shoppulse.operators.startup import classify_startup, rejected_startup, text_of_rejected
 from shoppulse.schemas import TOPIC
 
 ARRIVAL = dt.datetime(2024, 1, 1)
@@ -36,3 +36,10 @@ def test_unusable_start_time_is_quarantined(spark, ts):
 
 def test_creation_time_ends_with_its_seconds(spark):
     assert reason(spark, classify_orders, ORDER.replace(":00:00", ":00:00\\n")) == "bad_create_time"
+
+
+def test_batches_keep_the_text_of_rejected_messages_only(spark):
+    landed = spark.createDataFrame([(0, 0, ARRIVAL, STARTUP), (0, 1, ARRIVAL, "[]")], TOPIC)
+    cached = text_of_rejected(classify_startup(landed))
+    assert {(r.kafka_offset, r.mid, r.value) for r in cached.collect()} == {(0, "m1", None), (1, None, "[]")}
+    assert [(r.value, r.reason) for r in rejected_startup(cached).collect()] == [("[]", "malformed")]
