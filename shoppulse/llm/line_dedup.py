@@ -5,15 +5,16 @@ similarity of 0.8 or more. A line goes if a line before it matches, be it in a
 document with a smaller id or higher up in its own. Lines without a word stay.
 
 The join is exact. Words are ordered from rare to frequent. Matching lines differ in so
-few words that, near the start of that order, two words follow each other in both (prefix
-filter on pairs of words). Unrelated lines hardly ever share such a pair, so the lines to
-compare grow with the corpus and not with its square. Sizes and 64-bit sketches, which
-flip one bit for each word, bound from below how many words differ. What is left is
-checked on the full sets. Frequencies come from a table of fixed size.
+few words that, near the start of that order, three words follow each other in both (prefix
+filter on runs of words). Short lines match only if one is the other with a word more, so
+their sets are looked up whole and with one word left out. Unrelated lines hardly ever
+share such a key, so the lines to compare are near copies, and their number grows with the
+corpus and not with its square. They are compared by their full sets. Frequencies come
+from a table of fixed size.
 
-Lines with equal sets are one, whatever their number. Lines that share a pair of words are
-first compared with the earliest of them only, which settles most copies; just
-the lines that this leaves are compared with all earlier ones.
+Lines with equal sets are one, whatever their number. Lines that share a key are
+first compared with the earliest of them only, which settles most copies. The lines that
+this leaves are compared with earlier ones until one matches.
 
 Words are what spaces separate. A null text stays null; a text that loses all its
 lines becomes empty. Rows with the same id are told apart by their text; equal rows
@@ -34,10 +35,11 @@ from shoppulse.sinks.storage import delete_own
 PERCENT = 80
 # Buckets in which word frequencies are counted.
 BUCKETS = 1 << 17
-# Shared pairs of words are looked up in so many passes, each freeing its disk before the next.
+# Shared keys are looked up in so many passes, each freeing its disk before the next.
 PASSES = 2
-# Lines of so many words get four sketches, as one no longer tells them apart.
-LONG = 80
+# Words in a run, and the most words of a line that is short for that.
+RUN = 3
+SHORT = 6
 KEY = ["id", "tag"]
 
 
@@ -46,109 +48,89 @@ def words_of(line: Column) -> Column:
 
 
 def frequencies(texts: DataFrame) -> Column:
-    """An array constant: for each bucket of words, a frequency class from 0 to some hundreds."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(F.split("line", " ")).alias("word")).where("word != ''")
+    """An array constant: for each bucket of words, a frequency class from 0 to some hundreds, times 2**53."""
+    words = texts.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")).where("word != ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).count()
     classes = ["0"] * BUCKETS
     for row in counts.select("bucket", F.floor(F.log2("count") * 16).alias("class")).collect():  # BUCKETS rows at most
-        classes[row["bucket"]] = str(row["class"])
+        classes[row["bucket"]] = str(row["class"] << 53)
     return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
 
+def hashes_of(line: Column) -> Column:
+    """The distinct words of a line, hashed."""
+    return F.array_distinct(F.transform(words_of(line), lambda word: F.xxhash64(word)))
+
+
 def as_sets(lines: DataFrame, classes: Column) -> DataFrame:
     """``lines`` with words: their distinct words as sorted numbers, rare ones first."""
     def number(hashed: Column) -> Column:
         known = F.get(classes, hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
-        return F.shiftleft(known, 53).bitwiseOR(F.shiftrightunsigned(hashed, 11))
-
-    hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
-    return lines.withColumn("words", F.sort_array(F.transform(hashes, number))).drop("line")
-
-
-def sketch(words: Column) -> Column:
-    """One bit flipped for each word: sketches differ in no more bits than sets do in words."""
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
-
+        return known.bitwiseOR(F.shiftrightunsigned(hashed, 11))
 
-def sketches(words: Column) -> Column:
-    """The sketch of a short line; for a long one, four sketches, each of the words that fall to it."""
-    part = lambda i: F.filter(words, lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(3)) == i)
-    return F.when(F.size(words) < LONG, F.array(sketch(words))).otherwise(F.array(*[sketch(part(i)) for i in range(4)]))
+    return lines.withColumn("words", F.sort_array(F.transform(hashes_of(F.col("line")), number))).drop("line")
 
 
-def may_match(a: str, b: str) -> Column:
-    """Whether two lines may match by their sizes and sketches."""
-    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
-    flips = [F.coalesce(F.get(f"{a}.sketches", F.lit(i)), F.lit(0)).bitwiseXOR(
-        F.coalesce(F.get(f"{b}.sketches", F.lit(i)), F.lit(0))) for i in range(4)]
-    # The four sketches of a long line add up to the one that a short line has.
-    differ = F.when(F.least(size, other) < LONG, F.bit_count(reduce(Column.bitwiseXOR, flips))).otherwise(
-        reduce(Column.__add__, [F.bit_count(flip) for flip in flips])
-    )
-    alike = 100 * F.least(size, other) >= PERCENT * F.greatest(size, other)
-    return alike & ((100 + PERCENT) * differ <= (100 - PERCENT) * (size + other))
-
+def first_words(words: Column) -> Column:
+    """The words whose runs hold one that every matching line has as well.
 
-def match(a: str, b: str) -> Column:
-    """Whether two lines match by their words."""
-    shared = F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
-    return 100 * shared >= PERCENT * (F.col(f"{a}.size") + F.col(f"{b}.size") - shared)
+    Let a line of n words match another. Each word that only this line has parts at most
+    three runs, and each that only the other has two. The first run left whole starts no
+    later than three times the line's own such words plus twice the other's, which is at
+    most 3 * (1 - 0.8) * n. From 6 words on, a line has that many runs. Of a line of 4 to 6
+    words these are all its words. Shorter ones match only equal sets.
+    """
+    most = F.floor(F.size(words) * (RUN * (100 - PERCENT)) / 100).cast("int") + RUN
+    return F.transform(F.slice(words, 1, F.when(F.size(words) < 4, 0).otherwise(most)), lambda word: F.hash(word))
 
 
-def first_words(words: Column) -> Column:
-    """The words whose pairs of neighbours hold one that every matching line has as well.
+def short_keys(words: Column) -> Column:
+    """Keys of a line of up to 6 words: all of them, and all but each one.
 
-    Let a line of n words match another. Each word that only one of them has parts at most
-    one pair of neighbours that both have. The first pair left whole starts no later than
-    twice the line's own such words plus the other's, which is at most 2 * (1 - 0.8) * n.
-    Sets of fewer than 4 words match equal ones only.
+    A line of up to 5 words matches, besides equal sets, just those with one word more or less.
     """
-    n = F.size(words)
-    most = F.floor(n * (2 * (100 - PERCENT)) / 100).cast("int") + 2
-    return F.transform(F.slice(words, 1, F.when(n < 4, 0).otherwise(most)), lambda word: F.hash(word))
+    without = lambda i: F.xxhash64(F.concat(F.slice(words, 1, i - 1), F.slice(words, i + 1, SHORT)))
+    return F.transform(F.sequence(F.lit(1), F.size(words) + 1), without)
 
 
-def neighbours(words: Column) -> Column:
-    """Each two words that follow each other, as one number."""
-    n = F.greatest(F.size(words) - 1, F.lit(0))
-    both = lambda a, b: F.shiftleft(a.cast("long"), 32).bitwiseOR(b.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), both)
+def keys_of(heads: DataFrame) -> DataFrame:
+    """(key, id, node): every run of a line's first words as one number, and a short line's keys."""
+    line, n = [F.col("at.id").alias("id"), "node"], F.size("first_words")
+    run = F.xxhash64(*[F.get("first_words", F.col("i") + k) for k in range(RUN)])
+    starts = heads.where(n >= SHORT).select(*line, "first_words", F.explode(F.sequence(F.lit(0), n - RUN)).alias("i"))
+    short = heads.where(n.between(4, SHORT)).select(F.explode(short_keys(F.col("first_words"))).alias("key"), *line)
+    return starts.select(run.alias("key"), "id", "node").union(short)
 
 
 def sharing(heads: DataFrame, part: int) -> DataFrame:
-    """(pair, id, node, first, n) for each pair of words in one of the passes that n > 1 lines share.
+    """(key, id, node, first, n) for each key in one of the passes that n > 1 lines share.
 
-    ``first`` is the earliest of these lines. These rows are many, so they hold numbers only.
+    ``first`` is the earliest of these lines.
     """
-    pairs = heads.select(F.col("at.id").alias("id"), "node", F.explode(neighbours(F.col("first_words"))).alias("pair"))
-    pairs = pairs.where(F.pmod("pair", F.lit(PASSES)) == part).repartition("pair")
-    groups = pairs.groupBy("pair").agg(F.min_by("node", "id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return pairs.join(groups.hint("shuffle_hash"), "pair")
+    keys = keys_of(heads).where(F.pmod("key", F.lit(PASSES)) == part).repartition("key")
+    groups = keys.groupBy("key").agg(F.min_by("node", "id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return keys.join(groups.hint("shuffle_hash"), "key")
 
 
-def word_sets(pairs: DataFrame, heads: DataFrame, docs: DataFrame, classes: Column) -> DataFrame:
-    """(node, at, size, words) of the lines in ``pairs`` (node, other), read from their documents again."""
-    asked = pairs.select("node").union(pairs.select("other")).distinct().join(heads.select("node", "at"), "node")
+def word_sets(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, at, size, words) of the lines ``asked`` for (node), read from their documents again."""
     texts = (
-        asked.groupBy("at.id", "at.tag").agg(F.collect_list(F.struct("node", "at")).alias("asked"))
+        asked.join(heads.select("node", "at"), "node")
+        .groupBy("at.id", "at.tag").agg(F.collect_list(F.struct("node", "at")).alias("asked"))
         .join(docs, KEY).withColumn("lines", F.split("text", "\n"))
         .select(F.inline(F.transform("asked", lambda a: F.struct(
             a["node"].alias("node"), a["at"].alias("at"), F.get("lines", a["at"]["line_no"]).alias("line")
         ))))
     )
-    return as_sets(texts.dropDuplicates(["node"]), classes).withColumn("size", F.size("words"))
+    sets = texts.dropDuplicates(["node"]).select("node", "at", hashes_of(F.col("line")).alias("words"))
+    return sets.withColumn("size", F.size("words"))
 
 
-def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The later line of each of the pairs (node, other) whose full sets are similar enough."""
-    lines = sets.select("node", F.struct("at", "size", "words").alias("a"))
-    alike = pairs.join(lines, "node").join(
-        lines.select(F.col("node").alias("other"), F.col("a").alias("b")), "other"
-    ).where(match("a", "b"))
-    later = F.when(F.col("a.at") > F.col("b.at"), F.col("node")).otherwise(F.col("other"))
-    return alike.select(later.alias("node")).distinct()
+def match(a: str, b: str) -> Column:
+    """Whether two lines match by their words."""
+    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+    shared = F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
+    return (100 * F.least(size, other) >= PERCENT * F.greatest(size, other)) & (100 * shared >= PERCENT * (size + other - shared))
 
 
 def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
@@ -163,33 +145,31 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     classes = frequencies(docs)
     words = F.col("words")
     sets = as_sets(split, classes).select(
-        F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"), F.size("words").alias("size"),
-        sketches(words).alias("sketches"), first_words(words).alias("first_words"),
+        F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"),
+        first_words(words).alias("first_words"),
     )
     lines = kept(sets, "lines")
     # One row for each distinct set of words: where it stands first.
-    heads = kept(
-        lines.groupBy("node").agg(F.min(F.struct("at", "size", "sketches", "first_words")).alias("h")).select("node", "h.*"),
-        "heads",
-    )
+    heads = kept(lines.groupBy("node").agg(F.min(F.struct("at", "first_words")).alias("h")).select("node", "h.*"), "heads")
     places = kept(lines.select("at", "node"), "places")
     delete_own(docs.sparkSession, f"{folder}/lines")
     shared = reduce(DataFrame.union, [kept(sharing(heads, part), f"sharing-{part}") for part in range(PASSES)])
-    known = heads.select("node", F.struct("size", "sketches").alias("a"))
-    shared = kept(shared.join(known, "node"), "shared")
-
-    earliest = shared.where("node != first").select("node", F.col("first").alias("other"), "a").dropDuplicates(["node", "other"])
-    firsts = known.select(F.col("node").alias("other"), F.col("a").alias("b"))
-    near = kept(earliest.join(firsts, "other").where(may_match("a", "b")).select("node", "other"), "near-earliest")
-    settled = kept(matching(near, kept(word_sets(near, heads, docs, classes), "earliest-words")), "settled")
-
-    several = shared.where("n > 2")
-    left = several.where("node != first").join(settled, "node", "left_anti")
-    others = several.select("pair", F.col("id").alias("other_id"), F.col("node").alias("other"), F.col("a").alias("b"))
-    earlier = (F.col("id") >= F.col("other_id")) & (F.col("node") != F.col("other")) & (F.col("first") != F.col("other"))
-    near = left.join(others, (left["pair"] == others["pair"]) & earlier & may_match("a", "b"))
-    near = kept(near.select("node", "other").distinct(), "near-earlier")
-    found = matching(near, kept(word_sets(near, heads, docs, classes), "earlier-words")).union(settled).distinct()
+    known = kept(word_sets(shared.select("node").distinct(), heads, docs), "words")
+    known = known.select("node", F.struct("at", "size", "words").alias("a"))
+
+    earliest = shared.where("node != first").select("node", F.col("first").alias("other")).distinct()
+    alike = earliest.join(known, "node").join(known.select(F.col("node").alias("other"), F.col("a").alias("b")), "other")
+    later = F.when(F.col("a.at") > F.col("b.at"), F.col("node")).otherwise(F.col("other"))
+    settled = kept(alike.where(match("a", "b")).select(later.alias("node")).distinct(), "settled")
+
+    several = shared.where("n > 2").select("key", "node", "first")
+    left = kept(several.where("node != first").select("key", "node").join(settled, "node", "left_anti"), "left")
+    others = several.where("node != first").join(left.select("key").distinct(), "key", "left_semi")
+    others = others.select("key", "node").join(known, "node").select(F.col("key").alias("other_key"), F.col("a").alias("b"))
+    found = left.join(known, "node").join(
+        others, (F.col("key") == F.col("other_key")) & (F.col("a.at") > F.col("b.at")) & match("a", "b"), "left_semi"
+    )
+    found = found.select("node").union(settled).distinct()
 
     # All lines of a matched set go; of the others, all but the first.
     return (

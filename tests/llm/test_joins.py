@@ -89,6 +89,24 @@ def test_lines_that_share_a_single_word_are_not_compared(spark):
     assert compared == {0, 50}
 
 
+def test_lines_that_share_two_rare_words_are_not_compared(spark):
+    lines = [" ".join(["rare", "pair", *(f"w{i}x{k}" for k in range(20) for _ in range(60))]) for i in range(30)]
+    lines += [lines[0] + " more"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    sets = line_dedup.as_sets(docs, line_dedup.frequencies(docs.withColumnRenamed("line", "text")))
+    heads = sets.select(
+        F.struct("id").alias("at"), F.xxhash64("words").alias("node"), line_dedup.first_words(F.col("words")).alias("first_words")
+    )
+    compared = {r.id for part in range(line_dedup.PASSES) for r in line_dedup.sharing(heads, part).collect()}
+    assert compared == {0, 30}
+
+
+def test_short_lines_match_with_one_word_more(spark):
+    lines = ["a b c d", "a b e c d", "a b c", "b c d", "f a b c d e", "a b c x", "g h i j k l", "l k i m h j g", "g h i j k n"]
+    found = line_dedup.remove_repeated_lines(table(spark, lines)).collect()
+    assert {r.doc_id for r in found if r.n_removed} == {1, 4, 7}
+
+
 def test_lines_apart_from_white_space_are_repeats(spark):
     line = "one two three four five"
     texts = [f"{line}\r\n\r\nx", f"first\r\n\r\n{line}\n" + line.replace(" ", "\t"), None, ""]
