@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.timeparts import arrival_window, utc_date_of
 from shoppulse.schemas import DEVICE_DAY_COLUMNS, STARTUP_TIE_FIELDS
+from shoppulse.sources.topics import MESSAGE_KEY
 
 DEVICE_DAY = ["mid", "log_date"]
+# Leading columns of the order of records, and the further columns that are kept.
+STREAMING_RULE = ["arrival_window"], ["log_hour", "arrival_ts"]
 
 
 def tie_order() -> list[Column]:
@@ -41,11 +44,15 @@ def _ordering(*leading: str) -> list[Column]:
 
 def _pick_first(records: DataFrame, leading: list[str], extra: list[str]) -> DataFrame:
     best = F.min(F.struct(*_ordering(*leading), *[F.col(c) for c in extra])).alias("_k")
-    kept = records.groupBy(*DEVICE_DAY).agg(best)
+    return _unpacked(records.groupBy(*DEVICE_DAY).agg(best), leading, extra)
+
+
+def _unpacked(kept: DataFrame, leading: list[str], extra: list[str], *also: Column) -> DataFrame:
+    """The kept record's columns, from its ordering struct ``_k``."""
     out = [F.col("mid")] + [F.col(f"_k.{n}").alias(n) for n in STARTUP_TIE_FIELDS]
     out += [F.col("_k.ts").alias("ts"), F.col("log_date"), F.col("_k.log_hour").alias("log_hour")]
     out += [F.col(f"_k.{c}").alias(c) for c in leading + [e for e in extra if e != "log_hour"]]
-    return kept.select(*out)
+    return kept.select(*out, *also)
 
 
 def first_per_device_day(records: DataFrame) -> DataFrame:
@@ -64,7 +71,40 @@ def first_seen_device_days(records: DataFrame) -> DataFrame:
     the kept record. Copies of a message arrive in later windows and so never
     beat the original.
     """
-    return _pick_first(with_arrival_window(records), ["arrival_window"], ["log_hour", "arrival_ts"])
+    return _pick_first(with_arrival_window(records), *STREAMING_RULE)
+
+
+def first_seen_and_rejected(classified: DataFrame) -> DataFrame:
+    """Kept records and rejected messages of ``classified``, found in one aggregation.
+
+    :func:`first_seen_part` and :func:`rejected_part` take them apart. The messages are
+    parsed once for both, and what is worth caching is this result: repeats are gone, and
+    its partitions do not depend on how large the landed files are.
+    """
+    leading, extra = STREAMING_RULE
+    valid = F.col("reason").isNull()
+    record = F.struct(*_ordering(*leading), *[F.col(c) for c in extra])
+    rows = with_arrival_window(classified).select(
+        *[F.when(valid, F.col(c)).alias(c) for c in DEVICE_DAY],
+        *[F.when(~valid, F.col(c)).alias(c) for c in MESSAGE_KEY],
+        F.when(valid, record).alias("_k"),
+        F.when(~valid, F.struct("arrival_ts", "value", "reason")).alias("_rejected"),
+    )
+    kept = rows.groupBy(*DEVICE_DAY, *MESSAGE_KEY).agg(F.min("_k").alias("_k"), F.min("_rejected").alias("_rejected"))
+    rejected = F.col("_rejected")
+    also = [rejected["arrival_ts"].alias("rejected_ts"), rejected["value"].alias("value"), rejected["reason"].alias("reason")]
+    return _unpacked(kept, leading, extra, *[F.col(c) for c in MESSAGE_KEY], *also)
+
+
+def first_seen_part(both: DataFrame) -> DataFrame:
+    """The rows of :func:`first_seen_device_days`."""
+    return both.where(F.col("reason").isNull()).drop(*MESSAGE_KEY, "rejected_ts", "value", "reason")
+
+
+def rejected_part(both: DataFrame) -> DataFrame:
+    """The rejected messages, each in its earliest copy."""
+    rejected = both.where(F.col("reason").isNotNull())
+    return rejected.select(*MESSAGE_KEY, F.col("rejected_ts").alias("arrival_ts"), "value", "reason")
 
 
 def first_windows(records: DataFrame) -> DataFrame:

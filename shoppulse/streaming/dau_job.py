@@ -26,8 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse.operators.dedup import first_seen_device_days
-from shoppulse.operators.startup import classify_startup, rejected_startup, text_of_rejected, valid_startup
+from shoppulse.operators.dedup import first_seen_and_rejected, first_seen_part, rejected_part
+from shoppulse.operators.startup import classify_startup
 from shoppulse.sinks.device_days import batch_dates, read_device_days, store_first_seen
 from shoppulse.sinks.first_days import update_first_days
 from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
@@ -47,15 +47,14 @@ def process_startup_batch(
 ) -> list:
     """Run one micro-batch; returns the dates it touched."""
     # Parsed once for both the quarantine and the kept rows.
-    classified = text_of_rejected(classify_startup(batch)).persist()
-    quarantine_batch(spark, rejected_startup(classified), quarantine_path, batch_id)
-    candidates = first_seen_device_days(valid_startup(classified)).persist()
+    both = first_seen_and_rejected(classify_startup(batch)).persist()
+    quarantine_batch(spark, rejected_part(both), quarantine_path, batch_id)
+    candidates = first_seen_part(both)
     dates = batch_dates(candidates, "log_date")
     store_first_seen(spark, table_path, candidates, batch_id, dates)
     if first_days_path:
         update_first_days(spark, first_days_path, candidates, batch_id)
-    candidates.unpersist()
-    classified.unpersist()
+    both.unpersist()
     return dates
 
 

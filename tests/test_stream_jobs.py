@@ -23,6 +23,7 @@ from shoppulse.sinks.storage import rename
 from shoppulse.sources.topics import read_topic_stream
 from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.dedup_state import start_dedup_state_stream
+from shoppulse.streaming.device_registry_job import process_registry_batch
 from shoppulse.streaming.live_metrics import read_metrics, refresh_order_metrics
 from shoppulse.streaming.order_job import start_order_stream
 from shoppulse.streaming.sale_detail_job import read_sale_detail
@@ -50,6 +51,21 @@ def _dau_stream(spark, landing, run):
     )
 
 
+def test_batches_are_cached_apart_from_their_files(spark, scratch_dir, monkeypatch):
+    """One task may read a whole landed file, so rows are spread before they are cached."""
+    batch, plans = dedup_topic(spark).coalesce(2), []
+    persist = type(batch).persist
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return persist(df)
+
+    monkeypatch.setattr(type(batch), "persist", noted)
+    process_startup_batch(spark, batch, 0, f"{scratch_dir}/t", f"{scratch_dir}/q")
+    process_registry_batch(spark, batch, 0, f"{scratch_dir}/devices", f"{scratch_dir}/devices-q")
+    assert len(plans) > 1 and all("Exchange hashpartitioning" in plan or "InMemoryTableScan" in plan for plan in plans)
+
+
 def test_dau_stream_first_batch_wins_and_restart(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
