@@ -9,8 +9,11 @@ few words that, near the start of that order, three words follow each other in b
 filter on runs of words). Short lines match only if one is the other with a word more, so
 their sets are looked up whole and with one word left out. Unrelated lines hardly ever
 share such a key, so the lines to compare are near copies, and their number grows with the
-corpus and not with its square. They are compared by their full sets. Frequencies come
-from a table of fixed size.
+corpus and not with its square. Frequencies come from a table of fixed size.
+
+Sets are not carried along. A sketch of 64 bits shows of most lines that share a key that
+they differ in too many words. Only the others are read from their documents again and
+compared by their full sets.
 
 Lines with equal sets are one, whatever their number. Lines that share a key are
 first compared with the earliest of them only, which settles most copies. The lines that
@@ -93,6 +96,18 @@ def short_keys(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(words) + 1), without)
 
 
+def sketch_of(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
+def near(a: str, b: str) -> Column:
+    """Whether two lines may match by their sketches, which differ in no more bits than the sets in words."""
+    differing = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def keys_of(heads: DataFrame) -> DataFrame:
     """(key, id, node): every run of a line's first words as one number, and a short line's keys."""
     line, n = [F.col("at.id").alias("id"), "node"], F.size("first_words")
@@ -112,8 +127,19 @@ def sharing(heads: DataFrame, part: int) -> DataFrame:
     return keys.join(groups.hint("shuffle_hash"), "key")
 
 
+def with_near_lines(shared: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose line may match another one of the same key.
+
+    ``marks`` has the size and the sketch of each node.
+    """
+    rows = shared.join(marks.select("node", F.struct("size", "sketch").alias("a")), "node")
+    others = rows.select(F.col("key").alias("other_key"), F.col("node").alias("other"), F.col("a").alias("b"))
+    same = (F.col("key") == F.col("other_key")) & (F.col("node") != F.col("other"))
+    return rows.join(others, same & near("a", "b"), "left_semi").drop("a")
+
+
 def word_sets(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, at, size, words) of the lines ``asked`` for (node), read from their documents again."""
+    """(node, at, size, sketch, words) of the lines ``asked`` for (node), read from their documents again."""
     texts = (
         asked.join(heads.select("node", "at"), "node")
         .groupBy("at.id", "at.tag").agg(F.collect_list(F.struct("node", "at")).alias("asked"))
@@ -123,14 +149,14 @@ def word_sets(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataFrame:
         ))))
     )
     sets = texts.dropDuplicates(["node"]).select("node", "at", hashes_of(F.col("line")).alias("words"))
-    return sets.withColumn("size", F.size("words"))
+    return sets.withColumn("size", F.size("words")).withColumn("sketch", sketch_of(F.col("words")))
 
 
 def match(a: str, b: str) -> Column:
     """Whether two lines match by their words."""
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
     shared = F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
-    return (100 * F.least(size, other) >= PERCENT * F.greatest(size, other)) & (100 * shared >= PERCENT * (size + other - shared))
+    return near(a, b) & (100 * F.least(size, other) >= PERCENT * F.greatest(size, other)) & (100 * shared >= PERCENT * (size + other - shared))
 
 
 def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
@@ -146,16 +172,24 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     words = F.col("words")
     sets = as_sets(split, classes).select(
         F.struct("id", "tag", "line_no").alias("at"), F.xxhash64("words").alias("node"),
-        first_words(words).alias("first_words"),
+        first_words(words).alias("first_words"), F.size(words).alias("size"), sketch_of(words).alias("sketch"),
     )
     lines = kept(sets, "lines")
     # One row for each distinct set of words: where it stands first.
-    heads = kept(lines.groupBy("node").agg(F.min(F.struct("at", "first_words")).alias("h")).select("node", "h.*"), "heads")
+    first = F.min(F.struct("at", "first_words", "size", "sketch")).alias("first")
+    heads = kept(lines.groupBy("node").agg(first).select("node", "first.*"), "heads")
     places = kept(lines.select("at", "node"), "places")
     delete_own(docs.sparkSession, f"{folder}/lines")
-    shared = reduce(DataFrame.union, [kept(sharing(heads, part), f"sharing-{part}") for part in range(PASSES)])
-    known = kept(word_sets(shared.select("node").distinct(), heads, docs), "words")
-    known = known.select("node", F.struct("at", "size", "words").alias("a"))
+    parts = [kept(sharing(heads, part), f"sharing-{part}") for part in range(PASSES)]
+    # What the keys were made of is most of the heads, and no longer needed.
+    marks = kept(heads.drop("first_words"), "marks")
+    delete_own(docs.sparkSession, f"{folder}/heads")
+    for i, part in enumerate(parts):
+        parts[i] = kept(with_near_lines(part, marks), f"near-{i}")
+        delete_own(docs.sparkSession, f"{folder}/sharing-{i}")
+    shared = reduce(DataFrame.union, parts)
+    known = kept(word_sets(shared.select("node").distinct(), marks, docs), "words")
+    known = known.select("node", F.struct("at", "size", "sketch", "words").alias("a"))
 
     earliest = shared.where("node != first").select("node", F.col("first").alias("other")).distinct()
     alike = earliest.join(known, "node").join(known.select(F.col("node").alias("other"), F.col("a").alias("b")), "other")
@@ -163,17 +197,19 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     settled = kept(alike.where(match("a", "b")).select(later.alias("node")).distinct(), "settled")
 
     several = shared.where("n > 2").select("key", "node", "first")
-    left = kept(several.where("node != first").select("key", "node").join(settled, "node", "left_anti"), "left")
-    others = several.where("node != first").join(left.select("key").distinct(), "key", "left_semi")
-    others = others.select("key", "node").join(known, "node").select(F.col("key").alias("other_key"), F.col("a").alias("b"))
-    found = left.join(known, "node").join(
-        others, (F.col("key") == F.col("other_key")) & (F.col("a.at") > F.col("b.at")) & match("a", "b"), "left_semi"
-    )
-    found = found.select("node").union(settled).distinct()
+    found = settled
+    for part in range(PASSES):
+        rows = several.where((F.col("node") != F.col("first")) & (F.pmod("key", F.lit(PASSES)) == part)).select("key", "node")
+        left = kept(rows.join(found, "node", "left_anti"), f"left-{part}")
+        others = rows.join(left.select("key").distinct(), "key", "left_semi").join(known, "node")
+        others = others.select(F.col("key").alias("other_key"), F.col("a").alias("b"))
+        same = (F.col("key") == F.col("other_key")) & (F.col("a.at") > F.col("b.at"))
+        matched = left.join(known, "node").join(others, same & match("a", "b"), "left_semi")
+        found = found.union(kept(matched.select("node").distinct(), f"matched-{part}"))
 
     # All lines of a matched set go; of the others, all but the first.
     return (
-        places.join(heads.select("node", F.col("at").alias("first")), "node")
+        places.join(marks.select("node", F.col("at").alias("first")), "node")
         .join(found.withColumn("matched", F.lit(True)), "node", "left")
         .where(F.col("matched") | (F.col("at") != F.col("first"))).select("at.*")
     )

@@ -101,6 +101,21 @@ def test_lines_that_share_two_rare_words_are_not_compared(spark):
     assert compared == {0, 30}
 
 
+def test_only_lines_that_may_match_are_read_again(spark, monkeypatch):
+    lines = [" ".join(["three", "rare", "words", *(f"w{i}x{k}" for k in range(20) for _ in range(60))]) for i in range(30)]
+    lines += [lines[0] + " more"]
+    asked, word_sets = [], line_dedup.word_sets
+
+    def noted(nodes, *rest):
+        asked.append(nodes.count())
+        return word_sets(nodes, *rest)
+
+    monkeypatch.setattr(line_dedup, "word_sets", noted)
+    found = line_dedup.remove_repeated_lines(table(spark, lines)).collect()
+    assert {r.doc_id for r in found if r.n_removed} == {30}
+    assert asked == [2]
+
+
 def test_short_lines_match_with_one_word_more(spark):
     lines = ["a b c d", "a b e c d", "a b c", "b c d", "f a b c d e", "a b c x", "g h i j k l", "l k i m h j g", "g h i j k n"]
     found = line_dedup.remove_repeated_lines(table(spark, lines)).collect()
