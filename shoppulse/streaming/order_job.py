@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators.orders import classify_orders, latest_versions, rejected_orders, valid_orders
+from shoppulse.operators.startup import text_of_rejected
 from shoppulse.sinks.device_days import batch_dates
 from shoppulse.sinks.message_log import MESSAGE_LOG, log_messages, new_messages
 from shoppulse.sinks.order_table import message_log_path, read_order_versions, upsert_orders
 from shoppulse.sinks.quarantine import quarantine_batch, read_quarantine_batches
 from shoppulse.sinks.storage import first_batch, read_table
-from shoppulse.sources.topics import read_topic_stream
+from shoppulse.sources.topics import MESSAGE_KEY, read_topic_stream
 
 BatchHook = Callable[[SparkSession, int, list], None]
 
@@ -28,8 +29,9 @@ def process_order_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str
 ) -> list:
     """Run one micro-batch; returns the creation dates whose rows changed."""
-    # Parsed once for both the quarantine and the kept rows.
-    classified = classify_orders(batch).persist()
+    # Parsed once for both the quarantine and the kept rows. Cached by message, so that its
+    # partitions do not depend on how large the landed files are.
+    classified = text_of_rejected(classify_orders(batch)).repartition(*MESSAGE_KEY).persist()
     quarantine_batch(spark, rejected_orders(classified), quarantine_path, batch_id)
     log, orders = message_log_path(table_path), valid_orders(classified)
     versions = latest_versions(new_messages(spark, log, orders, batch_id))

@@ -25,7 +25,7 @@ from shoppulse.streaming.dau_job import process_startup_batch, start_dau_stream
 from shoppulse.streaming.dedup_state import start_dedup_state_stream
 from shoppulse.streaming.device_registry_job import process_registry_batch
 from shoppulse.streaming.live_metrics import read_metrics, refresh_order_metrics
-from shoppulse.streaming.order_job import start_order_stream
+from shoppulse.streaming.order_job import process_order_batch, start_order_stream
 from shoppulse.streaming.sale_detail_job import read_sale_detail
 from tests.fixtures import arrival, dedup_topic, order_message, startup, store_order_batch, topic
 
@@ -66,6 +66,19 @@ def test_batches_are_cached_apart_from_their_files(spark, scratch_dir, monkeypat
     assert len(plans) > 1 and all("Exchange hashpartitioning" in plan or "InMemoryTableScan" in plan for plan in plans)
 
 
+def test_order_batches_are_cached_apart_from_their_files(spark, scratch_dir, monkeypatch):
+    batch, plans = dedup_topic(spark).coalesce(2), []
+    persist = type(batch).persist
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return persist(df)
+
+    monkeypatch.setattr(type(batch), "persist", noted)
+    process_order_batch(spark, batch, 0, f"{scratch_dir}/t", f"{scratch_dir}/q")
+    assert "Exchange hashpartitioning" in plans[0]
+
+
 def test_dau_stream_first_batch_wins_and_restart(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
