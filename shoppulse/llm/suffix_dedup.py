@@ -38,7 +38,7 @@ ANCHOR = 24
 REACH = LENGTH - ANCHOR  # bytes of a window besides its anchor
 ABSENT = 256  # symbol of the columns that a run does not fill
 FIRST_ID = -(2**63)
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 # A run's place in one number, which sorts by start: start | windows | anchor's place.
 WINDOWS_AT, START_AT = 7, 14

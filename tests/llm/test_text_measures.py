@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoppulse.llm import packing, quality_rules, sentencepieces, sharding
-from shoppulse.llm.text_arrays import texts_of
+from shoppulse.llm import packing, quality_rules, sentencepieces, sharding, suffix_dedup
+from shoppulse.llm.text_arrays import slices, texts_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 TEXTS = [
@@ -236,3 +237,20 @@ def test_decoding_any_ids_matches_the_library():
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in runs])]).astype(np.int64)
     found = vocab.decode(np.array([i for r in runs for i in r], np.uint32), offsets).to_pylist()
     assert found == [library.decode(r) for r in runs]
+
+
+def test_a_large_batch_of_texts_takes_little_memory():
+    text = " ".join(f"word{i}" for i in range(2000))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 500, "id": list(range(500)), "tag": [0] * 500})
+
+    def peak(work) -> float:
+        tracemalloc.start()
+        for _ in work:
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most / batch.nbytes
+
+    # Arrays for the whole batch would be over ten times its size.
+    assert peak(quality_rules.measure(texts_of(part["text"])) for part in slices(iter([batch]), "text")) < 5
+    assert peak(suffix_dedup.find_runs(iter([batch]))) < 15
